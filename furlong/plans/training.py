@@ -9,7 +9,7 @@ from furlong.operators import features
 from furlong.operators import splits
 from furlong.operators.history import DEFAULT_TARGET_PATTERN
 from furlong.session import read_table
-from furlong.sources.snapshots import store_path, write_csv_table, write_parquet_snapshot
+from furlong.sources.snapshots import publish_csv, publish_parquet, store_path
 
 
 def _results(spark: SparkSession, root: str) -> DataFrame:
@@ -24,13 +24,13 @@ def enrich_results_with_form(spark: SparkSession, root: str, pattern: str = DEFA
     enriched = features.enrich_results_with_form(
         _results(spark, root), read_table(spark, root, "horse_history"), pattern
     )
-    return write_parquet_snapshot(enriched, store_path(spark, "enriched_results", root))
+    return publish_parquet(enriched, store_path(spark, "enriched_results", root))
 
 
 def _save_training(spark: SparkSession, table: features.TrainingTable, kind: str, root: str) -> DataFrame:
     base = store_path(spark, kind, root)
-    table.quarantine.write.mode("overwrite").parquet(base + "/quarantine")
-    return write_csv_table(table.rows, base + "/table", features.TRAINING_SCHEMA)
+    publish_parquet(table.quarantine, base + "/quarantine")
+    return publish_csv(table.rows, base + "/table", features.TRAINING_SCHEMA)
 
 
 def training_table(spark: SparkSession, root: str, pattern: str = DEFAULT_TARGET_PATTERN) -> DataFrame:
