@@ -47,8 +47,8 @@ def new_version(base: str) -> str:
     return f"{base.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def current_version(spark: SparkSession, base: str) -> str | None:
-    """The newest complete version folder under ``base``, or None."""
+def current_version(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest complete version folder under ``base`` (one holding ``marker``), or None."""
     if not exists(spark, base):
         return None
     fs, p = _fs(spark, base)
@@ -56,7 +56,7 @@ def current_version(spark: SparkSession, base: str) -> str | None:
         (st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()), reverse=True
     )
     for name in names:
-        if name.startswith("v=") and is_complete(spark, f"{base.rstrip('/')}/{name}"):
+        if name.startswith("v=") and exists(spark, f"{base.rstrip('/')}/{name}/{marker}"):
             return f"{base.rstrip('/')}/{name}"
     return None
 
