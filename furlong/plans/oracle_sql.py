@@ -191,7 +191,8 @@ AVERAGE_PRECISION = with_(CUR, FIN, LAB, PROD, EVAL, ranking_metrics("ev", None)
 TOPK_HITS = with_(CUR, FIN, LAB, PROD, EVAL, topk("ev", None)) + """SELECT 3 AS k, hits, total,
   CASE WHEN total > 0 THEN hits / total END AS recall FROM hits"""
 CANDIDATE_ROWS = "crow AS (SELECT c.candidate_id, c.fold, c.race_id, c.horse_number, c.score, l.label FROM cand c JOIN lab l USING (race_id, horse_number))"
-FOLD_ROWS = "frow AS (SELECT candidate_id || ':' || fold AS cf, candidate_id, fold, label, score FROM crow)"
+FOLD_ROWS = """frow AS (SELECT candidate_id || ':' || COALESCE(CAST(fold AS VARCHAR), '-') AS cf,
+  candidate_id, fold, label, score FROM crow)"""
 FOLD_METRICS = with_(CUR, FIN, LAB, CAND, CANDIDATE_ROWS, FOLD_ROWS, ranking_metrics("frow", "cf")) + """SELECT f.candidate_id, f.fold,
   m.n_rows, m.positives, m.ap, m.auc FROM met m JOIN (SELECT DISTINCT cf, candidate_id, fold FROM frow) f USING (cf)"""
 CV_SUMMARY = f"""SELECT candidate_id, count(*)::BIGINT AS n_folds, avg(ap) AS cv_ap, avg(auc) AS cv_auc
