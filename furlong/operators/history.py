@@ -40,21 +40,35 @@ def typed_history(history: DataFrame) -> DataFrame:
     )
 
 
-def rows_after_anchor(
-    history: DataFrame, pattern: str = DEFAULT_TARGET_PATTERN, key: str = "horse_id"
+def newest_snapshot_anchor(
+    history: DataFrame, pattern: str = DEFAULT_TARGET_PATTERN, key: str = "horse_id", time_col: str = "fetched_at"
 ) -> DataFrame:
-    """Per horse, the rows strictly below its first row whose race name matches ``pattern``.
+    """Per horse: its newest snapshot time and, in that snapshot, the smallest
+    ``row_pos`` whose race name contains ``pattern`` (``anchor_pos``, NULL when none).
 
-    ``history`` should already be one snapshot per horse. The anchor is the
-    smallest ``row_pos`` whose ``race_name`` contains the regular expression; a
-    NULL name never matches. Page order alone decides: dates are not compared.
-    Adds ``anchor_pos``.
+    Two map-side-combined aggregates (per snapshot, then per horse), so one scan
+    finds both the newest page and its anchor, however many rows a horse has.
     """
     matches = F.coalesce(F.col("race_name").rlike(pattern), F.lit(False))
-    anchors = (
-        history.filter(matches).groupBy(key).agg(F.min("row_pos").alias("anchor_pos"))
+    per_snapshot = history.groupBy(key, time_col).agg(
+        F.min(F.when(matches, F.col("row_pos"))).alias("anchor_pos")
     )
-    return history.join(anchors, key, "inner").filter(F.col("row_pos") > F.col("anchor_pos"))
+    newest = per_snapshot.groupBy(key).agg(F.max(F.struct(time_col, "anchor_pos")).alias("_s"))
+    return newest.select(key, F.col(f"_s.{time_col}").alias(time_col), F.col("_s.anchor_pos").alias("anchor_pos"))
+
+
+def rows_after_anchor(
+    history: DataFrame, pattern: str = DEFAULT_TARGET_PATTERN, key: str = "horse_id", time_col: str = "fetched_at"
+) -> DataFrame:
+    """Per horse, the rows of its newest snapshot strictly below its first row whose
+    race name matches ``pattern`` (earlier races on a newest-first page).
+
+    The anchor is the smallest ``row_pos`` whose ``race_name`` contains the regular
+    expression; a NULL name never matches. Page order alone decides: dates are not
+    compared. Horses without an anchor give no rows. Adds ``anchor_pos``.
+    """
+    anchors = newest_snapshot_anchor(history, pattern, key, time_col).filter(F.col("anchor_pos").isNotNull())
+    return history.join(anchors, [key, time_col], "inner").filter(F.col("row_pos") > F.col("anchor_pos"))
 
 
 def _form(rows: DataFrame, key: str) -> DataFrame:
@@ -72,7 +86,7 @@ def prior_form(history: DataFrame, pattern: str = DEFAULT_TARGET_PATTERN) -> Dat
     row. Non-finishes count as position 0 and stay in the mean. Horses without
     an anchor, or with nothing below it, get no row.
     """
-    return _form(rows_after_anchor(latest_snapshot(history), pattern), "horse_id")
+    return _form(rows_after_anchor(history, pattern), "horse_id")
 
 
 def career_form(history: DataFrame) -> DataFrame:

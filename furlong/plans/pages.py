@@ -80,7 +80,7 @@ def new_result_rows(pages: DataFrame, held: DataFrame) -> tuple[DataFrame, DataF
 
     Held keys are removed with a left-anti join before any page is parsed.
     """
-    held_ids = held.select(F.col("race_id").alias("page_key")).filter(F.col("page_key").isNotNull())
+    held_ids = held.select(F.col("race_id").alias("page_key")).filter(F.col("page_key").isNotNull()).distinct()
     latest = src.latest_fetch(pages.select("page_key", "fetched_at", "content")).select(
         "page_key", "fetched_at", "content"
     )
