@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each exactly-defined job returns.
+"""Expected-result SQL (DuckDB dialect) stating what each exactly-defined job returns.
 
 Each statement runs over the source tables registered as views under their
 own names. The tests run a job on Spark and the statement on DuckDB over the
