@@ -42,12 +42,14 @@ def distinct_runner_horses(spark: SparkSession, root: str) -> DataFrame:
     return ops.distinct_runner_horses(read_table(spark, root, "race_results"))
 
 
-def approx_distinct_horses_by_year(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_horses_by_year(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
     """Per race year: exact distinct runners and approximate distinct horses.
 
-    ``approx_count_distinct`` is a HyperLogLog++ sketch merged across tasks; at
-    ``rsd = 0.005`` the count stays well inside 2 %. Runners are counted
-    exactly with a two-level aggregation.
+    Horses are counted with a mergeable HyperLogLog sketch (``hll_sketch_agg``,
+    2^16 buckets: relative standard error about 0.4 %, so 2 % is about five
+    standard errors; small counts are held exactly in the sketch's sparse mode).
+    Sketches are combined map-side, so each task ships one small sketch per
+    year. Runners are counted exactly with a two-level aggregation.
     """
     rows = read_table(spark, root, "race_results").filter(F.col("horse_id").isNotNull())
     rows = rows.withColumn("year", F.year("race_date"))
@@ -55,7 +57,9 @@ def approx_distinct_horses_by_year(spark: SparkSession, root: str, rsd: float =
         rows.groupBy("year", "race_id", "horse_number").agg(F.lit(1).alias("_one"))
         .groupBy("year").agg(F.count(F.lit(1)).alias("runners"))
     )
-    horses = rows.groupBy("year").agg(F.approx_count_distinct("horse_id", rsd).alias("horses"))
+    horses = rows.groupBy("year").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("horse_id", lg_k)).alias("horses")
+    )
     return runners.join(horses, "year").select(
         F.col("year").cast("int"), F.col("runners").cast("long"), F.col("horses").cast("long")
     )
