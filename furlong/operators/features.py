@@ -88,11 +88,15 @@ def training_table_from_enriched(enriched: DataFrame) -> TrainingTable:
     return TrainingTable(rows, quarantine)
 
 
+TRAINING_INPUTS = ["race_id", "horse_number", "fetched_at", "finish_raw", "odds_raw", "popularity", "weight_raw",
+                   "horse_id", "race_name"]
+
+
 def build_training_table(
     results: DataFrame, history: DataFrame, pattern: str = DEFAULT_TARGET_PATTERN
 ) -> TrainingTable:
     """The eight-column training table keyed by race and horse number."""
-    return training_table_from_enriched(enrich_results_with_form(results, history, pattern))
+    return training_table_from_enriched(enrich_results_with_form(results.select(*TRAINING_INPUTS), history, pattern))
 
 
 def select_features(df: DataFrame, features: list[str] | None = None, target: str = TARGET,

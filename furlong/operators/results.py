@@ -31,13 +31,17 @@ def latest_per_key(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
     )
 
 
-def current_results(results: DataFrame) -> DataFrame:
+def current_results(results: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Merge re-fetched result rows into one current row per runner.
 
     Per ``(race_id, horse_number)`` the row with the latest ``fetched_at`` wins,
     so later corrections replace earlier values; exact repeats count once. Late
-    rows are treated like any other: only ``fetched_at`` decides.
+    rows are treated like any other: only ``fetched_at`` decides. With
+    ``columns``, only those columns are carried (the scan then reads only them,
+    since fields packed into the aggregate could not be pruned afterwards).
     """
+    if columns is not None:
+        results = results.select(*RUNNER_KEY, "fetched_at", *[c for c in columns if c not in RUNNER_KEY])
     return latest_per_key(results, RUNNER_KEY, "fetched_at")
 
 
@@ -57,15 +61,19 @@ def add_label(df: DataFrame, top_n: int = 3, finish_col: str = "finish") -> Data
     return df.withColumn("label", (F.col(finish_col) <= F.lit(top_n)).cast("int"))
 
 
-def labelled_finishers(results: DataFrame, top_n: int = 3) -> DataFrame:
-    """Current finishers with ``finish`` and ``label``."""
-    return add_label(keep_finishers(current_results(results)), top_n)
+LABEL_COLUMNS = ["horse_id", "finish_raw", "odds_raw", "race_date"]
+
+
+def labelled_finishers(results: DataFrame, top_n: int = 3, columns: list[str] | None = None) -> DataFrame:
+    """Current finishers with ``finish`` and ``label`` (and the given result columns)."""
+    return add_label(keep_finishers(current_results(results, columns or LABEL_COLUMNS)), top_n)
 
 
 def typed_results(results: DataFrame) -> DataFrame:
     """Type every current runner row leniently; never fails on bad text."""
     weight, delta = parse.split_weight_lenient("weight_raw")
-    return current_results(results).select(
+    needed = ["horse_id", "race_date", "finish_raw", "odds_raw", "popularity", "weight_raw", "prize_raw"]
+    return current_results(results, needed).select(
         "race_id",
         "horse_number",
         "horse_id",
@@ -92,7 +100,7 @@ def training_row_problems(finishers: DataFrame) -> DataFrame:
 
 def invalid_training_rows(results: DataFrame) -> DataFrame:
     """Finishers whose weight or odds cannot be parsed strictly, with the reason."""
-    checked = training_row_problems(keep_finishers(current_results(results)))
+    checked = training_row_problems(keep_finishers(current_results(results, ["finish_raw", "weight_raw", "odds_raw"])))
     return checked.filter(F.col("reason").isNotNull()).select(
         "race_id", "horse_number", "weight_raw", "odds_raw", "reason"
     )

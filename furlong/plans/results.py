@@ -16,7 +16,7 @@ def upsert_result_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_finishers(spark: SparkSession, root: str) -> DataFrame:
     """Current runners with a numeric finishing position, cast to ``finish``."""
-    runners = ops.current_results(read_table(spark, root, "race_results"))
+    runners = ops.current_results(read_table(spark, root, "race_results"), ["horse_id", "finish_raw"])
     return ops.keep_finishers(runners).select("race_id", "horse_number", "horse_id", "finish")
 
 

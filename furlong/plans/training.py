@@ -50,7 +50,7 @@ def build_training_table(spark: SparkSession, root: str, pattern: str = DEFAULT_
 def target_race_training_table(spark: SparkSession, root: str, pattern: str = DEFAULT_TARGET_PATTERN) -> DataFrame:
     """The training table restricted to editions of the target race."""
     enriched = features.enrich_results_with_form(
-        _results(spark, root), read_table(spark, root, "horse_history"), pattern
+        _results(spark, root).select(*features.TRAINING_INPUTS), read_table(spark, root, "horse_history"), pattern
     )
     target = enriched.filter(F.coalesce(F.col("race_name").rlike(pattern), F.lit(False)))
     if target.isEmpty():
