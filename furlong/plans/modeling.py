@@ -99,6 +99,10 @@ def prepare(spark: SparkSession, root: str, k: int = 5) -> Prepared:
     return Prepared(data, values, mdl.positive_weight(train_rows), int(counts["n"] or 0) - test_n, test_n)
 
 
+def concurrent_fits(spark: SparkSession) -> int:
+    return max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
+
+
 def _pick_cv(results: list[dict]) -> dict | None:
     scored = [r for r in results if r["cv_ap"] is not None]
     if not scored:
@@ -127,9 +131,15 @@ def train_top3(
     force: bool = False,
     k: int = 5,
     tree_budget: int | None = DEFAULT_TREE_BUDGET,
-    parallelism: int = 8,
+    parallelism: int | None = None,
 ) -> Trained:
-    """Train and select the classifier, or load the newest complete saved one."""
+    """Train and select the classifier, or load the newest complete saved one.
+
+    ``parallelism`` is the number of fits run at once (default: twice the
+    default parallelism, at most 16); small fits are bound by per-job latency,
+    so overlapping them keeps the executors busy.
+    """
+    parallelism = parallelism or concurrent_fits(spark)
     if policy not in SELECTION_POLICIES:
         raise ValueError(f"unknown selection policy {policy!r}; expected one of {SELECTION_POLICIES}")
     settings = {"policy": policy, "k": k, "tree_budget": tree_budget}
@@ -225,7 +235,7 @@ def search_holdout(spark: SparkSession, root: str, tree_budget: int | None = DEF
     train = prep.data.filter(~F.col("is_test"))
     found = mdl.holdout_search(
         train.filter(~F.col("is_validation")), train.filter(F.col("is_validation")),
-        candidates(spark, root), prep.values, prep.weight, 100, tree_budget,
+        candidates(spark, root), prep.values, prep.weight, 100, tree_budget, concurrent_fits(spark),
     )
     prep.data.unpersist()
     scored = [r for r in found if r["val_auc"] is not None]
