@@ -34,7 +34,9 @@ def _first_by_hash(groups: DataFrame, group: str, seed: int, how_many, flag: str
     ranked = global_row_number(
         groups.withColumn("_h", seeded_hash(seed, group)), [F.col("_h").asc(), F.col(group).asc()]
     )
-    n = groups.count()
+    # The row numbers are read back from the checkpointed ranking, so counting
+    # them does not recompute the input.
+    n = ranked.agg(F.max("row_num")).first()[0] or 0
     cut = how_many(n)
     return ranked.withColumn(flag, F.col("row_num") <= F.lit(cut)).drop("_h", "row_num")
 
