@@ -173,14 +173,28 @@ def stream_ingest_result_pages(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- card picks
 
+PICKS_SCHEMA = T.StructType(
+    [
+        T.StructField("race_id", T.StringType()),
+        T.StructField("horse_number", T.IntegerType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("pred_rank", T.IntegerType()),
+        T.StructField("pick", T.BooleanType()),
+    ]
+)
+
+
 def stream_card_picks(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
     """Ranked picks kept current as card lines and production scores arrive.
 
-    Lines and scores share one stream; each micro-batch logs what arrived and
-    re-ranks only the races it touched, from everything logged for them so far.
+    Lines and scores share one stream, aggregated per race in the state store
+    (the race's horse numbers and the scores seen so far; a race holds a field
+    of runners, so the state per race is small). In update mode each
+    micro-batch receives exactly the races whose lines or scores arrived, with
+    everything known about them, re-ranks those races and logs their picks.
     The current picks take each race's most recent ranking.
     """
-    base = store_path(spark, "stream_picks", root)
+    base = store_path(spark, "stream_picks_by_race", root)
     lines = stream_table(spark, root, "card_entries").filter(F.size("cells").isin(*CARD_LINE_WIDTHS)).select(
         F.lit("line").alias("kind"), "race_id",
         F.trim(F.get(F.col("cells"), CARD_FIELDS.index("horse_number_raw"))).try_cast("int").alias("horse_number"),
@@ -189,36 +203,24 @@ def stream_card_picks(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
     scores = stream_table(spark, root, "runner_scores").filter(F.col("candidate_id").isNull()).select(
         F.lit("score").alias("kind"), "race_id", "horse_number", "score"
     )
-    arrivals_schema = T.StructType(
-        [
-            T.StructField("kind", T.StringType()),
-            T.StructField("race_id", T.StringType()),
-            T.StructField("horse_number", T.IntegerType()),
-            T.StructField("score", T.DoubleType()),
-        ]
-    )
-    picks_schema = T.StructType(
-        [
-            T.StructField("race_id", T.StringType()),
-            T.StructField("horse_number", T.IntegerType()),
-            T.StructField("score", T.DoubleType()),
-            T.StructField("pred_rank", T.IntegerType()),
-            T.StructField("pick", T.BooleanType()),
-        ]
+    per_race = lines.unionByName(scores).groupBy("race_id").agg(
+        F.collect_set(F.when(F.col("kind") == "line", F.col("horse_number"))).alias("numbers"),
+        F.collect_set(
+            F.when(F.col("kind") == "score", F.struct(F.col("horse_number"), F.col("score")))
+        ).alias("scores"),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, base + "/arrivals", batch_id)
-        touched = batch.select("race_id").distinct()
-        seen = read_log(spark, base + "/arrivals", arrivals_schema).join(touched, "race_id", "left_semi")
-        card = seen.filter(F.col("kind") == "line").select("race_id", "horse_number").distinct()
-        prod = seen.filter(F.col("kind") == "score").dropDuplicates(["race_id", "horse_number"]).select(
-            "race_id", "horse_number", "score"
+        card = batch.select("race_id", F.explode("numbers").alias("horse_number"))
+        prod = batch.select("race_id", F.explode("scores").alias("s")).select(
+            "race_id", F.col("s.horse_number").alias("horse_number"), F.col("s.score").alias("score")
+        ).dropDuplicates(["race_id", "horse_number"])
+        ranked = ranking.add_picks(
+            ranking.rank_in_race(card.join(prod, ["race_id", "horse_number"], "left")), "top_k", k
         )
-        ranked = ranking.add_picks(ranking.rank_in_race(card.join(prod, ["race_id", "horse_number"], "left")), "top_k", k)
-        write_batch(ranked.select(*picks_schema.fieldNames()), base + "/picks", batch_id)
+        write_batch(ranked.select(*PICKS_SCHEMA.fieldNames()), base + "/picks", batch_id)
 
-    _run(lines.unionByName(scores), handle, base + "/checkpoint")
-    picks = read_log(spark, base + "/picks", picks_schema)
+    _run(per_race, handle, base + "/checkpoint", "update")
+    picks = read_log(spark, base + "/picks", PICKS_SCHEMA)
     newest = picks.groupBy("race_id").agg(F.max("batch_id").alias("batch_id"))
-    return picks.join(newest, ["race_id", "batch_id"], "left_semi").select(*picks_schema.fieldNames())
+    return picks.join(newest, ["race_id", "batch_id"], "left_semi").select(*PICKS_SCHEMA.fieldNames())
