@@ -67,7 +67,12 @@ def fill_popularity(df: DataFrame, raw_col: str = "popularity_raw", race_col: st
 
 def prepare_card(card_entries: DataFrame) -> DataFrame:
     """Card runners parsed into model inputs: lenient weight, odds and filled popularity."""
-    runners = fill_popularity(card_runners(card_entries))
+    return prepare_named_card(card_runners(card_entries))
+
+
+def prepare_named_card(named: DataFrame) -> DataFrame:
+    """Named card lines (from captured cells or rendered pages) parsed into model inputs."""
+    runners = fill_popularity(named)
     weight, delta = parse.split_weight_lenient("weight_raw")
     return runners.select(
         "race_id",

@@ -309,22 +309,31 @@ def evaluate_saved_model(spark: SparkSession, root: str, k: int = 3) -> DataFram
 def predict_race_cards(
     spark: SparkSession, root: str, form: str = "career", strategy: str = "top_k", k: int = 7,
     threshold: float | None = 0.5, pattern: str = hist_ops.DEFAULT_TARGET_PATTERN,
+    card_source: str = "entries",
 ) -> DataFrame:
     """Ranked picks for every runner on upcoming cards, scored by the saved model.
 
-    The report is also written sorted by race and rank, so each race's lines are
-    contiguous and in rank order.
+    Cards come from the captured lines (``card_source="entries"``) or from the
+    rendered card pages (``"pages"``). The report is also written sorted by race
+    and rank, so each race's lines are contiguous and in rank order.
     """
     if form not in ("career", "prior"):
         raise ValueError(f"unknown form {form!r}; expected 'career' or 'prior'")
     ranking.pick_flag(strategy, k, threshold)
     trained = train_top3(spark, root)
     model = PipelineModel.load(trained.path + "/model")
-    entries = read_table(spark, root, "card_entries")
-    named = card_ops.fill_popularity(card_ops.card_runners(entries))
+    if card_source == "entries":
+        lines = card_ops.card_runners(read_table(spark, root, "card_entries"))
+    elif card_source == "pages":
+        from furlong.plans.pages import card_rows_from_pages
+
+        lines = card_rows_from_pages(read_table(spark, root, "card_pages"))
+    else:
+        raise ValueError(f"unknown card source {card_source!r}; expected 'entries' or 'pages'")
+    named = card_ops.fill_popularity(lines)
     if named.isEmpty():
         raise ValueError("the race card is empty")
-    prepared = card_ops.prepare_card(entries)
+    prepared = card_ops.prepare_named_card(lines)
     history = hist_ops.form_for_runners(read_table(spark, root, "horse_history"), prepared)
     form_rows = hist_ops.career_form(history) if form == "career" else hist_ops.prior_form(history, pattern)
     inputs = features.align_features(attach_by_key(prepared, form_rows, "horse_id", features.FORM_COLUMNS), trained.values)
