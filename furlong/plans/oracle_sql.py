@@ -256,6 +256,10 @@ LATEST_PAGE_PER_KEY = "\nUNION ALL\n".join(
         _latest("card", "card_pages", "race_id", "captured_at", "strlen(html)"),
     ]
 )
+JOCKEY_FORM = with_(CUR, FIN, LAB) + """SELECT jockey_id, CAST(year(race_date) AS INTEGER) AS year, count(*)::BIGINT AS rides,
+  sum(CASE WHEN finish = 1 THEN 1 ELSE 0 END)::BIGINT AS wins, sum(label)::BIGINT AS top3,
+  sum(label) / count(*) AS top3_rate
+FROM lab WHERE jockey_id IS NOT NULL GROUP BY jockey_id, year(race_date)"""
 STREAM_UPSERT_RESULTS = with_(CUR) + """SELECT race_id, horse_number, finish_raw, odds_raw, popularity, weight_raw,
   horse_id, race_date, fetched_at FROM cur"""
 
@@ -304,6 +308,7 @@ ORACLES = {
     "validation_holdout": VALIDATION_HOLDOUT,
     "class_weight": CLASS_WEIGHT,
     "latest_page_per_key": LATEST_PAGE_PER_KEY,
+    "jockey_form": JOCKEY_FORM,
     "stream_upsert_results": STREAM_UPSERT_RESULTS,
     "stream_career_form": CAREER_FORM,
     "stream_card_picks": PICK_TOP_K,

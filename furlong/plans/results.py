@@ -63,3 +63,20 @@ def approx_distinct_horses_by_year(spark: SparkSession, root: str, lg_k: int = 1
     return runners.join(horses, "year").select(
         F.col("year").cast("int"), F.col("runners").cast("long"), F.col("horses").cast("long")
     )
+
+
+def jockey_form(spark: SparkSession, root: str, top_n: int = 3) -> DataFrame:
+    """Per jockey and race year: rides, wins and top-three finishes of current finishers.
+
+    A plain grouped aggregate: partial sums are combined map-side, so a jockey
+    who rides a large share of all races costs no more than any other.
+    """
+    rows = ops.labelled_finishers(
+        read_table(spark, root, "race_results"), top_n, ["jockey_id", "finish_raw", "race_date"]
+    ).filter(F.col("jockey_id").isNotNull())
+    out = rows.groupBy("jockey_id", F.year("race_date").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.sum((F.col("finish") == 1).cast("long")).alias("wins"),
+        F.sum(F.col("label").cast("long")).alias("top3"),
+    )
+    return out.withColumn("top3_rate", F.col("top3") / F.col("rides"))
