@@ -73,21 +73,20 @@ def candidates(spark: SparkSession, root: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
-def prepare(spark: SparkSession, root: str, k: int = 5) -> Prepared:
-    """Encoded training rows with ``is_test``, ``fold`` and ``is_validation``,
-    checkpointed to the shared folder and cached for the many fits."""
+def prepare(spark: SparkSession, root: str, k: int | None = 5) -> Prepared:
+    """Encoded training rows with ``is_test``, ``fold`` (when ``k`` is set) and
+    ``is_validation``, checkpointed to the shared folder and cached for the many fits."""
     checkpoint_dir(spark)
     table = training_table(spark, root).checkpoint(eager=True)
     values = vocabulary_values(features.horse_number_vocabulary(table))
     split = splits.group_split(table, "race_id").select("race_id", "n_rows", "is_test")
     train_groups = split.filter(~F.col("is_test")).select("race_id", "n_rows")
-    folds = splits.group_kfold(train_groups, k).select("race_id", "fold")
     holdout = splits.validation_holdout(train_groups).select("race_id", "is_validation")
+    data = features.design_matrix(table, values).join(split.select("race_id", "is_test"), "race_id")
+    if k:
+        data = data.join(splits.group_kfold(train_groups, k).select("race_id", "fold"), "race_id", "left")
     data = (
-        features.design_matrix(table, values)
-        .join(split.select("race_id", "is_test"), "race_id")
-        .join(folds, "race_id", "left")
-        .join(holdout, "race_id", "left")
+        data.join(holdout, "race_id", "left")
         .checkpoint(eager=True)
         .persist()
     )
@@ -150,7 +149,7 @@ def train_top3(
     done = None if force else current_version(spark, base, marker="summary/_SUCCESS")
     if done is not None:
         return Trained(done, PipelineModel.load(done + "/model"), _load_values(spark, done))
-    prep = prepare(spark, root, k)
+    prep = prepare(spark, root, k if policy == "cv_ap" else None)
     if prep.train_races + prep.test_races == 0:
         raise ValueError("the training table is empty")
     cands = candidates(spark, root)
@@ -231,7 +230,7 @@ def search_cv(spark: SparkSession, root: str) -> DataFrame:
 
 def search_holdout(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
     """Validation AUC of every candidate fitted once on one grouped holdout."""
-    prep = prepare(spark, root)
+    prep = prepare(spark, root, k=None)
     train = prep.data.filter(~F.col("is_test"))
     found = mdl.holdout_search(
         train.filter(~F.col("is_validation")), train.filter(F.col("is_validation")),
@@ -248,7 +247,7 @@ def search_holdout(spark: SparkSession, root: str, tree_budget: int | None = DEF
 
 def fit_classifier(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
     """One class-weighted fit with early stopping on the validation races, summarised."""
-    prep = prepare(spark, root)
+    prep = prepare(spark, root, k=None)
     train = prep.data.filter(~F.col("is_test"))
     fit_rows, valid = train.filter(~F.col("is_validation")), train.filter(F.col("is_validation"))
     fit = mdl.fit_classifier(fit_rows, valid, mdl.FALLBACK_PARAMS, prep.values, prep.weight, 100, tree_budget)
