@@ -54,7 +54,7 @@ def enrich_results_with_form(
     """
     runners = current_results(results)
     history = history.join(
-        runners.select("horse_id").filter(F.col("horse_id").isNotNull()), "horse_id", "left_semi"
+        runners.select("horse_id").filter(F.col("horse_id").isNotNull()).distinct(), "horse_id", "left_semi"
     )
     form = prior_form(history, pattern)
     enriched = attach_by_key(runners, form, "horse_id", FORM_COLUMNS)

@@ -117,5 +117,5 @@ def form_for_runners(rows: DataFrame, runners: DataFrame, key: str = "horse_id")
     A left-semi join, applied before parsing or aggregating history, so work
     scales with the horses that matter rather than the whole archive.
     """
-    ids = runners.select(key).filter(F.col(key).isNotNull())
+    ids = runners.select(key).filter(F.col(key).isNotNull()).distinct()
     return rows.join(ids, key, "left_semi")

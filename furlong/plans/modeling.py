@@ -50,6 +50,7 @@ class Prepared:
     weight: float
     train_races: int
     test_races: int
+    rows: int = 0
 
 
 def _fingerprint(spark: SparkSession, root: str, tables: list[str], settings: dict) -> str:
@@ -91,15 +92,23 @@ def prepare(spark: SparkSession, root: str, k: int | None = 5) -> Prepared:
         .persist()
     )
     counts = split.groupBy().agg(
-        F.sum(F.when(F.col("is_test"), 1).otherwise(0)).alias("t"), F.count(F.lit(1)).alias("n")
+        F.sum(F.when(F.col("is_test"), 1).otherwise(0)).alias("t"), F.count(F.lit(1)).alias("n"),
+        F.sum("n_rows").alias("rows"),
     ).first()
     test_n = int(counts["t"] or 0)
     train_rows = data.filter(~F.col("is_test"))
-    return Prepared(data, values, mdl.positive_weight(train_rows), int(counts["n"] or 0) - test_n, test_n)
+    return Prepared(
+        data, values, mdl.positive_weight(train_rows), int(counts["n"] or 0) - test_n, test_n, int(counts["rows"] or 0)
+    )
 
 
-def concurrent_fits(spark: SparkSession) -> int:
-    return max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
+def concurrent_fits(spark: SparkSession, rows: int | None = None) -> int:
+    """Fits to run at once: many while fits are small and latency-bound, few once
+    each fit is itself a large distributed job."""
+    overlap = max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
+    if rows is not None and rows > 5_000_000:
+        return min(overlap, 2)
+    return overlap
 
 
 def _pick_cv(results: list[dict]) -> dict | None:
@@ -134,11 +143,10 @@ def train_top3(
 ) -> Trained:
     """Train and select the classifier, or load the newest complete saved one.
 
-    ``parallelism`` is the number of fits run at once (default: twice the
-    default parallelism, at most 16); small fits are bound by per-job latency,
-    so overlapping them keeps the executors busy.
+    ``parallelism`` is the number of fits run at once (default from
+    ``concurrent_fits``): small fits are bound by per-job latency, so
+    overlapping them keeps the executors busy; large ones run two at a time.
     """
-    parallelism = parallelism or concurrent_fits(spark)
     if policy not in SELECTION_POLICIES:
         raise ValueError(f"unknown selection policy {policy!r}; expected one of {SELECTION_POLICIES}")
     settings = {"policy": policy, "k": k, "tree_budget": tree_budget}
@@ -152,6 +160,7 @@ def train_top3(
     prep = prepare(spark, root, k if policy == "cv_ap" else None)
     if prep.train_races + prep.test_races == 0:
         raise ValueError("the training table is empty")
+    parallelism = parallelism or concurrent_fits(spark, prep.rows)
     cands = candidates(spark, root)
     train = prep.data.filter(~F.col("is_test"))
     fit_rows = train.filter(~F.col("is_validation"))
@@ -234,7 +243,7 @@ def search_holdout(spark: SparkSession, root: str, tree_budget: int | None = DEF
     train = prep.data.filter(~F.col("is_test"))
     found = mdl.holdout_search(
         train.filter(~F.col("is_validation")), train.filter(F.col("is_validation")),
-        candidates(spark, root), prep.values, prep.weight, 100, tree_budget, concurrent_fits(spark),
+        candidates(spark, root), prep.values, prep.weight, 100, tree_budget, concurrent_fits(spark, prep.rows),
     )
     prep.data.unpersist()
     scored = [r for r in found if r["val_auc"] is not None]

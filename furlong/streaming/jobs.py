@@ -25,8 +25,9 @@ from furlong.sources.snapshots import _fs, store_path
 from furlong.streaming.deltalog import read_log, write_batch
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """A source table read as a file stream (schema taken from the stored table)."""
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 256) -> DataFrame:
+    """A source table read as a file stream (schema taken from the stored table),
+    at most ``max_files`` new files per micro-batch."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
