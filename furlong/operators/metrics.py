@@ -16,11 +16,10 @@ one step and no interpolation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.operators.ordering import running_totals
-from furlong.operators.ranking import rank_in_race
 
 
 def ranking_metrics(
@@ -65,9 +64,10 @@ def topk_hits(
     hits / total. Ranks put NULL scores last and ties to the lower horse number.
     Empty input gives hits 0 and total 0."""
     by = by or []
-    ranked = rank_in_race(scored, score_col, "_rank", race_col="race_id") if not by else _rank_by(
-        scored, by, score_col
+    order = Window.partitionBy(*by, "race_id").orderBy(
+        F.col(score_col).desc_nulls_last(), F.col("horse_number").asc()
     )
+    ranked = scored.withColumn("_rank", F.row_number().over(order))
     per_race = ranked.groupBy(*by, "race_id").agg(
         F.sum(F.when(F.col("_rank") <= k, F.col(label_col)).otherwise(0)).cast("long").alias("h"),
         F.sum(F.col(label_col)).cast("long").alias("t"),
@@ -83,12 +83,3 @@ def topk_hits(
     return out.withColumn(
         "recall", F.when(F.col("total") > 0, F.col("hits") / F.col("total"))
     )
-
-
-def _rank_by(scored: DataFrame, by: list[str], score_col: str) -> DataFrame:
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*by, "race_id").orderBy(
-        F.col(score_col).desc_nulls_last(), F.col("horse_number").asc()
-    )
-    return scored.withColumn("_rank", F.row_number().over(w))

@@ -22,10 +22,6 @@ from furlong.session import checkpoint_dir
 _PID = "_range_part"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def running_totals(
     df: DataFrame,
     by: list[str],
