@@ -133,6 +133,12 @@ def history_rows_from_pages(pages: DataFrame, latest_only: bool = True) -> tuple
     pages = pages.select("page_key", "fetched_at", "content")
     if latest_only:
         pages = src.latest_fetch(pages).select("page_key", "fetched_at", "content")
+    else:
+        # One fetch per (key, time): a fetch stored twice must not double its rows.
+        once = pages.groupBy("page_key", "fetched_at").agg(
+            F.max(F.struct(F.octet_length("content").alias("_s"), F.col("content"))).alias("_p")
+        )
+        pages = once.select("page_key", "fetched_at", F.col("_p.content").alias("content"))
     parsed = src.parse_history_pages(pages)
     rows = parsed.filter(F.col("reason").isNull()).select(
         F.col("page_key").alias("horse_id"), "fetched_at", "row_pos", "date_raw", "race_name",
