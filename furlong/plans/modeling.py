@@ -26,7 +26,7 @@ from furlong.plans.cards import REPORT_COLUMNS
 from furlong.plans.evaluation import SELECTION_POLICIES
 from furlong.plans.training import training_table, vocabulary_values
 from furlong.session import checkpoint_dir, read_table
-from furlong.sources.snapshots import current_version, new_version, publish_parquet, store_path
+from furlong.sources.snapshots import current_version, new_version, publish_csv, publish_parquet, store_path
 
 # Trees per fit in the packaged jobs. Each MLlib boosting round is a few Spark
 # jobs, so the full 600-1,799 rounds of every candidate are left to callers
@@ -74,11 +74,11 @@ def candidates(spark: SparkSession, root: str) -> list[dict]:
     return [r.asDict() for r in rows]
 
 
-def prepare(spark: SparkSession, root: str, k: int | None = 5) -> Prepared:
+def prepare(spark: SparkSession, root: str, k: int | None = 5, table: DataFrame | None = None) -> Prepared:
     """Encoded training rows with ``is_test``, ``fold`` (when ``k`` is set) and
     ``is_validation``, checkpointed to the shared folder and cached for the many fits."""
     checkpoint_dir(spark)
-    table = training_table(spark, root).checkpoint(eager=True)
+    table = (table if table is not None else training_table(spark, root)).checkpoint(eager=True)
     values = vocabulary_values(features.horse_number_vocabulary(table))
     split = splits.group_split(table, "race_id").select("race_id", "n_rows", "is_test")
     train_groups = split.filter(~F.col("is_test")).select("race_id", "n_rows")
@@ -157,7 +157,14 @@ def train_top3(
     done = None if force else current_version(spark, base, marker="summary/_SUCCESS")
     if done is not None:
         return Trained(done, PipelineModel.load(done + "/model"), _load_values(spark, done))
-    prep = prepare(spark, root, k if policy == "cv_ap" else None)
+    # The training table is the first saved stage: reuse the newest complete one.
+    table_base = base + "/training_table"
+    saved = None if force else current_version(spark, table_base)
+    if saved is not None:
+        table = spark.read.schema(features.TRAINING_SCHEMA).option("header", True).csv(saved)
+    else:
+        table = publish_csv(training_table(spark, root), table_base, features.TRAINING_SCHEMA)
+    prep = prepare(spark, root, k if policy == "cv_ap" else None, table)
     if prep.train_races + prep.test_races == 0:
         raise ValueError("the training table is empty")
     parallelism = parallelism or concurrent_fits(spark, prep.rows)
