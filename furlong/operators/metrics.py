@@ -62,24 +62,26 @@ def topk_hits(
     """Positives among each race's ``k`` highest scores, summed over races with any
     positive (``hits``), against all their positives (``total``); ``recall`` is
     hits / total. Ranks put NULL scores last and ties to the lower horse number.
-    Empty input gives hits 0 and total 0."""
+    Empty input gives hits 0 and total 0.
+
+    Only the first ``k`` ranks matter, so the ranking is a filtered
+    ``row_number() <= k``, which Spark plans as a window group limit: each task
+    keeps at most ``k`` rows per race before the shuffle. Totals are a plain
+    grouped sum, combined map-side.
+    """
     by = by or []
-    order = Window.partitionBy(*by, "race_id").orderBy(
-        F.col(score_col).desc_nulls_last(), F.col("horse_number").asc()
-    )
-    ranked = scored.withColumn("_rank", F.row_number().over(order))
-    per_race = ranked.groupBy(*by, "race_id").agg(
-        F.sum(F.when(F.col("_rank") <= k, F.col(label_col)).otherwise(0)).cast("long").alias("h"),
-        F.sum(F.col(label_col)).cast("long").alias("t"),
-    )
-    out = (
-        per_race.filter(F.col("t") > 0)
-        .groupBy(*by)
-        .agg(
-            F.coalesce(F.sum("h"), F.lit(0)).cast("long").alias("hits"),
-            F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("total"),
-        )
+    keys = [*by, "race_id"]
+    order = Window.partitionBy(*keys).orderBy(F.col(score_col).desc_nulls_last(), F.col("horse_number").asc())
+    top = (
+        scored.withColumn("_rank", F.row_number().over(order))
+        .filter(F.col("_rank") <= k)
+        .groupBy(*keys)
+        .agg(F.sum(F.col(label_col)).cast("long").alias("h"))
     )
-    return out.withColumn(
-        "recall", F.when(F.col("total") > 0, F.col("hits") / F.col("total"))
+    totals = scored.groupBy(*keys).agg(F.sum(F.col(label_col)).cast("long").alias("t"))
+    per_race = totals.filter(F.col("t") > 0).join(top, keys, "left")
+    out = per_race.groupBy(*by).agg(
+        F.coalesce(F.sum("h"), F.lit(0)).cast("long").alias("hits"),
+        F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("total"),
     )
+    return out.withColumn("recall", F.when(F.col("total") > 0, F.col("hits") / F.col("total")))

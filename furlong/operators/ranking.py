@@ -1,4 +1,10 @@
-"""Per-race ranking, top-k selection and picks."""
+"""Per-race ranking, top-k selection and picks.
+
+Full rankings are windows partitioned by race: a race holds at most a field of
+runners, so each window partition is small however large the table. Where only
+the first k ranks are needed (top-k, hits), the filter on ``row_number() <= k``
+lets Spark keep at most k rows per race in every task before the shuffle.
+"""
 
 from __future__ import annotations
 
