@@ -226,15 +226,18 @@ def importance_table(spark: SparkSession, model_path: str, values: list[int]) ->
 
 # ------------------------------------------------------------------ jobs
 
-def train_top3_model(spark: SparkSession, root: str, policy: str = "cv_ap", force: bool = False) -> DataFrame:
+def train_top3_model(
+    spark: SparkSession, root: str, policy: str = "cv_ap", force: bool = False,
+    tree_budget: int | None = DEFAULT_TREE_BUDGET,
+) -> DataFrame:
     """Train (or reuse) the classifier; one row of race counts, train/test AUC and CV AP."""
-    trained = train_top3(spark, root, policy, force)
+    trained = train_top3(spark, root, policy, force, tree_budget=tree_budget)
     return spark.read.parquet(trained.path + "/summary")
 
 
-def search_cv(spark: SparkSession, root: str) -> DataFrame:
+def search_cv(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
     """Mean fold AP and AUC of every candidate on grouped 5-fold CV of the training races."""
-    trained = train_top3(spark, root, "cv_ap")
+    trained = train_top3(spark, root, "cv_ap", tree_budget=tree_budget)
     rows = [json.loads(r["search"]) for r in spark.read.parquet(trained.path + "/search").collect()]
     return spark.createDataFrame(
         [(r["candidate_id"], r["n_folds"], r["cv_ap"], r["cv_auc"]) for r in rows],
@@ -279,22 +282,22 @@ def _test_rows(spark: SparkSession, root: str, values: list[int]) -> DataFrame:
     return features.design_matrix(table.join(split, "race_id", "left_semi"), values)
 
 
-def score_runners(spark: SparkSession, root: str) -> DataFrame:
+def score_runners(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
     """Test-race runners scored by the trained model, with the true label."""
-    trained = train_top3(spark, root)
+    trained = train_top3(spark, root, tree_budget=tree_budget)
     model = PipelineModel.load(trained.path + "/model")
     return mdl.score(model, _test_rows(spark, root, trained.values), ["race_id", "horse_number", "label"])
 
 
-def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
     """Model inputs by descending split count."""
-    trained = train_top3(spark, root)
+    trained = train_top3(spark, root, tree_budget=tree_budget)
     return importance_table(spark, trained.path + "/model", trained.values)
 
 
-def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
     """Scores of test runners from the trained model and from its saved copy loaded back."""
-    trained = train_top3(spark, root)
+    trained = train_top3(spark, root, tree_budget=tree_budget)
     path = new_version(store_path(spark, "roundtrip_model", trained.path))
     trained.model.write().save(path + "/model")
     loaded = PipelineModel.load(path + "/model")
@@ -304,9 +307,11 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return before.join(after, ["race_id", "horse_number"])
 
 
-def evaluate_saved_model(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+def evaluate_saved_model(
+    spark: SparkSession, root: str, k: int = 3, tree_budget: int | None = DEFAULT_TREE_BUDGET
+) -> DataFrame:
     """Pooled AUC, AP and top-three hits of the saved model on the test races."""
-    trained = train_top3(spark, root)
+    trained = train_top3(spark, root, tree_budget=tree_budget)
     model = PipelineModel.load(trained.path + "/model")
     scored = mdl.score(model, _test_rows(spark, root, trained.values), ["race_id", "horse_number", "label"])
     ranked = metrics.ranking_metrics(scored).select("auc", "ap")
@@ -322,7 +327,7 @@ def evaluate_saved_model(spark: SparkSession, root: str, k: int = 3) -> DataFram
 def predict_race_cards(
     spark: SparkSession, root: str, form: str = "career", strategy: str = "top_k", k: int = 7,
     threshold: float | None = 0.5, pattern: str = hist_ops.DEFAULT_TARGET_PATTERN,
-    card_source: str = "entries",
+    card_source: str = "entries", tree_budget: int | None = DEFAULT_TREE_BUDGET,
 ) -> DataFrame:
     """Ranked picks for every runner on upcoming cards, scored by the saved model.
 
@@ -333,7 +338,7 @@ def predict_race_cards(
     if form not in ("career", "prior"):
         raise ValueError(f"unknown form {form!r}; expected 'career' or 'prior'")
     ranking.pick_flag(strategy, k, threshold)
-    trained = train_top3(spark, root)
+    trained = train_top3(spark, root, tree_budget=tree_budget)
     model = PipelineModel.load(trained.path + "/model")
     if card_source == "entries":
         lines = card_ops.card_runners(read_table(spark, root, "card_entries"))
