@@ -51,7 +51,9 @@ def approx_roc_auc(spark: SparkSession, root: str, bins: int = 100_000) -> DataF
     Counts are exact.
     """
     rows = _evaluation(spark, root).filter(F.col("score").isNotNull())
-    b = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins)).cast("long")
+    # NaN sorts above every number, as in the exact metric: it takes the top bin.
+    clipped = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
+    b = F.when(F.isnan("score"), F.lit(bins)).otherwise(F.floor(clipped * bins)).cast("long")
     hist = rows.groupBy(b.alias("bin")).agg(
         F.sum(F.col("label").cast("long")).alias("pos"),
         F.sum((1 - F.col("label")).cast("long")).alias("neg"),
