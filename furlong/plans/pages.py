@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from furlong.operators import history as hist_ops
 from furlong.operators.card import CARD_FIELDS
 from furlong.sources import pages as src
-from furlong.sources.snapshots import publish_parquet, read_current, store_path
+from furlong.sources.snapshots import publish_parquet, read_parts, store_path
 from furlong.session import read_table
 
 INGEST_COLUMNS = [
@@ -104,15 +104,18 @@ def ingest_result_pages(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def append_new_races(spark: SparkSession, base: str, rows: DataFrame) -> None:
-    """Add races not already in the table at ``base`` as a new version (held rows win)."""
-    current = read_current(spark, base)
-    if current is None:
-        publish_parquet(rows, base)
-        return
-    fresh = rows.join(current.select("race_id").distinct(), "race_id", "left_anti")
+def append_new_races(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
+    """Append races not already in the append-only table at ``base`` (held rows win).
+
+    Only the new races are written, as one more part; the table is the union of
+    its complete parts, so an ingest costs the new rows, not a rewrite of the
+    table, and a rerun after a stop adds nothing twice.
+    """
+    held = read_parts(spark, base, rows.schema).select("race_id").distinct()
+    fresh = rows.join(held, "race_id", "left_anti")
     if not fresh.isEmpty():
-        publish_parquet(current.unionByName(fresh), base)
+        publish_parquet(fresh, base)
+    return read_parts(spark, base, rows.schema)
 
 
 def rebuild_results_from_pages(spark: SparkSession, root: str) -> DataFrame:

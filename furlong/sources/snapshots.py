@@ -83,3 +83,23 @@ def read_current(spark: SparkSession, base: str, schema: T.StructType | None = N
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def complete_versions(spark: SparkSession, base: str) -> list[str]:
+    """Every complete version folder under ``base``, oldest first."""
+    if not exists(spark, base):
+        return []
+    fs, p = _fs(spark, base)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+    return [
+        f"{base.rstrip('/')}/{n}" for n in names
+        if n.startswith("v=") and exists(spark, f"{base.rstrip('/')}/{n}/_SUCCESS")
+    ]
+
+
+def read_parts(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+    """An append-only table: the union of all complete parts under ``base``."""
+    paths = complete_versions(spark, base)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -61,3 +61,14 @@ def test_refresh_career_form_takes_newest_snapshot(spark):
     joined = form.join(history_newest, "horse_id")
     assert joined.filter(F.col("as_of") < F.col("h")).count() == 0
     assert joined.filter((F.col("source") == "history") & (F.col("as_of") != F.col("h"))).count() == 0
+
+
+def test_ingest_appends_new_races_once(spark, tmp_path):
+    root = data_root("odd")
+    base = str(tmp_path / "ingested")
+    rows, _ = page_jobs.new_result_rows(read_table(spark, root, "race_pages"), read_table(spark, root, "race_results"))
+    first = page_jobs.append_new_races(spark, base, rows)
+    again = page_jobs.append_new_races(spark, base, rows)
+    assert first.count() == rows.count() == again.count()
+    held = read_table(spark, root, "race_results").select("race_id").distinct()
+    assert first.join(held, "race_id", "left_semi").count() == 0
