@@ -89,6 +89,11 @@ def split_weight_lenient(c: Column | str) -> tuple[Column, Column]:
     return weight, delta
 
 
+def strip_space(c: Column | str) -> Column:
+    """The cell without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def _number(c: Column) -> Column:
     return F.when(F.coalesce(c.rlike(NUMBER), F.lit(False)), c.try_cast("double"))
 
@@ -98,7 +103,7 @@ def parse_prize(c: Column | str) -> Column:
 
     A lone ``-``, blank, NULL or anything that is not a number gives 0.
     """
-    cleaned = F.regexp_replace(F.trim(_col(c)), ",", "")
+    cleaned = F.regexp_replace(strip_space(c), ",", "")
     return F.coalesce(_number(cleaned), F.lit(0.0))
 
 
@@ -107,13 +112,13 @@ def parse_past_finish(c: Column | str) -> Column:
 
     Non-finishes and blanks (``中``, ``取``, ``3(降)``, empty, NULL) count as 0.
     """
-    value = _number(F.trim(_col(c)))
+    value = _number(strip_space(c))
     return F.coalesce(value.try_cast("int"), F.lit(0))
 
 
 def past_finished(c: Column | str) -> Column:
     """True when a history finish cell, trimmed, is one or more ASCII digits."""
-    return F.coalesce(F.trim(_col(c)).rlike(DIGITS), F.lit(False))
+    return F.coalesce(strip_space(c).rlike(DIGITS), F.lit(False))
 
 
 def parse_slash_date(c: Column | str) -> Column:

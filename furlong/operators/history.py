@@ -99,7 +99,7 @@ def career_form_finishers_only(history: DataFrame) -> DataFrame:
     rows = latest_snapshot(history).filter(parse.past_finished("finish_raw"))
     return rows.groupBy("horse_id").agg(
         F.avg(parse.parse_prize("prize_raw")).alias("avg_prize"),
-        F.avg(F.trim("finish_raw").try_cast("int").cast("double")).alias("avg_finish"),
+        F.avg(parse.strip_space("finish_raw").try_cast("int").cast("double")).alias("avg_finish"),
         F.count("*").alias("n_rows"),
     )
 

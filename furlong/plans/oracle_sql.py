@@ -19,13 +19,17 @@ NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 LENIENT_WEIGHT = r"^[^0-9]*[0-9]+\(([+\-−]?)([0-9]+)\)"
 
 
+def strip(col: str) -> str:
+    return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
+
+
 def prize(col: str) -> str:
-    x = f"replace(trim({col}), ',', '')"
+    x = f"replace({strip(col)}, ',', '')"
     return f"COALESCE(CASE WHEN regexp_full_match({x}, '{NUMBER}') THEN TRY_CAST({x} AS DOUBLE) END, 0.0)"
 
 
 def past_finish(col: str) -> str:
-    x = f"trim({col})"
+    x = strip(col)
     return (
         f"COALESCE(CASE WHEN regexp_full_match({x}, '{NUMBER}') "
         f"THEN TRY_CAST(trunc(TRY_CAST({x} AS DOUBLE)) AS INTEGER) END, 0)"
@@ -143,13 +147,13 @@ DISTINCT_RUNNER_HORSES = """SELECT horse_id, count(DISTINCT race_id)::BIGINT AS
 TYPED_HISTORY = f"""SELECT horse_id, fetched_at, row_pos,
   CASE WHEN regexp_full_match(date_raw, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN TRY_CAST(strptime(date_raw, '%Y/%m/%d') AS DATE) END AS race_date,
   race_name, {prize('prize_raw')} AS prize, {past_finish('finish_raw')} AS finish_num,
-  COALESCE(regexp_full_match(trim(finish_raw), '{DIGITS}'), false) AS finished FROM horse_history"""
+  COALESCE(regexp_full_match({strip('finish_raw')}, '{DIGITS}'), false) AS finished FROM horse_history"""
 ROWS_AFTER_ANCHOR = with_(HIST, AFTER) + "SELECT horse_id, row_pos, anchor_pos, race_name, finish_raw, prize_raw FROM after"
 PRIOR_FORM = with_(HIST, AFTER, PRIOR) + "SELECT * FROM prior"
 CAREER_FORM = with_(HIST, CAREER) + "SELECT * FROM career"
 CAREER_FORM_FINISHERS_ONLY = with_(HIST) + f"""SELECT horse_id, avg({prize('prize_raw')}) AS avg_prize,
-  avg(CAST(trim(finish_raw) AS INTEGER)) AS avg_finish, count(*)::BIGINT AS n_rows
-FROM hist WHERE regexp_full_match(trim(finish_raw), '{DIGITS}') GROUP BY horse_id"""
+  avg(CAST({strip('finish_raw')} AS INTEGER)) AS avg_finish, count(*)::BIGINT AS n_rows
+FROM hist WHERE regexp_full_match({strip('finish_raw')}, '{DIGITS}') GROUP BY horse_id"""
 UPSERT_HISTORY_SNAPSHOTS = with_(HIST) + "SELECT horse_id, row_pos, date_raw, race_name, finish_raw, prize_raw, fetched_at FROM hist"
 HISTORY_PAGES_FOR_RUNNERS = """SELECT page_key, fetched_at, octet_length(content)::BIGINT AS content_bytes FROM horse_pages
 WHERE page_key IN (SELECT horse_id FROM race_results WHERE horse_id IS NOT NULL)"""
