@@ -157,13 +157,7 @@ def train_top3(
     done = None if force else current_version(spark, base, marker="summary/_SUCCESS")
     if done is not None:
         return Trained(done, PipelineModel.load(done + "/model"), _load_values(spark, done))
-    # The training table is the first saved stage: reuse the newest complete one.
-    table_base = base + "/training_table"
-    saved = None if force else current_version(spark, table_base)
-    if saved is not None:
-        table = spark.read.schema(features.TRAINING_SCHEMA).option("header", True).csv(saved)
-    else:
-        table = publish_csv(training_table(spark, root), table_base, features.TRAINING_SCHEMA)
+    table = _training_stage(spark, root, base, force)
     prep = prepare(spark, root, k if policy == "cv_ap" else None, table)
     if prep.train_races + prep.test_races == 0:
         raise ValueError("the training table is empty")
@@ -207,6 +201,34 @@ def train_top3(
     return Trained(path, fit.model, prep.values)
 
 
+def _training_stage(spark: SparkSession, root: str, base: str, force: bool) -> DataFrame:
+    """The training table, restarting from the newest complete saved stage.
+
+    Stages, latest first: the training table (CSV), then the enriched runner
+    snapshot (Parquet, results with prior form), then the source tables. Each
+    stage computed here is saved for the next run.
+    """
+    table_base, enriched_base = base + "/training_table", base + "/enriched"
+    saved = None if force else current_version(spark, table_base)
+    if saved is not None:
+        return spark.read.schema(features.TRAINING_SCHEMA).option("header", True).csv(saved)
+    raw = None if force else current_version(spark, enriched_base)
+    if raw is not None:
+        enriched = spark.read.parquet(raw)
+    else:
+        results = read_table(spark, root, "race_results")
+        if results.isEmpty():
+            raise ValueError("no result rows to build from")
+        enriched = publish_parquet(
+            features.enrich_results_with_form(
+                results.select(*features.TRAINING_INPUTS), read_table(spark, root, "horse_history")
+            ),
+            enriched_base,
+        )
+    rows = features.training_table_from_enriched(enriched).rows
+    return publish_csv(rows, table_base, features.TRAINING_SCHEMA)
+
+
 def _load_values(spark: SparkSession, path: str) -> list[int]:
     return [int(r["horse_number"]) for r in spark.read.parquet(path + "/vocabulary").orderBy("position").collect()]
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from furlong.operators import model as mdl
 from furlong.plans import modeling
+from furlong.plans.training import training_table
+from furlong.sources.snapshots import current_version
 
 
 @pytest.mark.parametrize("policy", ["val_auc", "cv_ap"])
@@ -28,6 +30,10 @@ def test_train_saves_a_complete_model(spark, policy):
     assert len(loaded.stages) == 3
     again = modeling.train_top3(spark, root, policy, tree_budget=2)
     assert again.path == trained.path
+    base = trained.path.rsplit("/", 1)[0]
+    assert current_version(spark, base + "/enriched") is not None
+    saved = modeling._training_stage(spark, root, base, force=False)
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, training_table(spark, root).collect()))
 
 
 def test_unknown_policy_is_rejected(spark):
