@@ -169,7 +169,10 @@ def train_top3(
     cv_ap = None
     search_rows: list[dict]
     if policy == "cv_ap":
-        search_rows = mdl.cross_validate(train, cands, prep.values, prep.weight, k, 50, tree_budget, parallelism)
+        search_rows = mdl.cross_validate(
+            train, cands, prep.values, prep.weight, k, 50, tree_budget, parallelism,
+            scores_dir=new_version(base + "/cv_scores"),
+        )
         best = _pick_cv(search_rows)
         params = next((c for c in cands if best and c["candidate_id"] == best["candidate_id"]), mdl.FALLBACK_PARAMS)
         cv_ap = best["cv_ap"] if best else None
