@@ -178,7 +178,10 @@ def train_top3(
         cv_ap = best["cv_ap"] if best else None
         fit = mdl.fit_classifier(fit_rows, valid, params, prep.values, prep.weight, 100, tree_budget)
     else:
-        found = mdl.holdout_search(fit_rows, valid, cands, prep.values, prep.weight, 100, tree_budget, parallelism)
+        found = mdl.holdout_search(
+            fit_rows, valid, cands, prep.values, prep.weight, 100, tree_budget, parallelism,
+            scores_dir=new_version(base + "/holdout_scores"),
+        )
         search_rows = [{"candidate_id": r["candidate_id"], "val_auc": r["val_auc"]} for r in found]
         scored = [r for r in found if r["val_auc"] is not None]
         if scored:
@@ -277,6 +280,7 @@ def search_holdout(spark: SparkSession, root: str, tree_budget: int | None = DEF
     found = mdl.holdout_search(
         train.filter(~F.col("is_validation")), train.filter(F.col("is_validation")),
         candidates(spark, root), prep.values, prep.weight, 100, tree_budget, concurrent_fits(spark, prep.rows),
+        scores_dir=new_version(store_path(spark, "holdout_scores", root)),
     )
     prep.data.unpersist()
     scored = [r for r in found if r["val_auc"] is not None]
