@@ -156,3 +156,36 @@ def production_metrics_by_year(spark: SparkSession, root: str, k: int = 3) -> Da
     """Per race year, AUC, AP and top-three hits of the production probabilities."""
     rows = _evaluation(spark, root).withColumn("year", F.year("race_date"))
     return _by_year(rows, k)
+
+
+# Lower edges of the win-odds bands used to check how well odds price a top-three finish.
+ODDS_BANDS = [1.0, 2.0, 3.0, 5.0, 10.0, 20.0, 50.0]
+
+
+def odds_calibration(spark: SparkSession, root: str, top_n: int = 3) -> DataFrame:
+    """Per win-odds band: runners, top-three finishes, their rate and the mean
+    market-implied win probability (1 / odds) of current finishers.
+
+    The band is computed per row from a fixed list of edges, so the whole job is
+    one map-side-combined aggregation.
+    """
+    rows = labelled_finishers(read_table(spark, root, "race_results"), top_n)
+    odds = parse.parse_odds("odds_raw")
+    rows = rows.select(odds.alias("odds"), "label").filter(F.coalesce(F.col("odds") > 0, F.lit(False)))
+    low = F.lit(None).cast("double")
+    for edge in ODDS_BANDS:
+        low = F.when(F.col("odds") >= edge, F.lit(edge)).otherwise(low)
+    uppers = dict(zip(ODDS_BANDS, ODDS_BANDS[1:] + [None]))
+    high = F.lit(None).cast("double")
+    for edge, upper in uppers.items():
+        high = F.when(F.col("band_low") == edge, F.lit(upper).cast("double")).otherwise(high)
+    banded = rows.withColumn("band_low", low)
+    out = banded.groupBy("band_low").agg(
+        F.count(F.lit(1)).alias("runners"),
+        F.sum(F.col("label").cast("long")).alias("top3"),
+        F.avg(F.lit(1.0) / F.col("odds")).alias("mean_implied"),
+    )
+    return out.select(
+        "band_low", high.alias("band_high"), "runners", "top3",
+        (F.col("top3") / F.col("runners")).alias("top3_rate"), "mean_implied",
+    )

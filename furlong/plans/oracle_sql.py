@@ -264,6 +264,15 @@ JOCKEY_FORM = with_(CUR, FIN, LAB) + """SELECT jockey_id, CAST(year(race_date) A
   sum(CASE WHEN finish = 1 THEN 1 ELSE 0 END)::BIGINT AS wins, sum(label)::BIGINT AS top3,
   sum(label) / count(*) AS top3_rate
 FROM lab WHERE jockey_id IS NOT NULL GROUP BY jockey_id, year(race_date)"""
+ODDS_CALIBRATION = with_(CUR, FIN, LAB, f"""o AS (SELECT {odds('odds_raw')} AS odds, label FROM lab),
+b AS (SELECT *, CASE WHEN odds >= 50 THEN 50.0 WHEN odds >= 20 THEN 20.0 WHEN odds >= 10 THEN 10.0
+  WHEN odds >= 5 THEN 5.0 WHEN odds >= 3 THEN 3.0 WHEN odds >= 2 THEN 2.0 WHEN odds >= 1 THEN 1.0 END AS band_low
+  FROM o WHERE odds > 0)""") + """SELECT band_low,
+  CASE band_low WHEN 1.0 THEN 2.0 WHEN 2.0 THEN 3.0 WHEN 3.0 THEN 5.0 WHEN 5.0 THEN 10.0 WHEN 10.0 THEN 20.0
+    WHEN 20.0 THEN 50.0 END AS band_high,
+  count(*)::BIGINT AS runners, sum(label)::BIGINT AS top3, sum(label) / count(*) AS top3_rate,
+  avg(1.0 / odds) AS mean_implied
+FROM b GROUP BY band_low"""
 STREAM_UPSERT_RESULTS = with_(CUR) + """SELECT race_id, horse_number, finish_raw, odds_raw, popularity, weight_raw,
   horse_id, race_date, fetched_at FROM cur"""
 
@@ -313,6 +322,7 @@ ORACLES = {
     "class_weight": CLASS_WEIGHT,
     "latest_page_per_key": LATEST_PAGE_PER_KEY,
     "jockey_form": JOCKEY_FORM,
+    "odds_calibration": ODDS_CALIBRATION,
     "stream_upsert_results": STREAM_UPSERT_RESULTS,
     "stream_career_form": CAREER_FORM,
     "stream_card_picks": PICK_TOP_K,
