@@ -29,7 +29,11 @@ def jobs() -> dict:
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             sig = inspect.signature(fn)
-            if list(sig.parameters)[:2] == ["spark", "root"] and sig.return_annotation in ("DataFrame", DataFrame):
+            params = list(sig.parameters.values())
+            settings_have_defaults = all(p.default is not p.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "root"] and settings_have_defaults and (
+                sig.return_annotation in ("DataFrame", DataFrame)
+            ):
                 found[name] = fn
     return found
 
