@@ -116,18 +116,19 @@ def stream_career_form(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- result pages
 
+_RESULT_TYPES = {f.name: f.dataType for f in src.RESULT_ROW_SCHEMA.fields}
+# The runner columns of an ingested page, typed as the page extractor types them.
+INGEST_ROW = T.StructType(
+    [T.StructField(c, _RESULT_TYPES["page_key" if c == "race_id" else c]) for c in INGEST_COLUMNS]
+)
+# One logged outcome per page fetch: its rejection reason, or its runner rows.
 PAGE_OUTCOME = T.StructType(
     [
         T.StructField("page_key", T.StringType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("content_bytes", T.LongType()),
         T.StructField("reason", T.StringType()),
-        T.StructField("rows", T.ArrayType(T.StructType([
-            T.StructField(c, f.dataType) for c, f in [
-                (c, next(x for x in src.RESULT_ROW_SCHEMA.fields if x.name == (c if c != "race_id" else "page_key")))
-                for c in INGEST_COLUMNS
-            ]
-        ]))),
+        T.StructField("rows", T.ArrayType(INGEST_ROW)),
     ]
 )
 
