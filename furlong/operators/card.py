@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.functions import parse
@@ -57,12 +57,17 @@ def fill_popularity(df: DataFrame, raw_col: str = "popularity_raw", race_col: st
     """``popularity``: the raw cell as an integer when it is ASCII digits, else
     (``**``, blank, junk) the number of lines in that race plus one.
 
-    The count is a window per race; a race holds at most a field of runners.
+    Lines per race are a grouped count (combined map-side) joined back on the
+    race, NULL races included; a race holding a large share of the lines is a
+    skewed join partition that adaptive execution splits, where a window per
+    race would keep it in one task.
     """
-    field = F.count(F.lit(1)).over(Window.partitionBy(race_col))
-    return df.withColumn(
-        "popularity", F.coalesce(parse.parse_popularity(raw_col), (field + 1).cast("int"))
+    sizes = df.groupBy(F.col(race_col).alias("_field_race")).agg(F.count(F.lit(1)).alias("_field"))
+    joined = df.join(sizes, F.col(race_col).eqNullSafe(F.col("_field_race")), "left")
+    filled = joined.withColumn(
+        "popularity", F.coalesce(parse.parse_popularity(raw_col), (F.col("_field") + 1).cast("int"))
     )
+    return filled.drop("_field_race", "_field")
 
 
 def prepare_card(card_entries: DataFrame) -> DataFrame:
