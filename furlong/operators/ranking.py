@@ -58,13 +58,17 @@ def rank_in_race(
     rank_col: str = "pred_rank",
     race_col: str = "race_id",
     hot_rows: int = HOT_RACE_ROWS,
+    sizes_of: DataFrame | None = None,
 ) -> DataFrame:
     """Ranks 1..n per race by descending score with no shared ranks.
 
     Races with more than ``hot_rows`` rows are ranked by range-partitioned row
-    numbers, spread over many tasks; all others by a window per race.
+    numbers, spread over many tasks; all others by a window per race. The race
+    sizes are counted on ``sizes_of`` when given (a cheaper frame with the same
+    races, such as the card lines before scores are joined); the choice only
+    routes work, both paths give the same ranks.
     """
-    hot = hot_keys(df, race_col, hot_rows)
+    hot = hot_keys(df if sizes_of is None else sizes_of, race_col, hot_rows)
     if hot is None:
         return _range_rank(df, score_col, rank_col, race_col)
     if not hot:

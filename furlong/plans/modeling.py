@@ -386,10 +386,12 @@ def predict_race_cards(
     inputs = features.align_features(attach_by_key(prepared, form_rows, "horse_id", features.FORM_COLUMNS), trained.values)
     scored = mdl.score(model, inputs, ["race_id", "horse_number"])
     lines = named.select("race_id", "horse_number", "horse_name", "odds_raw", "popularity")
-    report = ranking.add_picks(ranking.rank_in_race(lines.join(scored, ["race_id", "horse_number"], "left")),
-                               strategy, k, threshold).select(*REPORT_COLUMNS)
+    ranked = ranking.rank_in_race(lines.join(scored, ["race_id", "horse_number"], "left"), sizes_of=lines)
+    report = ranking.add_picks(ranked, strategy, k, threshold).select(*REPORT_COLUMNS)
+    # Range partitions on (race, rank) keep each race contiguous and in rank
+    # order across the written files while splitting a very large race.
     out = publish_parquet(
-        report.repartition("race_id").sortWithinPartitions("race_id", "pred_rank"),
+        report.repartitionByRange("race_id", "pred_rank").sortWithinPartitions("race_id", "pred_rank"),
         store_path(spark, "card_reports", root),
     )
     return out

@@ -64,6 +64,8 @@ def test_window_and_range_ranks_agree_with_python(spark):
     split = ranking.rank_in_race(df, hot_rows=50)
     assert split.count() == len(rows)
     assert comparable(ranked_rows(split)) == comparable(want)
+    only_big = ranking.rank_in_race(df, hot_rows=50, sizes_of=df.filter("race_id = 'big'"))
+    assert comparable(ranked_rows(only_big)) == comparable(want)
     every = ranking.rank_in_race(df, hot_rows=0)
     assert comparable(ranked_rows(every)) == comparable(want)
     assert dict(split.dtypes)["pred_rank"] == "int"
