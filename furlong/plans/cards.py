@@ -75,7 +75,7 @@ def scored_card(spark: SparkSession, root: str) -> DataFrame:
     runners = card_ops.card_runners(read_table(spark, root, "card_entries"))
     prod = production_scores(read_table(spark, root, "runner_scores"))
     joined = runners.join(prod, ["race_id", "horse_number"], "left")
-    return ranking.rank_in_race(joined)
+    return ranking.rank_in_race(joined, sizes_of=runners)
 
 
 def pick_top_k(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
