@@ -100,9 +100,9 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             if high - low >= size:
                 yield np.unique(runs[low : high - size + 1])
             elif high > low:
-                whole = np.uint64(high - low)
+                whole = np.array([high - low], np.uint64)
                 for value in words.hashes[low:high]:
-                    whole = mix(np.array([whole ^ value]))[0] * np.uint64(3)
-                yield np.array([whole], np.uint64)
+                    whole = mix(whole ^ value) * np.uint64(3)
+                yield whole
             else:
                 yield np.zeros(0, np.uint64)
