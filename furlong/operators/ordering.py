@@ -34,11 +34,12 @@ def running_totals(
     first) so the running total is well defined."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without a number, adaptive execution sizes the ranges to the data.
+    ranges = [num_partitions] if num_partitions else []
     base_cols = df.columns
     staged = df.select(*base_cols, *[c.alias(f"_v_{name}") for name, c in sums.items()])
     ranged = (
-        staged.repartitionByRange(n, *[F.col(b).asc_nulls_first() for b in by], *order)
+        staged.repartitionByRange(*ranges, *[F.col(b).asc_nulls_first() for b in by], *order)
         .withColumn(_PID, F.spark_partition_id())
         .checkpoint(eager=True)
     )

@@ -1,10 +1,8 @@
 """Per-race ranking, top-k selection and picks.
 
-A full ranking is a window partitioned by race, which is cheap while a race is
-a field of runners. A race key that holds a large share of all rows (a bad
-import, a placeholder id, NULL) would put that whole share into one window
-task, so ``rank_in_race`` first counts rows per race (combined map-side) and
-ranks only the races above ``HOT_RACE_ROWS`` over range partitions instead.
+A full ranking numbers rows over range partitions of (race, score), so a race
+key that holds a large share of all rows (a bad import, a placeholder id, NULL)
+is spread over many tasks like any other.
 Where only the first k ranks are needed (top-k, hits), the filter on
 ``row_number() <= k`` lets Spark keep at most k rows per race in every task
 before the shuffle, so a hot race needs no special path.
@@ -18,11 +16,6 @@ from pyspark.sql import functions as F
 from furlong.operators.ordering import global_row_number
 
 PICK_STRATEGIES = ("top_k", "threshold")
-# Races with more rows than this are ranked over range partitions, not in one task.
-HOT_RACE_ROWS = 100_000
-# Hot race keys are listed (and matched as literals) up to this many; with more,
-# every race takes the range-partitioned path.
-MAX_LISTED_HOT_RACES = 10_000
 
 
 def race_order(score_col: str = "score", tie_col: str = "horse_number", race_col: str = "race_id"):
@@ -31,57 +24,19 @@ def race_order(score_col: str = "score", tie_col: str = "horse_number", race_col
     return Window.partitionBy(race_col).orderBy(F.col(score_col).desc_nulls_last(), F.col(tie_col).asc())
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = MAX_LISTED_HOT_RACES) -> list | None:
-    """Values of ``key`` (NULL included) with more than ``min_rows`` rows, or None
-    when there are more than ``max_keys`` of them. The per-key counts are
-    combined map-side; only the bounded list of hot keys reaches the driver."""
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    found = sizes.filter(F.col("_rows") > min_rows).select(key).limit(max_keys + 1).collect()
-    if len(found) > max_keys:
-        return None
-    return [r[0] for r in found]
-
-
 def _window_rank(df: DataFrame, score_col: str, rank_col: str, race_col: str) -> DataFrame:
     return df.withColumn(rank_col, F.row_number().over(race_order(score_col, race_col=race_col)))
 
 
-def _range_rank(df: DataFrame, score_col: str, rank_col: str, race_col: str) -> DataFrame:
+def rank_in_race(
+    df: DataFrame, score_col: str = "score", rank_col: str = "pred_rank", race_col: str = "race_id"
+) -> DataFrame:
+    """Ranks 1..n per race by descending score with no shared ranks."""
     order = [F.col(score_col).desc_nulls_last(), F.col("horse_number").asc_nulls_first()]
     ranked = global_row_number(df, order, by=[race_col], name=rank_col)
     return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
-def rank_in_race(
-    df: DataFrame,
-    score_col: str = "score",
-    rank_col: str = "pred_rank",
-    race_col: str = "race_id",
-    hot_rows: int = HOT_RACE_ROWS,
-    sizes_of: DataFrame | None = None,
-) -> DataFrame:
-    """Ranks 1..n per race by descending score with no shared ranks.
-
-    Races with more than ``hot_rows`` rows are ranked by range-partitioned row
-    numbers, spread over many tasks; all others by a window per race. The race
-    sizes are counted on ``sizes_of`` when given (a cheaper frame with the same
-    races, such as the card lines before scores are joined); the choice only
-    routes work, both paths give the same ranks.
-    """
-    hot = hot_keys(df if sizes_of is None else sizes_of, race_col, hot_rows)
-    if hot is None:
-        return _range_rank(df, score_col, rank_col, race_col)
-    if not hot:
-        return _window_rank(df, score_col, rank_col, race_col)
-    listed = [k for k in hot if k is not None]
-    race = F.col(race_col)
-    is_hot = F.coalesce(race.isin(listed), F.lit(False)) if listed else F.lit(False)
-    if len(listed) < len(hot):
-        is_hot = is_hot | race.isNull()
-    cold = _window_rank(df.filter(~is_hot), score_col, rank_col, race_col)
-    return cold.unionByName(_range_rank(df.filter(is_hot), score_col, rank_col, race_col))
-
-
 def top_k_per_race(df: DataFrame, k: int = 3, score_col: str = "score", rank_col: str = "pred_rank") -> DataFrame:
     """Each race's ``k`` highest-scored runners.
 

@@ -11,6 +11,7 @@ from furlong.operators import ranking
 from furlong.operators.joins import attach_by_key
 from furlong.operators.scores import production_scores
 from furlong.session import read_table
+from furlong.sources.snapshots import publish_parquet, store_path
 
 
 def filter_card_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +76,7 @@ def scored_card(spark: SparkSession, root: str) -> DataFrame:
     runners = card_ops.card_runners(read_table(spark, root, "card_entries"))
     prod = production_scores(read_table(spark, root, "runner_scores"))
     joined = runners.join(prod, ["race_id", "horse_number"], "left")
-    return ranking.rank_in_race(joined, sizes_of=runners)
+    return ranking.rank_in_race(joined)
 
 
 def pick_top_k(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
@@ -95,6 +96,14 @@ REPORT_COLUMNS = ["race_id", "pred_rank", "score", "horse_number", "horse_name",
 
 def card_report_from_scores(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
     """Per-race prediction report from stored production scores, matched by the
-    real horse number (never by position)."""
+    real horse number (never by position). The report is written sorted by race
+    and rank, so each race's lines are together and in order."""
     ranked = ranking.add_picks(card_ops.fill_popularity(scored_card(spark, root)), "top_k", k=k)
-    return ranked.select(*REPORT_COLUMNS)
+    return write_report(ranked.select(*REPORT_COLUMNS), store_path(spark, "score_reports", root))
+
+
+def write_report(report: DataFrame, base: str) -> DataFrame:
+    """Write a new version of a report: ranges of (race, rank) keep each race
+    together and in rank order, and split a very large one."""
+    ordered = report.repartitionByRange("race_id", "pred_rank").sortWithinPartitions("race_id", "pred_rank")
+    return publish_parquet(ordered, base)

@@ -22,16 +22,12 @@ from furlong.operators import card as card_ops
 from furlong.operators import features, metrics, model as mdl, ranking, splits
 from furlong.operators import history as hist_ops
 from furlong.operators.joins import attach_by_key
-from furlong.plans.cards import REPORT_COLUMNS
+from furlong.plans.cards import REPORT_COLUMNS, write_report
 from furlong.plans.evaluation import SELECTION_POLICIES
 from furlong.plans.training import training_table, vocabulary_values
 from furlong.session import checkpoint_dir, read_table
 from furlong.sources.snapshots import current_version, new_version, publish_csv, publish_parquet, store_path
 
-# Trees per fit in the packaged jobs. Each MLlib boosting round is a few Spark
-# jobs, so the full 600-1,799 rounds of every candidate are left to callers
-# who pass ``tree_budget=None``.
-DEFAULT_TREE_BUDGET = 12
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("train_races", T.LongType()),
@@ -79,6 +75,7 @@ def prepare(spark: SparkSession, root: str, k: int | None = 5, table: DataFrame
     ``is_validation``, checkpointed to the shared folder and cached for the many fits."""
     checkpoint_dir(spark)
     table = (table if table is not None else training_table(spark, root)).checkpoint(eager=True)
+    features.select_features(table)  # names the inputs that are missing, if any
     values = vocabulary_values(features.horse_number_vocabulary(table))
     split = splits.group_split(table, "race_id").select("race_id", "n_rows", "is_test")
     train_groups = split.filter(~F.col("is_test")).select("race_id", "n_rows")
@@ -138,7 +135,7 @@ def train_top3(
     policy: str = "cv_ap",
     force: bool = False,
     k: int = 5,
-    tree_budget: int | None = DEFAULT_TREE_BUDGET,
+    tree_budget: int | None = None,
     parallelism: int | None = None,
 ) -> Trained:
     """Train and select the classifier, or load the newest complete saved one.
@@ -193,10 +190,7 @@ def train_top3(
         [(prep.train_races, prep.test_races, _auc(fit.model, train), _auc(fit.model, test), cv_ap)], SUMMARY_SCHEMA
     )
     path = new_version(base)
-    fit.model.write().save(path + "/model")
-    vocab = spark.createDataFrame([(v, i + 1, f"horse_number_{v}") for i, v in enumerate(prep.values)],
-                                  "horse_number int, position int, column_name string")
-    vocab.write.parquet(path + "/vocabulary")
+    save_model(spark, fit.model, prep.values, path)
     mdl.fold_scores(fit, test).select("race_id", "horse_number", "label", "score").write.parquet(path + "/evaluation")
     importance_table(spark, path + "/model", prep.values).write.parquet(path + "/importance")
     spark.createDataFrame([(json.dumps(r, default=str),) for r in search_rows], "search string").write.parquet(
@@ -256,14 +250,14 @@ def importance_table(spark: SparkSession, model_path: str, values: list[int]) ->
 
 def train_top3_model(
     spark: SparkSession, root: str, policy: str = "cv_ap", force: bool = False,
-    tree_budget: int | None = DEFAULT_TREE_BUDGET,
+    tree_budget: int | None = None,
 ) -> DataFrame:
     """Train (or reuse) the classifier; one row of race counts, train/test AUC and CV AP."""
     trained = train_top3(spark, root, policy, force, tree_budget=tree_budget)
     return spark.read.parquet(trained.path + "/summary")
 
 
-def search_cv(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
+def search_cv(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
     """Mean fold AP and AUC of every candidate on grouped 5-fold CV of the training races."""
     trained = train_top3(spark, root, "cv_ap", tree_budget=tree_budget)
     rows = [json.loads(r["search"]) for r in spark.read.parquet(trained.path + "/search").collect()]
@@ -273,7 +267,7 @@ def search_cv(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_
     )
 
 
-def search_holdout(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
+def search_holdout(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
     """Validation AUC of every candidate fitted once on one grouped holdout."""
     prep = prepare(spark, root, k=None)
     train = prep.data.filter(~F.col("is_test"))
@@ -291,12 +285,12 @@ def search_holdout(spark: SparkSession, root: str, tree_budget: int | None = DEF
     )
 
 
-def fit_classifier(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
+def fit_classifier(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
     """One class-weighted fit with early stopping on the validation races, summarised."""
     prep = prepare(spark, root, k=None)
     train = prep.data.filter(~F.col("is_test"))
     fit_rows, valid = train.filter(~F.col("is_validation")), train.filter(F.col("is_validation"))
-    fit = mdl.fit_classifier(fit_rows, valid, mdl.FALLBACK_PARAMS, prep.values, prep.weight, 100, tree_budget)
+    fit = mdl.fit_until_flat(fit_rows, valid, mdl.FALLBACK_PARAMS, prep.values, prep.weight, tree_budget)
     val_auc = _auc(fit.model, valid)
     row = (fit.trees, fit.budget, float(prep.weight), fit_rows.count(), valid.count(), val_auc)
     prep.data.unpersist()
@@ -311,38 +305,73 @@ def _test_rows(spark: SparkSession, root: str, values: list[int]) -> DataFrame:
     return features.design_matrix(table.join(split, "race_id", "left_semi"), values)
 
 
-def score_runners(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
+def usable_model(spark: SparkSession, root: str, tree_budget: int | None = None) -> Trained:
+    """The newest complete saved model of these tables, or else one fit, saved with its vocabulary.
+
+    A model chosen by a finished search is preferred to a single fit.
+    """
+    tables = ["race_results", "horse_history", "model_candidates"]
+    for policy in SELECTION_POLICIES:
+        settings = {"policy": policy, "k": 5, "tree_budget": tree_budget}
+        base = store_path(spark, "top3_model", _fingerprint(spark, root, tables, settings))
+        done = current_version(spark, base, marker="summary/_SUCCESS")
+        if done is not None:
+            return load_model(spark, done)
+    base = store_path(spark, "single_fit", _fingerprint(spark, root, tables, {"tree_budget": tree_budget}))
+    done = current_version(spark, base, marker="vocabulary/_SUCCESS")
+    if done is None:
+        prep = prepare(spark, root, k=None)
+        train = prep.data.filter(~F.col("is_test"))
+        fit = mdl.fit_until_flat(
+            train.filter(~F.col("is_validation")), train.filter(F.col("is_validation")),
+            mdl.FALLBACK_PARAMS, prep.values, prep.weight, tree_budget,
+        )
+        prep.data.unpersist()
+        done = save_model(spark, fit.model, prep.values, new_version(base))
+    return load_model(spark, done)
+
+
+def save_model(spark: SparkSession, model: PipelineModel, values: list[int], path: str) -> str:
+    """Save a model, then its vocabulary, which marks it complete; returns ``path``."""
+    model.write().save(path + "/model")
+    rows = [(v, i + 1, f"horse_number_{v}") for i, v in enumerate(values)]
+    spark.createDataFrame(rows, "horse_number int, position int, column_name string").write.parquet(path + "/vocabulary")
+    return path
+
+
+def load_model(spark: SparkSession, path: str) -> Trained:
+    return Trained(path, PipelineModel.load(path + "/model"), _load_values(spark, path))
+
+
+def score_runners(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
     """Test-race runners scored by the trained model, with the true label."""
-    trained = train_top3(spark, root, tree_budget=tree_budget)
-    model = PipelineModel.load(trained.path + "/model")
-    return mdl.score(model, _test_rows(spark, root, trained.values), ["race_id", "horse_number", "label"])
+    trained = usable_model(spark, root, tree_budget)
+    return mdl.score(trained.model, _test_rows(spark, root, trained.values), ["race_id", "horse_number", "label"])
 
 
-def feature_importance(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
     """Model inputs by descending split count."""
-    trained = train_top3(spark, root, tree_budget=tree_budget)
+    trained = usable_model(spark, root, tree_budget)
     return importance_table(spark, trained.path + "/model", trained.values)
 
 
-def model_roundtrip(spark: SparkSession, root: str, tree_budget: int | None = DEFAULT_TREE_BUDGET) -> DataFrame:
+def model_roundtrip(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
     """Scores of test runners from the trained model and from its saved copy loaded back."""
-    trained = train_top3(spark, root, tree_budget=tree_budget)
+    trained = usable_model(spark, root, tree_budget)
     path = new_version(store_path(spark, "roundtrip_model", trained.path))
-    trained.model.write().save(path + "/model")
-    loaded = PipelineModel.load(path + "/model")
-    rows = _test_rows(spark, root, trained.values)
-    before = mdl.score(trained.model, rows, ["race_id", "horse_number"]).withColumnRenamed("score", "score_saved")
-    after = mdl.score(loaded, rows, ["race_id", "horse_number"]).withColumnRenamed("score", "score_loaded")
-    return before.join(after, ["race_id", "horse_number"])
+    loaded = load_model(spark, save_model(spark, trained.model, trained.values, path))
+    keys = ["race_id", "horse_number"]
+    before = mdl.score(trained.model, _test_rows(spark, root, trained.values), keys).withColumnRenamed("score", "score_saved")
+    after = mdl.score(loaded.model, _test_rows(spark, root, loaded.values), keys).withColumnRenamed("score", "score_loaded")
+    return before.join(after, keys)
 
 
 def evaluate_saved_model(
-    spark: SparkSession, root: str, k: int = 3, tree_budget: int | None = DEFAULT_TREE_BUDGET
+    spark: SparkSession, root: str, k: int = 3, tree_budget: int | None = None
 ) -> DataFrame:
     """Pooled AUC, AP and top-three hits of the saved model on the test races."""
-    trained = train_top3(spark, root, tree_budget=tree_budget)
-    model = PipelineModel.load(trained.path + "/model")
-    scored = mdl.score(model, _test_rows(spark, root, trained.values), ["race_id", "horse_number", "label"])
+    trained = usable_model(spark, root, tree_budget)
+    scored = mdl.score(trained.model, _test_rows(spark, root, trained.values), ["race_id", "horse_number", "label"])
     ranked = metrics.ranking_metrics(scored).select("auc", "ap")
     counts = scored.agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("positives"))
     hits = metrics.topk_hits(scored, k).select("hits", "total")
@@ -356,7 +385,7 @@ def evaluate_saved_model(
 def predict_race_cards(
     spark: SparkSession, root: str, form: str = "career", strategy: str = "top_k", k: int = 7,
     threshold: float | None = 0.5, pattern: str = hist_ops.DEFAULT_TARGET_PATTERN,
-    card_source: str = "entries", tree_budget: int | None = DEFAULT_TREE_BUDGET,
+    card_source: str = "entries", tree_budget: int | None = None,
 ) -> DataFrame:
     """Ranked picks for every runner on upcoming cards, scored by the saved model.
 
@@ -367,8 +396,7 @@ def predict_race_cards(
     if form not in ("career", "prior"):
         raise ValueError(f"unknown form {form!r}; expected 'career' or 'prior'")
     ranking.pick_flag(strategy, k, threshold)
-    trained = train_top3(spark, root, tree_budget=tree_budget)
-    model = PipelineModel.load(trained.path + "/model")
+    trained = usable_model(spark, root, tree_budget)
     if card_source == "entries":
         lines = card_ops.card_runners(read_table(spark, root, "card_entries"))
     elif card_source == "pages":
@@ -384,14 +412,8 @@ def predict_race_cards(
     history = hist_ops.form_for_runners(read_table(spark, root, "horse_history"), prepared)
     form_rows = hist_ops.career_form(history) if form == "career" else hist_ops.prior_form(history, pattern)
     inputs = features.align_features(attach_by_key(prepared, form_rows, "horse_id", features.FORM_COLUMNS), trained.values)
-    scored = mdl.score(model, inputs, ["race_id", "horse_number"])
+    scored = mdl.score(trained.model, inputs, ["race_id", "horse_number"])
     lines = named.select("race_id", "horse_number", "horse_name", "odds_raw", "popularity")
-    ranked = ranking.rank_in_race(lines.join(scored, ["race_id", "horse_number"], "left"), sizes_of=lines)
+    ranked = ranking.rank_in_race(lines.join(scored, ["race_id", "horse_number"], "left"))
     report = ranking.add_picks(ranked, strategy, k, threshold).select(*REPORT_COLUMNS)
-    # Range partitions on (race, rank) keep each race contiguous and in rank
-    # order across the written files while splitting a very large race.
-    out = publish_parquet(
-        report.repartitionByRange("race_id", "pred_rank").sortWithinPartitions("race_id", "pred_rank"),
-        store_path(spark, "card_reports", root),
-    )
-    return out
+    return write_report(report, store_path(spark, "card_reports", root))

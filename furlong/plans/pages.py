@@ -34,12 +34,13 @@ def latest_page_per_key(spark: SparkSession, root: str) -> DataFrame:
     """One fetch per (kind, key): the latest (larger page on ties), with the fetch count."""
     parts = []
     for kind, table in (("result", "race_pages"), ("history", "horse_pages")):
-        pages = read_table(spark, root, table).select("page_key", "fetched_at", "content")
-        parts.append(src.latest_fetch(pages).select(F.lit(kind).alias("kind"), "page_key", "fetched_at",
+        pages = read_table(spark, root, table).select("page_key", "fetched_at", F.octet_length("content").alias("size"))
+        parts.append(src.latest_fetch(pages, size=F.col("size")).select(F.lit(kind).alias("kind"), "page_key", "fetched_at",
                                                     "n_fetches", "content_bytes"))
     cards = _card_pages_as_fetches(spark, root)
+    cards = cards.select("page_key", "fetched_at", F.octet_length(F.encode("html", "UTF-8")).alias("size"))
     parts.append(
-        src.latest_fetch(cards, size=F.octet_length(F.encode("html", "UTF-8"))).select(
+        src.latest_fetch(cards, size=F.col("size")).select(
             F.lit("card").alias("kind"), "page_key", "fetched_at", "n_fetches", "content_bytes"
         )
     )
@@ -75,17 +76,18 @@ def _quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("page_key", "fetched_at", "reason")
 
 
-def new_result_rows(pages: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+def new_result_rows(pages: DataFrame, held: DataFrame, save_to: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows, rejections) for the latest fetch of each page key not held yet.
 
-    Held keys are removed with a left-anti join before any page is parsed.
+    Held keys are removed with a left-anti join before any page is parsed. With
+    ``save_to`` the parsed outcome is written there and both results read from
+    it, so each page is parsed once.
     """
     held_ids = held.select(F.col("race_id").alias("page_key")).filter(F.col("page_key").isNotNull()).distinct()
-    latest = src.latest_fetch(pages.select("page_key", "fetched_at", "content")).select(
-        "page_key", "fetched_at", "content"
-    )
-    fresh = latest.join(held_ids, "page_key", "left_anti")
-    parsed = src.parse_result_pages(fresh)
+    fresh = pages.select("page_key", "fetched_at", "content").join(held_ids, "page_key", "left_anti")
+    parsed = src.parse_result_pages(src.latest_fetch(fresh).select("page_key", "fetched_at", "content"))
+    if save_to:
+        parsed = publish_parquet(parsed, save_to)
     return _runner_rows(parsed).select(*INGEST_COLUMNS), _quarantine(parsed)
 
 
@@ -97,8 +99,8 @@ def ingest_result_pages(spark: SparkSession, root: str) -> DataFrame:
     pages are written to a quarantine table; the new rows are returned.
     """
     held = read_table(spark, root, "race_results")
-    rows, rejected = new_result_rows(read_table(spark, root, "race_pages"), held)
     base = store_path(spark, "ingested_results", root)
+    rows, rejected = new_result_rows(read_table(spark, root, "race_pages"), held, base + "/parsed")
     append_new_races(spark, base + "/rows", rows)
     publish_parquet(rejected, base + "/quarantine")
     return rows

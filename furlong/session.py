@@ -23,8 +23,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` as the cluster names it (or a directory already
-    set on the SparkContext). Only when neither is set does it fall back to a
-    folder under the SQL warehouse, which is shared storage on a cluster.
+    set on the SparkContext). A local session without either uses a folder under
+    its SQL warehouse; on a cluster that could be one machine's disk, so there
+    the setting is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -32,6 +33,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_furlong_checkpoints"
     sc.setCheckpointDir(configured)

@@ -50,7 +50,7 @@ def ranked_rows(df) -> set[tuple]:
     return {(r["race_id"], r["horse_number"], r["score"], r["pred_rank"]) for r in df.collect()}
 
 
-def test_window_and_range_ranks_agree_with_python(spark):
+def test_ranks_agree_with_python(spark):
     rows = scored_rows()
     df = spark.createDataFrame(rows, SCORED)
     want = expected_ranks(rows)
@@ -61,20 +61,8 @@ def test_window_and_range_ranks_agree_with_python(spark):
         return {g for g in got if (g[0], g[1], g[2]) not in tied}
 
     assert comparable(ranked_rows(ranking.rank_in_race(df))) == comparable(want)
-    split = ranking.rank_in_race(df, hot_rows=50)
-    assert split.count() == len(rows)
-    assert comparable(ranked_rows(split)) == comparable(want)
-    only_big = ranking.rank_in_race(df, hot_rows=50, sizes_of=df.filter("race_id = 'big'"))
-    assert comparable(ranked_rows(only_big)) == comparable(want)
-    every = ranking.rank_in_race(df, hot_rows=0)
-    assert comparable(ranked_rows(every)) == comparable(want)
-    assert dict(split.dtypes)["pred_rank"] == "int"
-
-
-def test_hot_keys_lists_null_and_caps_the_list(spark):
-    df = spark.createDataFrame(scored_rows(), SCORED)
-    assert sorted(ranking.hot_keys(df, "race_id", 50), key=str) == [None, "big"]
-    assert ranking.hot_keys(df, "race_id", 0, max_keys=3) is None
+    assert ranking.rank_in_race(df).count() == len(rows)
+    assert dict(ranking.rank_in_race(df).dtypes)["pred_rank"] == "int"
 
 
 def test_fill_popularity_counts_lines_per_race_including_null_races(spark):
