@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from furlong.llm.tables import broadcast_if_small, save
+from furlong.llm.tables import save
 from furlong.llm.words import _BYTE_VALUES, _MULTIPLIER, _powers, byte_slices, mix
 from furlong.session import read_table, ship_package
 
 LENGTH = 100
 PIECE = 32
+#: Runs, of two numbers each, up to which they are sent to every executor.
+BROADCAST_RUNS = 2_000_000
 
 
 class Hashes:
@@ -98,7 +100,16 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
 
 def _with_lists(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     lists = rows.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
-    return docs.select("doc_id", "text").join(broadcast_if_small(lists), "doc_id", how)
+    few = rows.limit(BROADCAST_RUNS + 1).count() <= BROADCAST_RUNS
+    return docs.select("doc_id", "text").join(F.broadcast(lists) if few else lists, "doc_id", how)
+
+
+def joined_runs(rows: DataFrame) -> DataFrame:
+    """``rows`` (doc_id, start, n) with runs that follow each other directly made one."""
+    order = Window.partitionBy("doc_id").orderBy("start")
+    opens = F.coalesce((F.lag(F.col("start") + F.col("n")).over(order) < F.col("start")).cast("int"), F.lit(1))
+    rows = rows.withColumn("opens", opens).withColumn("group", F.sum("opens").over(order))
+    return rows.groupBy("doc_id", "group").agg(F.min("start").alias("start"), F.sum("n").alias("n")).drop("group")
 
 
 def repeated_single_strings(docs: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
@@ -129,7 +140,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     found = repeated_runs(docs, length)
     single = repeated_single_strings(docs, found.filter("mixed and not later").select("doc_id", "start", "n"), length)
-    spans = save(found.filter("later").select("doc_id", "start", "n").union(single), "repeated_spans")
+    spans = save(joined_runs(found.filter("later").select("doc_id", "start", "n").union(single)), "repeated_spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
