@@ -82,8 +82,17 @@ class Vocabulary:
 
 
 def known_words(counts: DataFrame) -> Vocabulary:
-    """The KNOWN_WORDS most frequent tokens of ``counts``."""
-    rows = counts.orderBy(F.desc("n"), "token").limit(KNOWN_WORDS).toPandas()
+    """The most frequent tokens of ``counts``, at most KNOWN_WORDS and the FREQUENT first."""
+    size = F.floor(8 * F.log2("n")).alias("size")
+    sizes = counts.groupBy(size).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect()  # at most 512 rows
+    held, least = 0, 0
+    for row in sizes:
+        held, least = held + row.words, row.size
+        if held > KNOWN_WORDS:
+            least += 1
+            break
+    frequent = counts.orderBy(F.desc("n"), "token").limit(FREQUENT)
+    rows = counts.filter(size >= least).union(frequent).distinct().toPandas().sort_values(["n", "token"], ascending=[False, True])
     tokens = np.append(rows["token"].to_numpy(np.int64).view(np.uint64), np.uint64(0))
     classes = np.append(np.where(np.arange(len(rows)) < FREQUENT, np.arange(len(rows)), -1), -1)
     order = np.argsort(tokens)
