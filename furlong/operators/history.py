@@ -7,10 +7,11 @@ meaning: rows with a larger ``row_pos`` are earlier races. One page snapshot is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.functions import parse
+from furlong.operators.joins import attach_by_key
 
 DEFAULT_TARGET_PATTERN = "天河賞"
 
@@ -119,3 +120,30 @@ def form_for_runners(rows: DataFrame, runners: DataFrame, key: str = "horse_id")
     """
     ids = runners.select(key).filter(F.col(key).isNotNull()).distinct()
     return rows.join(ids, key, "left_semi")
+
+
+def form_as_of(runners: DataFrame, history: DataFrame) -> DataFrame:
+    """Each runner (race_id, horse_number, horse_id, race_date) with its form over earlier days only.
+
+    History is summed per horse and day, and running totals are taken over
+    those days, so a horse's races and history rows are never paired. Undated
+    rows and those of the race day or later do not count.
+    """
+    past = form_for_runners(typed_history(latest_snapshot(history)), runners).filter(F.col("race_date").isNotNull())
+    past = past.select("horse_id", "race_date", "prize", "finish_num", F.lit(1).alias("n"))
+    none = [F.lit(0.0).alias("prize"), F.lit(0).alias("finish_num"), F.lit(0).alias("n")]
+    starts = runners.filter("horse_id is not null and race_date is not null").select("horse_id", "race_date", *none)
+    days = past.unionByName(starts).groupBy("horse_id", "race_date").agg(
+        *[F.sum(c).alias(c) for c in ("prize", "finish_num", "n")]
+    )
+    before = Window.partitionBy("horse_id").orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
+    day = F.when(F.col("horse_id").isNotNull() & F.col("race_date").isNotNull(), F.struct("horse_id", "race_date"))
+    n = F.sum("n").over(before)
+    form = days.select(
+        day.alias("day"),
+        F.try_divide(F.sum("prize").over(before), n).alias("avg_prize"),
+        F.try_divide(F.sum("finish_num").over(before), n).alias("avg_finish"),
+        n.alias("n_rows"),
+    )
+    joined = attach_by_key(runners.withColumn("day", day), form, "day", ["avg_prize", "avg_finish", "n_rows"])
+    return joined.drop("day").withColumn("n_rows", F.coalesce("n_rows", F.lit(0).cast("long")))

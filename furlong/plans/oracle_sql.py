@@ -276,7 +276,32 @@ FROM b GROUP BY band_low"""
 STREAM_UPSERT_RESULTS = with_(CUR) + """SELECT race_id, horse_number, finish_raw, odds_raw, popularity, weight_raw,
   horse_id, race_date, fetched_at FROM cur"""
 
+FORM_AS_OF_RACE = with_(CUR) + f"""SELECT c.race_id, c.horse_number, c.horse_id, c.race_date,
+  avg(h.prize) AS avg_prize, avg(h.finish) AS avg_finish, count(h.prize) AS n_rows
+FROM cur c LEFT JOIN (
+  SELECT horse_id, TRY_CAST(try_strptime(date_raw, '%Y/%m/%d') AS DATE) AS day,
+    {prize("prize_raw")} AS prize, {past_finish("finish_raw")} AS finish
+  FROM horse_history QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY horse_id)
+) h ON h.horse_id = c.horse_id AND h.day < c.race_date
+GROUP BY ALL"""
+PICK_STRATEGY_BACKTEST = with_(CUR) + f"""SELECT year, strategy, count(DISTINCT race_id) AS races,
+  count(*) FILTER (pick) AS picks, count(*) FILTER (pick AND finish <= 3) AS hits,
+  count(*) FILTER (pick AND finish <= 3) / nullif(count(*) FILTER (pick), 0) AS precision,
+  count(*) FILTER (pick AND finish <= 3) / nullif(count(*) FILTER (finish <= 3), 0) AS recall,
+  coalesce(sum(odds) FILTER (pick AND finish = 1), 0) / nullif(count(*) FILTER (pick), 0) AS win_return
+FROM (
+  SELECT race_id, year(race_date)::INTEGER AS year, score, coalesce({odds("odds_raw")}, 0) AS odds,
+    CASE WHEN regexp_full_match(finish_raw, '{DIGITS}') THEN TRY_CAST(finish_raw AS INTEGER) END AS finish,
+    row_number() OVER (PARTITION BY race_id ORDER BY score DESC NULLS LAST, horse_number) AS place
+  FROM cur JOIN (SELECT DISTINCT race_id, horse_number, score FROM runner_scores WHERE candidate_id IS NULL)
+    USING (race_id, horse_number)
+  WHERE finish_raw IS NULL OR finish_raw NOT IN ('取', '除')
+), LATERAL (SELECT 'top_k' AS strategy, place <= 7 AS pick UNION ALL SELECT 'threshold', coalesce(score >= 0.5, false))
+GROUP BY year, strategy"""
+
 ORACLES = {
+    "form_as_of_race": FORM_AS_OF_RACE,
+    "pick_strategy_backtest": PICK_STRATEGY_BACKTEST,
     "upsert_result_corrections": UPSERT_RESULT_CORRECTIONS,
     "keep_finishers": KEEP_FINISHERS,
     "add_label": ADD_LABEL,

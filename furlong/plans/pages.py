@@ -6,8 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.functions.parse import parse_finish
+from furlong.operators import features
 from furlong.operators import history as hist_ops
-from furlong.operators.card import CARD_FIELDS
+from furlong.operators.card import CARD_FIELDS, filter_card_rows
+from furlong.operators.joins import attach_by_key
+from furlong.operators.results import current_results
+from furlong.plans.training import save_training
 from furlong.sources import pages as src
 from furlong.sources.snapshots import publish_parquet, read_parts, store_path
 from furlong.session import read_table
@@ -123,18 +128,23 @@ def append_new_races(spark: SparkSession, base: str, rows: DataFrame) -> DataFra
 def rebuild_results_from_pages(spark: SparkSession, root: str) -> DataFrame:
     """Runner rows re-extracted from every stored result page (latest fetch per key),
     published as a new version of the rebuilt table; rejections are quarantined."""
-    parsed = src.parse_result_pages(_latest_result_pages(spark, root))
+    base = store_path(spark, "rebuilt_results", root)
+    parsed = publish_parquet(src.parse_result_pages(_latest_result_pages(spark, root)), base + "/parsed")
     rows = _runner_rows(parsed).select(
         "race_id", "horse_number", "horse_name", "horse_id", "jockey_id", "race_date",
         "finish_raw", "odds_raw", "popularity", "weight_raw", "prize_raw",
     )
-    base = store_path(spark, "rebuilt_results", root)
     publish_parquet(_quarantine(parsed), base + "/quarantine")
     return publish_parquet(rows, base + "/rows")
 
 
-def history_rows_from_pages(pages: DataFrame, latest_only: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejections) of history pages, optionally the latest fetch per horse only."""
+def history_rows_from_pages(
+    pages: DataFrame, latest_only: bool = True, save_to: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejections) of history pages, optionally the latest fetch per horse only.
+
+    With ``save_to`` the parsed outcome is written there and both results read from it.
+    """
     pages = pages.select("page_key", "fetched_at", "content")
     if latest_only:
         pages = src.latest_fetch(pages).select("page_key", "fetched_at", "content")
@@ -145,6 +155,8 @@ def history_rows_from_pages(pages: DataFrame, latest_only: bool = True) -> tuple
         )
         pages = once.select("page_key", "fetched_at", F.col("_p.content").alias("content"))
     parsed = src.parse_history_pages(pages)
+    if save_to:
+        parsed = publish_parquet(parsed, save_to)
     rows = parsed.filter(F.col("reason").isNull()).select(
         F.col("page_key").alias("horse_id"), "fetched_at", "row_pos", "date_raw", "race_name",
         "finish_raw", "prize_raw",
@@ -155,8 +167,8 @@ def history_rows_from_pages(pages: DataFrame, latest_only: bool = True) -> tuple
 def ingest_history_pages(spark: SparkSession, root: str) -> DataFrame:
     """Ordered past-race rows per horse from the latest history page; unreadable
     pages are quarantined with a reason."""
-    rows, rejected = history_rows_from_pages(read_table(spark, root, "horse_pages"))
     base = store_path(spark, "ingested_history", root)
+    rows, rejected = history_rows_from_pages(read_table(spark, root, "horse_pages"), save_to=base + "/parsed")
     publish_parquet(rejected, base + "/quarantine")
     out = publish_parquet(rows, base + "/rows")
     return out.select("horse_id", "row_pos", "race_name", "finish_raw", "prize_raw")
@@ -206,28 +218,59 @@ def union_card_sources(spark: SparkSession, root: str) -> DataFrame:
     return from_pages.select(*cols).unionByName(from_entries.select(*cols), allowMissingColumns=True)
 
 
-def refresh_career_form(spark: SparkSession, root: str) -> DataFrame:
-    """Career form per horse from the newest snapshot among extracted history and
-    every accepted history page fetch (a page wins a tie); published as a new
-    version of the form table."""
-    held = read_table(spark, root, "horse_history").select(
-        "horse_id", "fetched_at", "row_pos", "finish_raw", "prize_raw"
-    ).withColumn("source", F.lit("history"))
-    page_rows, _ = history_rows_from_pages(read_table(spark, root, "horse_pages"), latest_only=False)
-    pages = page_rows.select(
-        "horse_id", "fetched_at", "row_pos", "finish_raw", "prize_raw"
-    ).withColumn("source", F.lit("page"))
-    rows = held.unionByName(pages)
-    # Newest snapshot per horse; at equal time the page (source 'page' > 'history') wins.
-    snap = rows.groupBy("horse_id").agg(F.max(F.struct("fetched_at", "source")).alias("_w"))
-    winner = rows.join(
-        snap.select("horse_id", F.col("_w.fetched_at").alias("fetched_at"), F.col("_w.source").alias("source")),
-        ["horse_id", "fetched_at", "source"], "left_semi",
+def newest_history_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each horse's newest snapshot among extracted history and every
+    accepted history page fetch; a page wins a tie. Pages are parsed once, into
+    a saved table, and unreadable ones are quarantined with the reason."""
+    columns = ["horse_id", "fetched_at", "row_pos", "race_name", "finish_raw", "prize_raw"]
+    held = read_table(spark, root, "horse_history").select(*columns).withColumn("source", F.lit("history"))
+    page_rows, rejected = history_rows_from_pages(
+        read_table(spark, root, "horse_pages"), latest_only=False, save_to=store_path(spark, "parsed_history", root)
     )
-    form = winner.groupBy("horse_id", "source", "fetched_at").agg(
+    publish_parquet(rejected, store_path(spark, "rejected_history", root))
+    rows = held.unionByName(page_rows.select(*columns).withColumn("source", F.lit("page")))
+    # At equal time the page (source 'page' > 'history') wins.
+    newest = rows.groupBy("horse_id").agg(F.max(F.struct("fetched_at", "source")).alias("_w"))
+    return rows.join(newest.select("horse_id", "_w.*"), ["horse_id", "fetched_at", "source"], "left_semi")
+
+
+def refresh_career_form(spark: SparkSession, root: str) -> DataFrame:
+    """Career form per horse from its newest snapshot, held or on a stored page;
+    published as a new version of the form table."""
+    form = newest_history_rows(spark, root).groupBy("horse_id", "source", "fetched_at").agg(
         F.avg(hist_ops.parse.parse_prize("prize_raw")).alias("avg_prize"),
         F.avg(hist_ops.parse.parse_past_finish("finish_raw").cast("double")).alias("avg_finish"),
         F.count(F.lit(1)).alias("n_rows"),
     )
     out = form.select("horse_id", "avg_prize", "avg_finish", "n_rows", "source", F.col("fetched_at").alias("as_of"))
     return publish_parquet(out, store_path(spark, "career_form", root))
+
+
+def card_runner_history_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Past races on each upcoming runner's newest history page, to flag thin form."""
+    runners = filter_card_rows(read_table(spark, root, "card_entries")).select(
+        "race_id", "row_pos", parse_finish("horse_number_raw").alias("horse_number"), "horse_id"
+    )
+    depth = hist_ops.form_for_runners(newest_history_rows(spark, root), runners).groupBy("horse_id").agg(
+        F.count(F.lit(1)).alias("past_races"), F.max("fetched_at").alias("as_of")
+    )
+    joined = attach_by_key(runners, depth, "horse_id", ["past_races", "as_of"])
+    return joined.withColumn("past_races", F.coalesce("past_races", F.lit(0).cast("long")))
+
+
+def training_table_with_pages(
+    spark: SparkSession, root: str, pattern: str = hist_ops.DEFAULT_TARGET_PATTERN
+) -> DataFrame:
+    """The training table over held races and those known only from stored pages.
+
+    Each horse's form comes from its newest snapshot, held or on a page.
+    Unreadable pages and malformed runners are quarantined with a reason.
+    """
+    rows = ingest_result_pages(spark, root)
+    held = current_results(read_table(spark, root, "race_results").select(*INGEST_COLUMNS, "fetched_at"))
+    runners = held.select(*INGEST_COLUMNS).unionByName(rows)
+    if runners.isEmpty():
+        raise ValueError("no result rows to build from")
+    history = hist_ops.form_for_runners(newest_history_rows(spark, root), runners)
+    enriched = attach_by_key(runners, hist_ops.prior_form(history, pattern), "horse_id", features.FORM_COLUMNS)
+    return save_training(spark, features.training_table_from_enriched(enriched), "training_table_with_pages", root)

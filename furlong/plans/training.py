@@ -27,7 +27,8 @@ def enrich_results_with_form(spark: SparkSession, root: str, pattern: str = DEFA
     return publish_parquet(enriched, store_path(spark, "enriched_results", root))
 
 
-def _save_training(spark: SparkSession, table: features.TrainingTable, kind: str, root: str) -> DataFrame:
+def save_training(spark: SparkSession, table: features.TrainingTable, kind: str, root: str) -> DataFrame:
+    """Write the table as CSV, its malformed rows to a quarantine table, and read the table back."""
     base = store_path(spark, kind, root)
     publish_parquet(table.quarantine, base + "/quarantine")
     return publish_csv(table.rows, base + "/table", features.TRAINING_SCHEMA)
@@ -44,7 +45,7 @@ def build_training_table(spark: SparkSession, root: str, pattern: str = DEFAULT_
     """The eight-column training table, written as CSV with a header and read back;
     malformed rows are written to a quarantine table with the reason."""
     table = features.build_training_table(_results(spark, root), read_table(spark, root, "horse_history"), pattern)
-    return _save_training(spark, table, "training_table", root)
+    return save_training(spark, table, "training_table", root)
 
 
 def target_race_training_table(spark: SparkSession, root: str, pattern: str = DEFAULT_TARGET_PATTERN) -> DataFrame:
@@ -56,7 +57,7 @@ def target_race_training_table(spark: SparkSession, root: str, pattern: str = DE
     if target.isEmpty():
         raise ValueError(f"no result rows of races matching {pattern!r}")
     table = features.training_table_from_enriched(target)
-    return _save_training(spark, table, "target_training_table", root)
+    return save_training(spark, table, "target_training_table", root)
 
 
 def select_features(spark: SparkSession, root: str) -> DataFrame:
