@@ -18,13 +18,21 @@ def _stars(links: DataFrame) -> DataFrame:
     return down.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e")).select("e.*").filter("a <> b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on a single smallest node, which hangs on none."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1))).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.filter("up > 1 or (up = 1 and down = 1)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Rows node, component for every node of ``links`` (a, b), named by its smallest node.
 
     Each round contracts stars and writes the remaining links, so the plan stays
     short and a lost executor costs one round.
     """
-    links, before = save(links.select("a", "b").filter("a <> b").distinct(), "links"), None
-    while (now := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
-        links, before = save(_stars(links), "links"), now
-    return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")).union(links.select("b", "b").distinct())
+    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = save(links.distinct(), "links")
+    while not _settled(links):
+        links = save(_stars(links), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
