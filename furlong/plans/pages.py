@@ -14,7 +14,7 @@ from furlong.operators.joins import attach_by_key
 from furlong.operators.results import current_results
 from furlong.plans.training import save_training
 from furlong.sources import pages as src
-from furlong.sources.snapshots import publish_parquet, read_parts, store_path
+from furlong.sources.snapshots import merge_newer, publish_parquet, read_parts, store_path
 from furlong.session import read_table
 
 INGEST_COLUMNS = [
@@ -235,15 +235,17 @@ def newest_history_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_career_form(spark: SparkSession, root: str) -> DataFrame:
-    """Career form per horse from its newest snapshot, held or on a stored page;
-    published as a new version of the form table."""
+    """Career form per horse from its newest snapshot, held or on a stored page.
+
+    Horses with a newer snapshot are updated in the form table kept from earlier runs.
+    """
     form = newest_history_rows(spark, root).groupBy("horse_id", "source", "fetched_at").agg(
         F.avg(hist_ops.parse.parse_prize("prize_raw")).alias("avg_prize"),
         F.avg(hist_ops.parse.parse_past_finish("finish_raw").cast("double")).alias("avg_finish"),
         F.count(F.lit(1)).alias("n_rows"),
     )
     out = form.select("horse_id", "avg_prize", "avg_finish", "n_rows", "source", F.col("fetched_at").alias("as_of"))
-    return publish_parquet(out, store_path(spark, "career_form", root))
+    return merge_newer(out, store_path(spark, "career_form", root), ["horse_id"], "as_of")
 
 
 def card_runner_history_depth(spark: SparkSession, root: str) -> DataFrame:

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from furlong.operators import results as ops
 from furlong.session import read_table
+from furlong.sources.snapshots import merge_newer, store_path
 
 
 def upsert_result_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """The current results table: one row per runner, the latest fetch winning."""
-    return ops.current_results(read_table(spark, root, "race_results"))
+    """The current results table: one row per runner, the latest fetch winning.
+
+    Newer rows are merged into the table kept from earlier runs.
+    """
+    rows = ops.current_results(read_table(spark, root, "race_results"))
+    return merge_newer(rows, store_path(spark, "current_results", root), ops.RUNNER_KEY, "fetched_at")
 
 
 def keep_finishers(spark: SparkSession, root: str) -> DataFrame:

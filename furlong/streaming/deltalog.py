@@ -5,12 +5,14 @@ attempt is complete once Spark's commit wrote ``_SUCCESS``. A batch replayed
 after a failure (Structured Streaming re-runs the last uncommitted batch on
 restart) writes only if no complete attempt exists, so every batch counts
 exactly once and nothing is ever deleted. Readers take one complete attempt per
-batch and merge the log with an aggregation (latest value per key).
+batch and merge the log with an aggregation (latest value per key); the merged
+table is kept, so old batches are not read again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,31 +32,51 @@ def _complete_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     return None
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write one micro-batch's rows unless this batch is already in the log."""
+def _batch_ids(spark: SparkSession, base: str) -> list[int]:
+    if not exists(spark, base):
+        return []
+    fs, p = _fs(spark, base)
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+
+
+def _batch_dir(base: str, batch_id: int) -> str:
+    return f"{base.rstrip('/')}/batch={batch_id:012d}"
+
+
+def write_batch(df: DataFrame, base: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's rows unless this batch is already in the log; returns the logged rows."""
     spark = df.sparkSession
-    batch_dir = f"{base.rstrip('/')}/batch={batch_id:012d}"
-    if _complete_attempt(spark, batch_dir) is not None:
-        return
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
-        f"{batch_dir}/attempt={uuid.uuid4().hex}"
-    )
-
-
-def read_log(spark: SparkSession, base: str, schema) -> DataFrame:
-    """All logged rows (with ``batch_id``), one complete attempt per batch."""
-    paths = []
-    if exists(spark, base):
-        fs, p = _fs(spark, base)
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("batch="):
-                found = _complete_attempt(spark, f"{base.rstrip('/')}/{name}")
-                if found:
-                    paths.append(found)
-    full = T.StructType(list(schema.fields))
-    if "batch_id" not in full.fieldNames():
-        full = full.add("batch_id", "long")
+    path = _complete_attempt(spark, _batch_dir(base, batch_id))
+    if path is None:
+        path = f"{_batch_dir(base, batch_id)}/attempt={uuid.uuid4().hex}"
+        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_log(spark: SparkSession, base: str, schema: T.StructType, after: int = -1) -> DataFrame:
+    """Logged rows (with ``batch_id``) of the batches later than ``after``, one complete attempt each."""
+    found = [_complete_attempt(spark, _batch_dir(base, i)) for i in _batch_ids(spark, base) if i > after]
+    paths = [path for path in found if path]
+    full = T.StructType([f for f in schema.fields if f.name != "batch_id"]).add("batch_id", "long")
     if not paths:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(*paths)
+
+
+def merged_log(
+    spark: SparkSession, base: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The table that the log under ``base`` adds up to.
+
+    The table is kept beside the log with the number of the last batch in it, so
+    each run merges only the batches logged since, and a run without new ones
+    writes nothing. ``merge`` must give the same rows whether it sees all
+    batches at once or its own earlier result with the later ones.
+    """
+    table, ids = base.rstrip("/") + "-merged", _batch_ids(spark, base)
+    done = next((i for i in reversed(_batch_ids(spark, table)) if _complete_attempt(spark, _batch_dir(table, i))), -1)
+    rows = read_log(spark, table, schema, after=done - 1)
+    if ids and ids[-1] > done:
+        rows = write_batch(merge(rows.unionByName(read_log(spark, base, schema, after=done))), table, ids[-1])
+    return rows.drop("batch_id")

@@ -4,12 +4,13 @@ Every job reads its source table as a file stream (in any order and batching),
 runs to the end of the available input (``availableNow``), and checkpoints its
 progress in the shared folder, so a restart neither loses nor repeats input.
 Micro-batch results go to an append-only log (:mod:`furlong.streaming.deltalog`)
-and the current table is that log merged by key. No watermark is used: late
-rows must never be dropped, so per-key state lives as long as the key.
+and the current table is that log merged by key. The log is the only state: a
+row may arrive at any time later and still finds its key.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +23,7 @@ from furlong.plans.pages import INGEST_COLUMNS
 from furlong.session import read_table
 from furlong.sources import pages as src
 from furlong.sources.snapshots import _fs, store_path
-from furlong.streaming.deltalog import read_log, write_batch
+from furlong.streaming.deltalog import merged_log, read_log, write_batch
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 256) -> DataFrame:
@@ -37,10 +38,9 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 256
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
         .trigger(availableNow=True)
         .start()
@@ -59,54 +59,58 @@ UPSERT_COLUMNS = [
 def stream_upsert_results(spark: SparkSession, root: str) -> DataFrame:
     """The current results table kept up to date from a stream of runner rows.
 
-    A streaming aggregate keeps, per runner, the row with the latest
-    ``fetched_at`` (state store, update mode); each micro-batch logs the runners
-    it changed. Reading merges the log by key, so repeats and late corrections
-    resolve exactly as the batch merge does.
+    Each micro-batch logs the newest row of every runner in it. The log is merged
+    by key, so repeats and late corrections resolve exactly as in one batch.
     """
-    base = store_path(spark, "stream_results", root)
+    base = store_path(spark, "result_stream", root)
     rows = stream_table(spark, root, "race_results").select(*UPSERT_COLUMNS)
-    others = [c for c in UPSERT_COLUMNS if c not in ("race_id", "horse_number", "fetched_at")]
-    latest = rows.groupBy("race_id", "horse_number").agg(
-        F.max(F.struct("fetched_at", *others)).alias("_r")
-    ).select("race_id", "horse_number", *[F.col(f"_r.{c}").alias(c) for c in ["fetched_at", *others]])
-    _run(latest, lambda df, i: write_batch(df, base + "/log", i), base + "/checkpoint", "update")
-    schema = rows.schema
-    log = read_log(spark, base + "/log", T.StructType(list(schema.fields)))
-    return latest_per_key(log.drop("batch_id"), ["race_id", "horse_number"], "fetched_at").select(*UPSERT_COLUMNS)
+
+    def newest(df: DataFrame) -> DataFrame:
+        return latest_per_key(df.select(*UPSERT_COLUMNS), ["race_id", "horse_number"], "fetched_at")
+
+    _run(rows, lambda batch, i: write_batch(newest(batch), base + "/log", i), base + "/checkpoint")
+    return merged_log(spark, base + "/log", rows.schema, newest)
 
 
 # ---------------------------------------------------------------- career form
 
+FORM_SUMS = T.StructType(
+    [
+        T.StructField("horse_id", T.StringType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("prize_sum", T.DoubleType()),
+        T.StructField("finish_sum", T.LongType()),
+        T.StructField("n_rows", T.LongType()),
+    ]
+)
+
+
 def stream_career_form(spark: SparkSession, root: str) -> DataFrame:
     """Career form per horse from a stream of history rows.
 
-    The streaming aggregate keeps running sums per snapshot ``(horse_id,
-    fetched_at)``, so a snapshot whose rows arrive in several batches adds up;
-    the form uses each horse's newest snapshot.
+    Each micro-batch logs sums per snapshot ``(horse_id, fetched_at)``, so a
+    snapshot whose rows arrive in several batches adds up; the form uses each
+    horse's newest snapshot.
     """
-    base = store_path(spark, "stream_form", root)
-    rows = stream_table(spark, root, "horse_history")
-    sums = rows.groupBy("horse_id", "fetched_at").agg(
-        F.sum(parse.parse_prize("prize_raw")).alias("prize_sum"),
-        F.sum(parse.parse_past_finish("finish_raw").cast("long")).alias("finish_sum"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-    _run(sums, lambda df, i: write_batch(df, base + "/log", i), base + "/checkpoint", "update")
-    schema = T.StructType(
-        [
-            T.StructField("horse_id", T.StringType()),
-            T.StructField("fetched_at", T.TimestampNTZType()),
-            T.StructField("prize_sum", T.DoubleType()),
-            T.StructField("finish_sum", T.LongType()),
-            T.StructField("n_rows", T.LongType()),
-        ]
-    )
-    log = read_log(spark, base + "/log", schema)
-    # Running sums grow with each batch: the latest logged value per snapshot is its total.
-    snaps = latest_per_key(log, ["horse_id", "fetched_at"], "batch_id")
-    newest = latest_per_key(snaps.drop("batch_id"), ["horse_id"], "fetched_at")
-    return newest.select(
+    base = store_path(spark, "form_stream", root)
+    rows = stream_table(spark, root, "horse_history").filter("horse_id is not null and fetched_at is not null")
+
+    def log_sums(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("horse_id", "fetched_at").agg(
+            F.sum(parse.parse_prize("prize_raw")).alias("prize_sum"),
+            F.sum(parse.parse_past_finish("finish_raw").cast("long")).alias("finish_sum"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
+        write_batch(sums, base + "/log", batch_id)
+
+    def newest(sums: DataFrame) -> DataFrame:
+        totals = sums.groupBy("horse_id", "fetched_at").agg(
+            *[F.sum(c).alias(c) for c in ("prize_sum", "finish_sum", "n_rows")]
+        )
+        return latest_per_key(totals, ["horse_id"], "fetched_at")
+
+    _run(rows, log_sums, base + "/checkpoint")
+    return merged_log(spark, base + "/log", FORM_SUMS, newest).select(
         "horse_id",
         (F.col("prize_sum") / F.col("n_rows")).alias("avg_prize"),
         (F.col("finish_sum") / F.col("n_rows")).alias("avg_finish"),
@@ -142,16 +146,14 @@ def stream_ingest_result_pages(spark: SparkSession, root: str) -> DataFrame:
     fetch: a newer fetch arriving later replaces older rows, an older one
     changes nothing, and a rejected newest fetch leaves no rows.
     """
-    base = store_path(spark, "stream_pages", root)
+    base = store_path(spark, "page_stream", root)
     held = read_table(spark, root, "race_results").select(F.col("race_id").alias("page_key")).filter(
         F.col("page_key").isNotNull()
     ).distinct()
     pages = stream_table(spark, root, "race_pages").select("page_key", "fetched_at", "content")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = src.latest_fetch(batch).select("page_key", "fetched_at", "content", "content_bytes").join(
-            held, "page_key", "left_anti"
-        )
+        fresh = src.latest_fetch(batch.join(held, "page_key", "left_anti")).persist(StorageLevel.DISK_ONLY)
         parsed = src.parse_result_pages(fresh.select("page_key", "fetched_at", "content"))
         sizes = fresh.select("page_key", "fetched_at", "content_bytes")
         outcome = parsed.groupBy("page_key", "fetched_at").agg(
@@ -161,15 +163,18 @@ def stream_ingest_result_pages(spark: SparkSession, root: str) -> DataFrame:
                                                          *[c for c in INGEST_COLUMNS if c != "race_id"]))
             ).alias("rows"),
         )
-        write_batch(outcome.join(sizes, ["page_key", "fetched_at"]).select(*PAGE_OUTCOME.fieldNames()),
-                    base + "/log", batch_id)
-        rejected = parsed.filter(F.col("reason").isNotNull()).select("page_key", "fetched_at", "reason")
+        logged = write_batch(
+            outcome.join(sizes, ["page_key", "fetched_at"]).select(*PAGE_OUTCOME.fieldNames()), base + "/log", batch_id
+        )
+        rejected = logged.filter(F.col("reason").isNotNull()).select("page_key", "fetched_at", "reason")
         write_batch(rejected, base + "/quarantine", batch_id)
+        fresh.unpersist()
+
+    def newest(outcomes: DataFrame) -> DataFrame:
+        return latest_per_key(outcomes.select(*PAGE_OUTCOME.fieldNames()), ["page_key"], "fetched_at")
 
     _run(pages, handle, base + "/checkpoint")
-    log = read_log(spark, base + "/log", T.StructType(list(PAGE_OUTCOME.fields)))
-    newest = latest_per_key(log.drop("batch_id"), ["page_key"], "fetched_at")
-    accepted = newest.filter(F.col("reason").isNull())
+    accepted = merged_log(spark, base + "/log", PAGE_OUTCOME, newest).filter(F.col("reason").isNull())
     return accepted.select(F.explode("rows").alias("r")).select("r.*").select(*INGEST_COLUMNS)
 
 
@@ -186,43 +191,47 @@ PICKS_SCHEMA = T.StructType(
 )
 
 
+CARD_EVENT = T.StructType(
+    [
+        T.StructField("is_line", T.BooleanType()),
+        T.StructField("race_id", T.StringType()),
+        T.StructField("horse_number", T.IntegerType()),
+        T.StructField("score", T.DoubleType()),
+    ]
+)
+
+
 def stream_card_picks(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
     """Ranked picks kept current as card lines and production scores arrive.
 
-    Lines and scores share one stream, aggregated per race in the state store
-    (the race's horse numbers and the scores seen so far; a race holds a field
-    of runners, so the state per race is small). In update mode each
-    micro-batch receives exactly the races whose lines or scores arrived, with
-    everything known about them, re-ranks those races and logs their picks.
-    The current picks take each race's most recent ranking.
+    Lines and scores share one stream and one log. Each micro-batch ranks the
+    races it touches again, from every line and score logged for them, and logs
+    their picks. The current picks take each race's most recent ranking. A line
+    whose horse number cannot be read stays on the card, without a score.
     """
-    base = store_path(spark, "stream_picks_by_race", root)
+    base = store_path(spark, "pick_stream", root)
+    number = F.trim(F.get(F.col("cells"), CARD_FIELDS.index("horse_number_raw"))).try_cast("int")
     lines = stream_table(spark, root, "card_entries").filter(F.size("cells").isin(*CARD_LINE_WIDTHS)).select(
-        F.lit("line").alias("kind"), "race_id",
-        F.trim(F.get(F.col("cells"), CARD_FIELDS.index("horse_number_raw"))).try_cast("int").alias("horse_number"),
-        F.lit(None).cast("double").alias("score"),
+        F.lit(True).alias("is_line"), "race_id", number.alias("horse_number"), F.lit(None).cast("double").alias("score")
     )
     scores = stream_table(spark, root, "runner_scores").filter(F.col("candidate_id").isNull()).select(
-        F.lit("score").alias("kind"), "race_id", "horse_number", "score"
-    )
-    per_race = lines.unionByName(scores).groupBy("race_id").agg(
-        F.collect_set(F.when(F.col("kind") == "line", F.col("horse_number"))).alias("numbers"),
-        F.collect_set(
-            F.when(F.col("kind") == "score", F.struct(F.col("horse_number"), F.col("score")))
-        ).alias("scores"),
+        F.lit(False).alias("is_line"), "race_id", "horse_number", "score"
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        card = batch.select("race_id", F.explode("numbers").alias("horse_number"))
-        prod = batch.select("race_id", F.explode("scores").alias("s")).select(
-            "race_id", F.col("s.horse_number").alias("horse_number"), F.col("s.score").alias("score")
-        ).dropDuplicates(["race_id", "horse_number"])
-        ranked = ranking.add_picks(
-            ranking.rank_in_race(card.join(prod, ["race_id", "horse_number"], "left")), "top_k", k
+        touched = write_batch(batch, base + "/events", batch_id).select(F.col("race_id").alias("race")).distinct()
+        known = read_log(spark, base + "/events", CARD_EVENT).join(
+            touched, F.col("race_id").eqNullSafe(F.col("race")), "left_semi"
         )
-        write_batch(ranked.select(*PICKS_SCHEMA.fieldNames()), base + "/picks", batch_id)
-
-    _run(per_race, handle, base + "/checkpoint", "update")
-    picks = read_log(spark, base + "/picks", PICKS_SCHEMA)
-    newest = picks.groupBy("race_id").agg(F.max("batch_id").alias("batch_id"))
-    return picks.join(newest, ["race_id", "batch_id"], "left_semi").select(*PICKS_SCHEMA.fieldNames())
+        card = known.filter("is_line").select("race_id", "horse_number")
+        prod = known.filter("not is_line").dropDuplicates(["race_id", "horse_number"]).select("race_id", "horse_number", "score")
+        ranked = ranking.rank_in_race(card.join(prod, ["race_id", "horse_number"], "left"))
+        write_batch(ranking.add_picks(ranked, "top_k", k).select(*PICKS_SCHEMA.fieldNames()), base + "/picks", batch_id)
+
+    def newest(picks: DataFrame) -> DataFrame:
+        last = picks.groupBy(F.col("race_id").alias("race")).agg(F.max("batch_id").alias("last"))
+        current = F.col("race_id").eqNullSafe(F.col("race")) & (F.col("batch_id") == F.col("last"))
+        return picks.join(last, current, "left_semi")
+
+    _run(lines.unionByName(scores), handle, base + "/checkpoint")
+    return merged_log(spark, base + "/picks", PICKS_SCHEMA, newest)
