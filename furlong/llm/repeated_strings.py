@@ -83,8 +83,12 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             if parts:
                 doc, start, count, anchor, content = (np.concatenate(x) for x in zip(*parts, strict=True))
                 order = np.lexsort((start, doc, content))
+                doc, start, count, anchor, content = (x[order] for x in (doc, start, count, anchor, content))
+                once = np.ones(len(doc), bool)  # a repeated row is no earlier text of itself
+                once[1:] = (content[1:] != content[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1])
+                doc, start, count, anchor, content = (x[once] for x in (doc, start, count, anchor, content))
                 again = np.zeros(len(doc), bool)
-                again[order[1:]] = content[order[1:]] == content[order[:-1]]
+                again[1:] = content[1:] == content[:-1]
                 # Repeats seen here are settled, so a hot passage reaches its owner once per batch.
                 owner = np.where(again, mix((doc + start).astype(np.uint64)), anchor)
                 columns = [doc, start, count, owner.view(np.int64), content.view(np.int64), again]
@@ -93,13 +97,14 @@ def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
     found = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, n long, owner long, content long, again boolean")
     same = Window.partitionBy("owner", "content").orderBy("doc_id", "start")
     owned = Window.partitionBy("owner")
-    found = found.withColumn("later", F.col("again") | (F.row_number().over(same) > 1))
+    found = found.withColumn("later", F.col("again") | (F.rank().over(same) > 1))
     found = found.withColumn("mixed", F.min("content").over(owned) != F.max("content").over(owned))
     return save(found.filter("later or mixed").select("doc_id", "start", "n", "later", "mixed"), "repeated_runs")
 
 
 def _with_lists(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    lists = rows.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
+    lists = rows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+    lists = lists.select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.n").alias("counts"))
     few = rows.limit(BROADCAST_RUNS + 1).count() <= BROADCAST_RUNS
     return docs.select("doc_id", "text").join(F.broadcast(lists) if few else lists, "doc_id", how)
 
@@ -109,7 +114,9 @@ def joined_runs(rows: DataFrame) -> DataFrame:
     order = Window.partitionBy("doc_id").orderBy("start")
     opens = F.coalesce((F.lag(F.col("start") + F.col("n")).over(order) < F.col("start")).cast("int"), F.lit(1))
     rows = rows.withColumn("opens", opens).withColumn("group", F.sum("opens").over(order))
-    return rows.groupBy("doc_id", "group").agg(F.min("start").alias("start"), F.sum("n").alias("n")).drop("group")
+    return rows.groupBy("doc_id", "group").agg(
+        F.min("start").alias("start"), (F.max(F.col("start") + F.col("n")) - F.min("start")).alias("n")
+    ).drop("group")
 
 
 def repeated_single_strings(docs: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
@@ -127,7 +134,7 @@ def repeated_single_strings(docs: DataFrame, candidates: DataFrame, length: int)
 
     strings = _with_lists(docs, candidates, "inner").mapInArrow(run, "doc_id long, start long, content long")
     order = Window.partitionBy("content").orderBy("doc_id", "start")
-    return strings.withColumn("place", F.row_number().over(order)).filter("place > 1").select("doc_id", "start", F.lit(1).cast("long").alias("n"))
+    return strings.withColumn("place", F.rank().over(order)).filter("place > 1").select("doc_id", "start", F.lit(1).cast("long").alias("n"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -135,8 +142,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Earlier means in a document of smaller doc_id, or before it in the same one.
     Overlaps count, and strings are judged on the texts as given. Null texts are
-    empty. Doc_ids must be unique. Returns doc_id, n_bytes, n_removed, n_spans
-    and kept (the remaining bytes).
+    empty. A repeated row is the same document, so its copies are all treated
+    alike; different texts need different doc_ids. Returns doc_id, n_bytes,
+    n_removed, n_spans and kept (the remaining bytes).
     """
     found = repeated_runs(docs, length)
     single = repeated_single_strings(docs, found.filter("mixed and not later").select("doc_id", "start", "n"), length)

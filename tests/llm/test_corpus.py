@@ -176,6 +176,15 @@ def test_model_learns_which_words_follow(spark):
     assert len(scores) == 101 and {r.n_tokens for r in scores} == {2001, 1}
     long = [r for r in scores if r.n_tokens > 1]
     assert sum(r.score for r in long) > sum(r.base_score for r in long) + 0.1 * 2001 * len(long)
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_repeated_rows_keep_their_text(spark, texts, partitions):
+    rows = [(i, texts[i]) for i in range(75)]
+    once = spark.createDataFrame(rows, "doc_id long, text string")
+    twice = spark.createDataFrame(rows + rows, "doc_id long, text string").repartition(partitions)
+    want = sorted(map(tuple, repeated_strings.remove_repeats(once, 20).collect()))
+    assert sorted(map(tuple, repeated_strings.remove_repeats(twice, 20).collect())) == sorted(want + want)
+
+
 
 
 def test_quality_keeps_trusted_text(spark):
