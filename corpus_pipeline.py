@@ -29,8 +29,8 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each class of near duplicates."""
-    return keep_one_of_similar(docs)
+    """Keep one of each class of texts that share four fifths of their five-word shingles."""
+    return keep_one_of_similar(docs, size=5, percent=80)
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

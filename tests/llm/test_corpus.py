@@ -10,6 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from furlong.llm import decontaminate, exact_dedup, language_model, languages, licences, ngram_join, quality, repeated_strings, tokenise, web_archive
 
 SCHEMA = "doc_id long, text string, lang string, text_sha256 string"
@@ -137,6 +138,15 @@ def test_chunks_encode_like_whole_texts(docs, texts):
     for i, text in texts.items():
         ids = bpe.encode_ordinary(text or "")
         want[i] = (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
+def test_pipeline_drops_texts_with_one_passage_replaced(spark):
+    """Made up: the texts share 0.82 of their five-word and 0.84 of their four-word shingles."""
+    words = [f"w{k}" for k in range(104)]
+    changed = words[:50] + [f"v{k}" for k in range(6)] + words[56:]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "else")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.dissimilar_texts(spark, docs, "").collect()} == {1, 3}
+    assert ngram_join.keep_one_of_similar(docs).count() == 3
+
+
     assert by_id(tokenise.round_trip(docs, RANKS, chunk=700, overlap=60), "n_tokens", "ids_sha256", "decoded_sha256") == want
     tokens = tokenise.encode(docs, RANKS, chunk=700, overlap=60)
     parts = defaultdict(dict)
