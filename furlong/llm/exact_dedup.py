@@ -109,9 +109,18 @@ def exact_copies(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns kept."""
-    dropped = exact_copies(docs).filter("not kept").select("doc_id")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+    """``docs`` with one row of each group of equal texts, all columns kept.
+
+    Of the rows that repeat the doc_id that stays, the longest text stays.
+    """
+    rows = exact_copies(docs).groupBy(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest"))
+    marked = save(rows.agg(F.first("kept").alias("stays"), F.count("*").alias("n")).filter("n > 1 or not stays"), "exact_marked")
+    digest = F.sha2(without_white_space(docs["text"]), 256)
+    same = docs["doc_id"].eqNullSafe(marked["id"]) & (digest == marked["digest"])
+    repeated = docs.join(broadcast_if_small(marked.filter("stays")), same, "left_semi")
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length(F.coalesce("text", F.lit(""))), "text")).alias("row")
+    repeated = repeated.groupBy("doc_id", F.sha2(without_white_space(F.col("text")), 256).alias("digest")).agg(longest)
+    return docs.join(broadcast_if_small(marked), same, "left_anti").union(repeated.select("row.*"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -57,6 +57,12 @@ def test_exact_copies(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (1, "other", "y"), (2, "ab", "x"), (3, "c", "z"), (3, "c ", "z"), (4, "other", "y")]
+    kept = exact_dedup.drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string, digest string").repartition(3))
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b", "x"), (1, "other", "y"), (3, "c ", "z")]
+
+
 def test_buckets_split_until_they_fit(spark):
     keys = spark.range(4000).selectExpr("cast(id * 16 as int) as cell", "id as key")
     found = exact_dedup.bucket_directory(keys, 100).collect()
@@ -132,12 +138,6 @@ def test_similar_documents(docs, texts, monkeypatch):
     assert ngram_join.keep_one_of_similar(docs).count() == len(set(root.values()))
 
 
-@pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the rank file in TOKENIZER_DIR")
-def test_chunks_encode_like_whole_texts(docs, texts):
-    bpe, want = tokenise.encoder(RANKS), {}
-    for i, text in texts.items():
-        ids = bpe.encode_ordinary(text or "")
-        want[i] = (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
 def test_pipeline_drops_texts_with_one_passage_replaced(spark):
     """Made up: the texts share 0.82 of their five-word and 0.84 of their four-word shingles."""
     words = [f"w{k}" for k in range(104)]
@@ -147,6 +147,12 @@ def test_pipeline_drops_texts_with_one_passage_replaced(spark):
     assert ngram_join.keep_one_of_similar(docs).count() == 3
 
 
+@pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the rank file in TOKENIZER_DIR")
+def test_chunks_encode_like_whole_texts(docs, texts):
+    bpe, want = tokenise.encoder(RANKS), {}
+    for i, text in texts.items():
+        ids = bpe.encode_ordinary(text or "")
+        want[i] = (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest())
     assert by_id(tokenise.round_trip(docs, RANKS, chunk=700, overlap=60), "n_tokens", "ids_sha256", "decoded_sha256") == want
     tokens = tokenise.encode(docs, RANKS, chunk=700, overlap=60)
     parts = defaultdict(dict)
@@ -170,6 +176,15 @@ def test_repeated_strings(docs, texts):
         assert {i: (n, bytes(kept)) for i, (n, kept) in got.items()} == want
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_repeated_rows_keep_their_text(spark, texts, partitions):
+    rows = [(i, texts[i]) for i in range(75)]
+    once = spark.createDataFrame(rows, "doc_id long, text string")
+    twice = spark.createDataFrame(rows + rows, "doc_id long, text string").repartition(partitions)
+    want = sorted(map(tuple, repeated_strings.remove_repeats(once, 20).collect()))
+    assert sorted(map(tuple, repeated_strings.remove_repeats(twice, 20).collect())) == sorted(want + want)
+
+
 def test_class_probabilities_sum_to_one():
     noise = np.full(language_model.CLASSES, 1 / language_model.CLASSES)
     table = language_model.LogBilinear.start(noise).log_probabilities()
@@ -186,15 +201,6 @@ def test_model_learns_which_words_follow(spark):
     assert len(scores) == 101 and {r.n_tokens for r in scores} == {2001, 1}
     long = [r for r in scores if r.n_tokens > 1]
     assert sum(r.score for r in long) > sum(r.base_score for r in long) + 0.1 * 2001 * len(long)
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_repeated_rows_keep_their_text(spark, texts, partitions):
-    rows = [(i, texts[i]) for i in range(75)]
-    once = spark.createDataFrame(rows, "doc_id long, text string")
-    twice = spark.createDataFrame(rows + rows, "doc_id long, text string").repartition(partitions)
-    want = sorted(map(tuple, repeated_strings.remove_repeats(once, 20).collect()))
-    assert sorted(map(tuple, repeated_strings.remove_repeats(twice, 20).collect())) == sorted(want + want)
-
-
 
 
 def test_quality_keeps_trusted_text(spark):
