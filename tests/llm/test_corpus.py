@@ -210,10 +210,22 @@ def test_quality_keeps_trusted_text(spark):
     odd = [(300, "en", "|| ## " * 100), (301, None, "## ##"), (302, "en", None), (303, "xx", "")]
     labels = spark.createDataFrame([(i, 1) for i in range(0, 300, 2)] + [(300, 0)], "doc_id long, quality int")
     rated = by_id(quality.rate_quality(spark.createDataFrame(good + odd, "doc_id long, lang string, text string"), labels), "accepted")
-    assert not rated[300][0] and rated[301][0] and rated[302][0] and rated[303][0]
+    assert not rated[300][0] and not rated[301][0] and rated[302][0] and rated[303][0]
     assert len(rated) == 304 and sum(rated[i][0] for i in range(300)) >= 290
 
 
+def test_quality_of_rare_languages_and_lengths(spark):
+    """Made up: one trusted text in a rare language, none as long as some of the others, and junk."""
+    draw = random.Random(4)
+    words = ["".join(draw.choices("aeinrst", k=4)) for _ in range(200)]
+    rows = [(i, "en", " ".join(draw.choices(words, k=120))) for i in range(300)]
+    rows += [(i, "xx", " ".join(draw.choices(words, k=120))) for i in range(300, 330)]
+    rows += [(i, "en", " ".join(draw.choices(words, k=3000))) for i in range(330, 340)] + [(340, "yy", "|| ## " * 100)]
+    labels = spark.createDataFrame([(i, 1) for i in range(301)], "doc_id long, quality int")
+    rated = by_id(quality.rate_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string"), labels), "accepted")
+    assert sum(rated[i][0] for i in range(300, 340)) >= 38 and not rated[340][0]
+
+
 def test_page_languages(spark):
     known = [("en", "the cat and the dog went with them " * 5), ("de", "der hund und die katze gehen nicht " * 5), (None, "?")]
     pages = [(1, "http://x.org/en/1", "<html lang='en'><p>the dog and them</p>"), (2, "http://y.de/de/", "<p>die katze und der hund</p>"), (3, None, None)]
