@@ -226,6 +226,16 @@ def test_quality_of_rare_languages_and_lengths(spark):
     assert sum(rated[i][0] for i in range(300, 340)) >= 38 and not rated[340][0]
 
 
+def test_toxic_text_is_not_trusted(spark):
+    """Made up: texts of marks stand for toxic ones that are otherwise well written."""
+    draw = random.Random(6)
+    words = ["".join(draw.choices("aeinrst", k=4)) for _ in range(200)]
+    rows = [(i, "en", " ".join(draw.choices(words if i < 100 else ["|#", "##"], k=120))) for i in range(110)]
+    labels = spark.createDataFrame([(i, 1, int(i >= 100)) for i in range(109)], "doc_id long, quality int, toxic int")
+    rated = by_id(quality.rate_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string"), labels), "accepted")
+    assert all(rated[i][0] for i in range(100)) and not any(rated[i][0] for i in range(100, 110))
+
+
 def test_page_languages(spark):
     known = [("en", "the cat and the dog went with them " * 5), ("de", "der hund und die katze gehen nicht " * 5), (None, "?")]
     pages = [(1, "http://x.org/en/1", "<html lang='en'><p>the dog and them</p>"), (2, "http://y.de/de/", "<p>die katze und der hund</p>"), (3, None, None)]
