@@ -254,6 +254,21 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert got["a/b/z"] == ("CC-BY-NC-4.0", "a/b/z") and got["LICENSE"] == ("MIT", "LICENSE")
 
 
+def test_common_notices_are_found(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} License as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version."
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify"
+    apache = "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    wanted = {
+        "GPL-2.0 title": "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n Copyright (C) 1989", "GPL-2.0 header": gnu.format("General Public", 2),
+        "GPL-3.0 header": gnu.format("General Public", 3), "AGPL-3.0 header": gnu.format("Affero General Public", 3), "MIT grant": mit, "Apache-2.0 header": apache,
+        "AGPL-3.0 line": "Licensed under the GNU Affero General Public License, version 3",
+        "CC-BY-4.0 prose": "We wrote this page last spring and all of it is licensed under CC BY 4.0 so that others can build on it for years to come.",
+        "None prose": "The plumber had a driving licence and asked for permission to park by the free public house.",
+    }
+    found = licences.scan_licences(spark.createDataFrame(list(wanted.items()), "path string, text string")).collect()
+    assert {r.path: str(r.licence) for r in found} == {path: path.split(" ")[0] for path in wanted}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
