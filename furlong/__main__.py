@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furlong.plans import cards, comparisons, evaluation, history, modeling, pages, results, training
+from furlong.plans import cards, comparisons, evaluation, history, modeling, pages, results, retraining, training
 from furlong.streaming import jobs as streams
 
-MODULES = [results, history, cards, comparisons, evaluation, training, pages, modeling, streams]
+MODULES = [results, history, cards, comparisons, evaluation, training, pages, modeling, retraining, streams]
 
 
 def jobs() -> dict:

@@ -75,8 +75,8 @@ def prepare_card(card_entries: DataFrame) -> DataFrame:
     return prepare_named_card(card_runners(card_entries))
 
 
-def prepare_named_card(named: DataFrame) -> DataFrame:
-    """Named card lines (from captured cells or rendered pages) parsed into model inputs."""
+def prepare_named_card(named: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Named card lines (from captured cells or rendered pages) parsed into model inputs, with the columns ``keep``."""
     runners = fill_popularity(named)
     weight, delta = parse.split_weight_lenient("weight_raw")
     return runners.select(
@@ -87,4 +87,5 @@ def prepare_named_card(named: DataFrame) -> DataFrame:
         delta.alias("weight_delta"),
         parse.parse_odds("odds_raw").alias("odds"),
         "popularity",
+        *(keep or []),
     )

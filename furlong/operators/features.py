@@ -67,8 +67,8 @@ class TrainingTable:
     quarantine: DataFrame
 
 
-def training_table_from_enriched(enriched: DataFrame) -> TrainingTable:
-    """Finishers with strictly parsed weight and odds; malformed ones go to quarantine."""
+def training_table_from_enriched(enriched: DataFrame, keep: list[str] | None = None) -> TrainingTable:
+    """Finishers with strictly parsed weight and odds, and the columns ``keep``; malformed ones go to quarantine."""
     checked = training_row_problems(keep_finishers(enriched))
     quarantine = checked.filter(F.col("reason").isNotNull()).select(
         "race_id", "horse_number", "weight_raw", "odds_raw", "reason"
@@ -84,6 +84,7 @@ def training_table_from_enriched(enriched: DataFrame) -> TrainingTable:
         weight.alias("weight"),
         delta.alias("weight_delta"),
         *FORM_COLUMNS,
+        *(keep or []),
     )
     return TrainingTable(rows, quarantine)
 

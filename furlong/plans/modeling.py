@@ -1,10 +1,9 @@
 """Training, selecting, saving and applying the top-three classifier.
 
-The training job builds the training table, assigns whole races to test and
-train, folds and validation by seeded hashes, and searches the stored
-hyperparameter candidates with MLlib fits. Finished stages are saved as
-versioned folders keyed by the inputs and settings; unless forced, a rerun
-restarts from the newest complete saved model instead of refitting.
+Whole races go to test and train, folds and validation by seeded hashes. A search
+grows the models of all candidates side by side and keeps a ledger of its fits, so a
+restart continues where the last run stopped. Everything saved is keyed by the inputs
+and settings it came from; unless forced, a job starts from the newest complete stage.
 """
 
 from __future__ import annotations
@@ -13,40 +12,59 @@ import hashlib
 import json
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from furlong.operators import boosting, features, metrics, ranking, splits
 from furlong.operators import card as card_ops
-from furlong.operators import features, metrics, model as mdl, ranking, splits
 from furlong.operators import history as hist_ops
+from furlong.operators.boosting import Fit, Packed
 from furlong.operators.joins import attach_by_key
+from furlong.operators.model import CANDIDATE_COLUMNS, FALLBACK_PARAMS, Model, draw_candidates, feature_names
+from furlong.operators.model import positive_weight, split_counts
 from furlong.plans.cards import REPORT_COLUMNS, write_report
-from furlong.plans.evaluation import SELECTION_POLICIES
+from furlong.plans.evaluation import SELECTION_POLICIES, choose_best, cv_summary_of
+from furlong.plans.pages import card_rows_from_pages, training_table_with_pages
 from furlong.plans.training import training_table, vocabulary_values
 from furlong.session import checkpoint_dir, read_table
-from furlong.sources.snapshots import current_version, new_version, publish_csv, publish_parquet, store_path
+from furlong.sources.snapshots import current_version, new_version, publish_csv, publish_parquet, read_current, read_parts
+from furlong.sources.snapshots import store_path
 
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("train_races", T.LongType()),
-        T.StructField("test_races", T.LongType()),
-        T.StructField("train_auc", T.DoubleType()),
-        T.StructField("test_auc", T.DoubleType()),
-        T.StructField("cv_ap", T.DoubleType()),
-    ]
-)
+MODEL_FORM = 2  # part of every key, so models saved in an earlier form are not reused
+SOURCES = ["race_results", "horse_history", "model_candidates"]
+SUMMARY_COLUMNS = "train_races bigint, test_races bigint, train_auc double, test_auc double, cv_ap double"
+SCORE_KEYS = ["race_id", "horse_number", "label"]
 
 
 @dataclass
 class Prepared:
+    """Labelled rows with ``is_test`` and, for training races, the part that fits choose by:
+    twice the fold, plus one for races set aside for early stopping."""
+
     data: DataFrame
-    values: list[int]
+    packed: Packed
     weight: float
     train_races: int
     test_races: int
-    rows: int = 0
+
+    @property
+    def parts(self) -> list[int]:
+        return sorted(self.packed.totals)
+
+    def holdout_fit(self, params: dict, patience: int = 100) -> Fit:
+        fitted, aside = [p for p in self.parts if p % 2 == 0], [p for p in self.parts if p % 2]
+        return named_fit("holdout", params, fitted, aside, self.weight, patience)
+
+    def fold_fit(self, params: dict, fold: int, patience: int = 50) -> Fit:
+        others = [p for p in self.parts if p // 2 != fold]
+        return named_fit(f"fold {fold}", params, others, [2 * fold, 2 * fold + 1], self.weight, patience)
+
+
+def named_fit(kind: str, params: dict, train: list[int], valid: list[int], weight: float, patience: int) -> Fit:
+    """A fit named by its candidate, purpose and all settings, so a ledger never mixes up two fits."""
+    settings = json.dumps([params, train, valid, weight, patience], sort_keys=True, default=str)
+    name = f"{params.get('candidate_id')} {kind} {hashlib.sha1(settings.encode()).hexdigest()[:12]}"
+    return Fit(name, params, train, valid, weight, patience)
 
 
 def _fingerprint(spark: SparkSession, root: str, tables: list[str], settings: dict) -> str:
@@ -60,148 +78,148 @@ def _fingerprint(spark: SparkSession, root: str, tables: list[str], settings: di
         if fs.exists(p):
             st = fs.getContentSummary(p)
             parts.append(f"{name}:{st.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
-    parts.append(json.dumps(settings, sort_keys=True, default=str))
+    parts.append(json.dumps({"form": MODEL_FORM, **settings}, sort_keys=True, default=str))
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
+def content_key(table: DataFrame) -> str:
+    """Key of a table's rows in any order, so a saved stage is reused only for equal content."""
+    digest = F.xxhash64(*table.columns).cast("decimal(38,0)")
+    found = table.agg(F.count(F.lit(1)).alias("n"), F.sum(digest).alias("d"), F.sum(digest % 1_000_003).alias("e")).first()
+    return hashlib.sha1(f"{MODEL_FORM}|{tuple(found)}".encode()).hexdigest()[:16]
+
+
 def candidates(spark: SparkSession, root: str) -> list[dict]:
     """The stored hyperparameter candidates (a small fixed table) in id order."""
     rows = read_table(spark, root, "model_candidates").orderBy("candidate_id").collect()
     return [r.asDict() for r in rows]
 
 
-def prepare(spark: SparkSession, root: str, k: int | None = 5, table: DataFrame | None = None) -> Prepared:
-    """Encoded training rows with ``is_test``, ``fold`` (when ``k`` is set) and
-    ``is_validation``, checkpointed to the shared folder and cached for the many fits."""
+def prepare(spark: SparkSession, table: DataFrame, k: int = 5) -> Prepared:
+    """Split a training table by race and bin its training rows; fails without any."""
     checkpoint_dir(spark)
-    table = (table if table is not None else training_table(spark, root)).checkpoint(eager=True)
+    table = table.checkpoint(eager=True)
     features.select_features(table)  # names the inputs that are missing, if any
-    values = vocabulary_values(features.horse_number_vocabulary(table))
-    split = splits.group_split(table, "race_id").select("race_id", "n_rows", "is_test")
+    split = splits.group_split(table, "race_id").select("race_id", "n_rows", "is_test").checkpoint(eager=True)
+    races = {r["is_test"]: r["n"] for r in split.groupBy("is_test").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not races.get(False):
+        raise ValueError("the training table has no races to train on")
     train_groups = split.filter(~F.col("is_test")).select("race_id", "n_rows")
-    holdout = splits.validation_holdout(train_groups).select("race_id", "is_validation")
-    data = features.design_matrix(table, values).join(split.select("race_id", "is_test"), "race_id")
-    if k:
-        data = data.join(splits.group_kfold(train_groups, k).select("race_id", "fold"), "race_id", "left")
+    aside = splits.validation_holdout(train_groups).select("race_id", "is_validation")
+    part = (2 * F.col("fold") + F.col("is_validation").cast("int")).alias("part")
+    parts = splits.group_kfold(train_groups, k).join(aside, "race_id").select("race_id", part)
+    label = (F.col("finish") <= 3).cast("int").alias("label")
     data = (
-        data.join(holdout, "race_id", "left")
+        table.select("*", label).join(split.select("race_id", "is_test"), "race_id").join(parts, "race_id", "left")
         .checkpoint(eager=True)
-        .persist()
-    )
-    counts = split.groupBy().agg(
-        F.sum(F.when(F.col("is_test"), 1).otherwise(0)).alias("t"), F.count(F.lit(1)).alias("n"),
-        F.sum("n_rows").alias("rows"),
-    ).first()
-    test_n = int(counts["t"] or 0)
-    train_rows = data.filter(~F.col("is_test"))
-    return Prepared(
-        data, values, mdl.positive_weight(train_rows), int(counts["n"] or 0) - test_n, test_n, int(counts["rows"] or 0)
     )
+    train = data.filter(~F.col("is_test"))
+    values = vocabulary_values(features.horse_number_vocabulary(table))
+    return Prepared(data, boosting.pack(train, values), positive_weight(train), races[False], races.get(True, 0))
+
+
+def grow(packed: Packed, fits: list[Fit], ledger: str) -> DataFrame:
+    """Grow fits with their legs kept in the ledger folder; finished ones are read from it."""
+    def legs() -> DataFrame:
+        return read_parts(packed.spark, ledger, boosting.FIT_COLUMNS)
 
+    def save(rows: DataFrame) -> DataFrame:
+        publish_parquet(rows, ledger)
+        return legs()
 
-def concurrent_fits(spark: SparkSession, rows: int | None = None) -> int:
-    """Fits to run at once: many while fits are small and latency-bound, few once
-    each fit is itself a large distributed job."""
-    overlap = max(1, min(16, 2 * spark.sparkContext.defaultParallelism))
-    if rows is not None and rows > 5_000_000:
-        return min(overlap, 2)
-    return overlap
+    return boosting.grow_fits(packed, fits, save, legs())
 
 
-def _pick_cv(results: list[dict]) -> dict | None:
-    scored = [r for r in results if r["cv_ap"] is not None]
-    if not scored:
-        return None
-    m = max(r["cv_ap"] for r in scored)
-    near = [r for r in scored if r["cv_ap"] >= m - (1e-8 + 1e-5 * abs(m))]
-    near.sort(key=lambda r: (-(r["cv_auc"] if r["cv_auc"] is not None else float("-inf")), r["candidate_id"]))
-    return near[0]
+def fitted_model(packed: Packed, fit: Fit, ledger: str) -> tuple[Model, dict]:
+    """The model of one fit up to its best round, with the grown fit itself."""
+    grown = grow(packed, [fit], ledger).first().asDict()
+    return Model.of_fit(packed.layout, fit, grown), grown
+
+
+def cross_validated(prep: Prepared, cands: list[dict], ledger: str, k: int = 5) -> DataFrame:
+    """Per candidate: number of folds and the mean AP and AUC over them, each fold scored by a
+    model that learnt from the other folds and stopped on this one."""
+    fits = {(c["candidate_id"], fold): prep.fold_fit(c, fold) for c in cands for fold in range(k)}
+    scores = boosting.held_out_scores(prep.packed, list(fits.values()), grow(prep.packed, list(fits.values()), ledger))
+    names = prep.data.sparkSession.createDataFrame(
+        [(c, fold, fit.name) for (c, fold), fit in fits.items()], "candidate_id bigint, fold int, fit string"
+    )
+    return cv_summary_of(names.join(metrics.ranking_metrics(scores, by=["fit"]), "fit", "left"))
+
+
+def held_out(prep: Prepared, cands: list[dict], ledger: str) -> tuple[DataFrame, dict[int, Fit]]:
+    """Validation AUC per candidate, each fitted once, and the fits."""
+    fits = {c["candidate_id"]: prep.holdout_fit(c) for c in cands}
+    scores = boosting.held_out_scores(prep.packed, list(fits.values()), grow(prep.packed, list(fits.values()), ledger))
+    names = prep.data.sparkSession.createDataFrame([(c, fit.name) for c, fit in fits.items()], "candidate_id bigint, fit string")
+    found = names.join(metrics.ranking_metrics(scores, by=["fit"]), "fit", "left")
+    return found.select("candidate_id", F.col("auc").alias("val_auc")), fits
 
 
 @dataclass
 class Trained:
     path: str
-    model: PipelineModel
-    values: list[int]
+    model: Model
+
 
+def train(
+    spark: SparkSession, table: DataFrame, cands: list[dict], base: str, policy: str = "cv_ap", k: int = 5, ledger: str = ""
+) -> Trained:
+    """Search the candidates on a training table and save the chosen model under ``base``.
 
-def _auc(model: PipelineModel, rows: DataFrame) -> float | None:
-    return metrics.ranking_metrics(mdl.fold_scores(mdl.Fit(model, 0, 0), rows)).first()["auc"]
+    ``cv_ap`` refits the candidate with the best mean AP over the folds; ``val_auc`` keeps the model with
+    the best validation AUC as it is. Saved with it: the vocabulary, the scored test races, split
+    counts, the search's figures, the winner's settings and a summary, written last.
+    """
+    prep = prepare(spark, table, k)
+    ledger, settings = ledger or base + "/fits", {c["candidate_id"]: c for c in cands}
+    if policy == "cv_ap":
+        search = publish_parquet(cross_validated(prep, cands, ledger, k), base + "/search")
+        best = choose_best(search, policy).first()
+        fit = prep.holdout_fit(settings[best["candidate_id"]] if best else FALLBACK_PARAMS)
+    else:
+        search, fits = held_out(prep, cands, ledger)
+        search = publish_parquet(search, base + "/search")
+        best = choose_best(search, policy, metric="val_auc").first()
+        fit = fits[best["candidate_id"]] if best else prep.holdout_fit(FALLBACK_PARAMS)
+    model, _ = fitted_model(prep.packed, fit, ledger)
+    path = model.save(spark, new_version(base))
+    scored = model.score(prep.data, [*SCORE_KEYS, "is_test"]).checkpoint(eager=True)
+    scored.filter("is_test").select(*SCORE_KEYS, "score").write.parquet(path + "/evaluation")
+    importance_table(spark, path, model.layout.values).write.parquet(path + "/importance")
+    search.write.parquet(path + "/search")
+    spark.createDataFrame([tuple(fit.params.get(c.split()[0]) for c in CANDIDATE_COLUMNS.split(", "))], CANDIDATE_COLUMNS).write.parquet(
+        path + "/settings"
+    )
+    auc = {r["is_test"]: r["auc"] for r in metrics.ranking_metrics(scored, by=["is_test"]).collect()}
+    cv_ap = best["cv_ap"] if best and policy == "cv_ap" else None
+    summary = [(prep.train_races, prep.test_races, auc.get(False), auc.get(True), cv_ap)]
+    spark.createDataFrame(summary, SUMMARY_COLUMNS).write.parquet(path + "/summary")
+    return Trained(path, model)
 
 
-def train_top3(
-    spark: SparkSession,
-    root: str,
-    policy: str = "cv_ap",
-    force: bool = False,
-    k: int = 5,
-    tree_budget: int | None = None,
-    parallelism: int | None = None,
-) -> Trained:
+def _search_base(spark: SparkSession, root: str) -> str:
+    """Where the searches over the held tables keep their stages and fits."""
+    return store_path(spark, "top3_model", _fingerprint(spark, root, SOURCES, {}))
+
+
+def train_top3(spark: SparkSession, root: str, policy: str = "cv_ap", force: bool = False) -> Trained:
     """Train and select the classifier, or load the newest complete saved one.
 
-    ``parallelism`` is the number of fits run at once (default from
-    ``concurrent_fits``): small fits are bound by per-job latency, so
-    overlapping them keeps the executors busy; large ones run two at a time.
+    ``force`` starts from the source tables and repeats every fit.
     """
     if policy not in SELECTION_POLICIES:
         raise ValueError(f"unknown selection policy {policy!r}; expected one of {SELECTION_POLICIES}")
-    settings = {"policy": policy, "k": k, "tree_budget": tree_budget}
-    base = store_path(
-        spark, "top3_model",
-        _fingerprint(spark, root, ["race_results", "horse_history", "model_candidates"], settings),
-    )
-    done = None if force else current_version(spark, base, marker="summary/_SUCCESS")
+    base = _search_base(spark, root)
+    done = None if force else current_version(spark, f"{base}/{policy}", marker="summary/_SUCCESS")
     if done is not None:
-        return Trained(done, PipelineModel.load(done + "/model"), _load_values(spark, done))
+        return Trained(done, Model.load(spark, done))
     table = _training_stage(spark, root, base, force)
-    prep = prepare(spark, root, k if policy == "cv_ap" else None, table)
-    if prep.train_races + prep.test_races == 0:
-        raise ValueError("the training table is empty")
-    parallelism = parallelism or concurrent_fits(spark, prep.rows)
-    cands = candidates(spark, root)
-    train = prep.data.filter(~F.col("is_test"))
-    fit_rows = train.filter(~F.col("is_validation"))
-    valid = train.filter(F.col("is_validation"))
-    cv_ap = None
-    search_rows: list[dict]
-    if policy == "cv_ap":
-        search_rows = mdl.cross_validate(
-            train, cands, prep.values, prep.weight, k, 50, tree_budget, parallelism,
-            scores_dir=new_version(base + "/cv_scores"),
-        )
-        best = _pick_cv(search_rows)
-        params = next((c for c in cands if best and c["candidate_id"] == best["candidate_id"]), mdl.FALLBACK_PARAMS)
-        cv_ap = best["cv_ap"] if best else None
-        fit = mdl.fit_classifier(fit_rows, valid, params, prep.values, prep.weight, 100, tree_budget)
-    else:
-        found = mdl.holdout_search(
-            fit_rows, valid, cands, prep.values, prep.weight, 100, tree_budget, parallelism,
-            scores_dir=new_version(base + "/holdout_scores"),
-        )
-        search_rows = [{"candidate_id": r["candidate_id"], "val_auc": r["val_auc"]} for r in found]
-        scored = [r for r in found if r["val_auc"] is not None]
-        if scored:
-            fit = sorted(scored, key=lambda r: (-r["val_auc"], r["candidate_id"]))[0]["fit"]
-        else:
-            fit = mdl.fit_classifier(fit_rows, valid, mdl.FALLBACK_PARAMS, prep.values, prep.weight, 100, tree_budget)
-    test = prep.data.filter(F.col("is_test"))
-    summary = spark.createDataFrame(
-        [(prep.train_races, prep.test_races, _auc(fit.model, train), _auc(fit.model, test), cv_ap)], SUMMARY_SCHEMA
-    )
-    path = new_version(base)
-    save_model(spark, fit.model, prep.values, path)
-    mdl.fold_scores(fit, test).select("race_id", "horse_number", "label", "score").write.parquet(path + "/evaluation")
-    importance_table(spark, path + "/model", prep.values).write.parquet(path + "/importance")
-    spark.createDataFrame([(json.dumps(r, default=str),) for r in search_rows], "search string").write.parquet(
-        path + "/search"
-    )
-    summary.write.parquet(path + "/summary")
-    prep.data.unpersist()
-    return Trained(path, fit.model, prep.values)
+    ledger = new_version(f"{base}/{policy}/forced") if force else ""
+    return train(spark, table, candidates(spark, root), f"{base}/{policy}", policy, ledger=ledger)
 
 
-def _training_stage(spark: SparkSession, root: str, base: str, force: bool) -> DataFrame:
+def _training_stage(spark: SparkSession, root: str, base: str, force: bool = False) -> DataFrame:
     """The training table, restarting from the newest complete saved stage.
 
     Stages, latest first: the training table (CSV), then the enriched runner
@@ -212,10 +230,8 @@ def _training_stage(spark: SparkSession, root: str, base: str, force: bool) -> D
     saved = None if force else current_version(spark, table_base)
     if saved is not None:
         return spark.read.schema(features.TRAINING_SCHEMA).option("header", True).csv(saved)
-    raw = None if force else current_version(spark, enriched_base)
-    if raw is not None:
-        enriched = spark.read.parquet(raw)
-    else:
+    enriched = None if force else read_current(spark, enriched_base)
+    if enriched is None:
         results = read_table(spark, root, "race_results")
         if results.isEmpty():
             raise ValueError("no result rows to build from")
@@ -229,16 +245,10 @@ def _training_stage(spark: SparkSession, root: str, base: str, force: bool) -> D
     return publish_csv(rows, table_base, features.TRAINING_SCHEMA)
 
 
-def _load_values(spark: SparkSession, path: str) -> list[int]:
-    return [int(r["horse_number"]) for r in spark.read.parquet(path + "/vocabulary").orderBy("position").collect()]
-
-
-def importance_table(spark: SparkSession, model_path: str, values: list[int]) -> DataFrame:
+def importance_table(spark: SparkSession, path: str, values: list[int]) -> DataFrame:
     """Every model input with its split count and rank (count descending, then name)."""
-    names = mdl.feature_names(values)
-    inputs = spark.createDataFrame(list(enumerate(names)), "feature_index int, feature string")
-    counts = mdl.split_counts(model_path, spark)
-    joined = inputs.join(counts, "feature_index", "left").select(
+    inputs = spark.createDataFrame([(name,) for name in feature_names(values)], "feature string")
+    joined = inputs.join(split_counts(spark, path), "feature", "left").select(
         "feature", F.coalesce("importance", F.lit(0.0)).alias("importance")
     )
     # One row per model input (a few dozen), so a single ordered window is bounded.
@@ -248,130 +258,154 @@ def importance_table(spark: SparkSession, model_path: str, values: list[int]) ->
 
 # ------------------------------------------------------------------ jobs
 
-def train_top3_model(
-    spark: SparkSession, root: str, policy: str = "cv_ap", force: bool = False,
-    tree_budget: int | None = None,
-) -> DataFrame:
+def train_top3_model(spark: SparkSession, root: str, policy: str = "cv_ap", force: bool = False) -> DataFrame:
     """Train (or reuse) the classifier; one row of race counts, train/test AUC and CV AP."""
-    trained = train_top3(spark, root, policy, force, tree_budget=tree_budget)
-    return spark.read.parquet(trained.path + "/summary")
+    return spark.read.parquet(train_top3(spark, root, policy, force).path + "/summary")
 
 
-def search_cv(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
-    """Mean fold AP and AUC of every candidate on grouped 5-fold CV of the training races."""
-    trained = train_top3(spark, root, "cv_ap", tree_budget=tree_budget)
-    rows = [json.loads(r["search"]) for r in spark.read.parquet(trained.path + "/search").collect()]
-    return spark.createDataFrame(
-        [(r["candidate_id"], r["n_folds"], r["cv_ap"], r["cv_auc"]) for r in rows],
-        "candidate_id bigint, n_folds int, cv_ap double, cv_auc double",
+def train_model_from_pages(spark: SparkSession, root: str, n: int = 40, seed: int = 1234) -> DataFrame:
+    """From stored result and history pages to a saved model chosen among random candidates.
+
+    Pages are parsed once and fits are keyed by the training table's content, so a run after new
+    fetches parses only those, and trains again only if they changed the table.
+    """
+    table = training_table_with_pages(spark, root)
+    base = store_path(spark, "model_from_pages", f"{content_key(table)} {n} {seed}")
+    path = current_version(spark, base, marker="summary/_SUCCESS")
+    if path is None:
+        path = train(spark, table, draw_candidates(n, seed), base).path
+    held = read_table(spark, root, "race_results").select("race_id")
+    pages = table.select("race_id").distinct().join(held, "race_id", "left_anti").agg(F.count(F.lit(1)).alias("page_races"))
+    one = spark.read.parquet(path + "/summary").join(pages, how="full").join(spark.read.parquet(path + "/settings"), how="full")
+    return one.select(
+        "train_races", "test_races", "page_races", "train_auc", "test_auc", "cv_ap",
+        "num_leaves", "max_depth", "min_child_samples", "learning_rate", "n_estimators",
     )
 
 
-def search_holdout(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
+def draw_search_candidates(spark: SparkSession, root: str, n: int = 40, seed: int = 1234) -> DataFrame:
+    """New random settings for the search, numbered on from the stored candidates and saved."""
+    last = read_table(spark, root, "model_candidates").agg(F.max("candidate_id")).first()[0]
+    drawn = draw_candidates(n, seed, 0 if last is None else last + 1)
+    rows = spark.createDataFrame([tuple(c.values()) for c in drawn], CANDIDATE_COLUMNS)
+    return publish_parquet(rows, store_path(spark, "drawn_candidates", root))
+
+
+def _searched(spark: SparkSession, root: str, drawn: bool) -> tuple[Prepared, list[dict], str]:
+    base = _search_base(spark, root)
+    cands = candidates(spark, root)
+    more = read_current(spark, store_path(spark, "drawn_candidates", root)) if drawn else None
+    if more is not None:
+        cands += [r.asDict() for r in more.orderBy("candidate_id").collect()]
+    return prepare(spark, _training_stage(spark, root, base)), cands, base
+
+
+def search_cv(spark: SparkSession, root: str, drawn: bool = False) -> DataFrame:
+    """Mean fold AP and AUC of every candidate on grouped 5-fold CV of the training races.
+
+    ``drawn`` adds the candidates saved by ``draw_search_candidates``.
+    """
+    prep, cands, base = _searched(spark, root, drawn)
+    found = cross_validated(prep, cands, base + "/cv_ap/fits")
+    return found.select("candidate_id", F.col("n_folds").cast("int"), "cv_ap", "cv_auc")
+
+
+def search_holdout(spark: SparkSession, root: str, drawn: bool = False) -> DataFrame:
     """Validation AUC of every candidate fitted once on one grouped holdout."""
-    prep = prepare(spark, root, k=None)
-    train = prep.data.filter(~F.col("is_test"))
-    found = mdl.holdout_search(
-        train.filter(~F.col("is_validation")), train.filter(F.col("is_validation")),
-        candidates(spark, root), prep.values, prep.weight, 100, tree_budget, concurrent_fits(spark, prep.rows),
-        scores_dir=new_version(store_path(spark, "holdout_scores", root)),
+    prep, cands, base = _searched(spark, root, drawn)
+    found = held_out(prep, cands, base + "/val_auc/fits")[0].checkpoint(eager=True)
+    best = choose_best(found, "val_auc", metric="val_auc").first()
+    return found.withColumn("is_best", F.col("candidate_id") == F.lit(best["candidate_id"] if best else None).cast("long")).fillna(
+        False, "is_best"
     )
-    prep.data.unpersist()
-    scored = [r for r in found if r["val_auc"] is not None]
-    best = sorted(scored, key=lambda r: (-r["val_auc"], r["candidate_id"]))[0]["candidate_id"] if scored else None
+
+
+def _single_fit(spark: SparkSession, root: str) -> tuple[Prepared, Fit, str]:
+    """One fit with the fallback settings, and its ledger."""
+    base = _search_base(spark, root)
+    prep = prepare(spark, _training_stage(spark, root, base))
+    return prep, prep.holdout_fit(FALLBACK_PARAMS), base + "/single/fits"
+
+
+def fit_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """One class-weighted fit with early stopping on the validation races, against the odds alone."""
+    prep, fit, ledger = _single_fit(spark, root)
+    model, grown = fitted_model(prep.packed, fit, ledger)
+    aside = prep.data.filter(F.col("part") % 2 == 1)
+    scored = model.score(aside, [*SCORE_KEYS, "odds"]).checkpoint(eager=True)
+    auc = metrics.ranking_metrics(scored).first()["auc"]
+    market = metrics.ranking_metrics(scored.withColumn("score", F.try_divide(F.lit(1.0), "odds"))).first()["auc"]
+    rounds = len(grown["train_loss"])
+    row = (len(model.forest.trees), rounds, fit.rounds, float(prep.weight), grown["valid_loss"][len(model.forest.trees) - 1], auc, market)
     return spark.createDataFrame(
-        [(r["candidate_id"], r["val_auc"], r["candidate_id"] == best) for r in found],
-        "candidate_id bigint, val_auc double, is_best boolean",
+        [row], "trees int, rounds int, round_limit int, positive_weight double, valid_loss double, val_auc double, odds_auc double"
     )
 
 
-def fit_classifier(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
-    """One class-weighted fit with early stopping on the validation races, summarised."""
-    prep = prepare(spark, root, k=None)
-    train = prep.data.filter(~F.col("is_test"))
-    fit_rows, valid = train.filter(~F.col("is_validation")), train.filter(F.col("is_validation"))
-    fit = mdl.fit_until_flat(fit_rows, valid, mdl.FALLBACK_PARAMS, prep.values, prep.weight, tree_budget)
-    val_auc = _auc(fit.model, valid)
-    row = (fit.trees, fit.budget, float(prep.weight), fit_rows.count(), valid.count(), val_auc)
-    prep.data.unpersist()
-    return spark.createDataFrame(
-        [row], "trees int, tree_budget int, positive_weight double, train_rows bigint, valid_rows bigint, val_auc double"
+def training_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Loss after each boosting round on fitted and set-aside races; the best round's model is saved."""
+    prep, fit, ledger = _single_fit(spark, root)
+    model, _ = fitted_model(prep.packed, fit, ledger)
+    model.save(spark, new_version(ledger.removesuffix("/fits")))
+    rounds = boosting.latest_legs(read_parts(spark, ledger, boosting.FIT_COLUMNS)).filter(F.col("fit") == fit.name)
+    losses = rounds.select(F.posexplode(F.arrays_zip("train_loss", "valid_loss")).alias("at", "loss"))
+    return losses.select(
+        (F.col("at") + 1).alias("round"), "loss.train_loss", "loss.valid_loss",
+        (F.col("at") + 1 == len(model.forest.trees)).alias("is_best"),
     )
 
 
-def _test_rows(spark: SparkSession, root: str, values: list[int]) -> DataFrame:
+def _test_rows(spark: SparkSession, root: str) -> DataFrame:
     table = training_table(spark, root)
     split = splits.group_split(table, "race_id").filter(F.col("is_test")).select("race_id")
-    return features.design_matrix(table.join(split, "race_id", "left_semi"), values)
+    return table.join(split, "race_id", "left_semi").withColumn("label", (F.col("finish") <= 3).cast("int"))
 
 
-def usable_model(spark: SparkSession, root: str, tree_budget: int | None = None) -> Trained:
+def usable_model(spark: SparkSession, root: str) -> Trained:
     """The newest complete saved model of these tables, or else one fit, saved with its vocabulary.
 
     A model chosen by a finished search is preferred to a single fit.
     """
-    tables = ["race_results", "horse_history", "model_candidates"]
+    base = _search_base(spark, root)
     for policy in SELECTION_POLICIES:
-        settings = {"policy": policy, "k": 5, "tree_budget": tree_budget}
-        base = store_path(spark, "top3_model", _fingerprint(spark, root, tables, settings))
-        done = current_version(spark, base, marker="summary/_SUCCESS")
+        done = current_version(spark, f"{base}/{policy}", marker="summary/_SUCCESS")
         if done is not None:
-            return load_model(spark, done)
-    base = store_path(spark, "single_fit", _fingerprint(spark, root, tables, {"tree_budget": tree_budget}))
-    done = current_version(spark, base, marker="vocabulary/_SUCCESS")
+            return Trained(done, Model.load(spark, done))
+    done = current_version(spark, base + "/single", marker="vocabulary/_SUCCESS")
     if done is None:
-        prep = prepare(spark, root, k=None)
-        train = prep.data.filter(~F.col("is_test"))
-        fit = mdl.fit_until_flat(
-            train.filter(~F.col("is_validation")), train.filter(F.col("is_validation")),
-            mdl.FALLBACK_PARAMS, prep.values, prep.weight, tree_budget,
-        )
-        prep.data.unpersist()
-        done = save_model(spark, fit.model, prep.values, new_version(base))
-    return load_model(spark, done)
+        prep, fit, ledger = _single_fit(spark, root)
+        done = fitted_model(prep.packed, fit, ledger)[0].save(spark, new_version(base + "/single"))
+    return Trained(done, Model.load(spark, done))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, values: list[int], path: str) -> str:
-    """Save a model, then its vocabulary, which marks it complete; returns ``path``."""
-    model.write().save(path + "/model")
-    rows = [(v, i + 1, f"horse_number_{v}") for i, v in enumerate(values)]
-    spark.createDataFrame(rows, "horse_number int, position int, column_name string").write.parquet(path + "/vocabulary")
-    return path
-
-
-def load_model(spark: SparkSession, path: str) -> Trained:
-    return Trained(path, PipelineModel.load(path + "/model"), _load_values(spark, path))
-
-
-def score_runners(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
+def score_runners(spark: SparkSession, root: str) -> DataFrame:
     """Test-race runners scored by the trained model, with the true label."""
-    trained = usable_model(spark, root, tree_budget)
-    return mdl.score(trained.model, _test_rows(spark, root, trained.values), ["race_id", "horse_number", "label"])
+    return usable_model(spark, root).model.score(_test_rows(spark, root), SCORE_KEYS)
 
 
-def feature_importance(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Model inputs by descending split count."""
-    trained = usable_model(spark, root, tree_budget)
-    return importance_table(spark, trained.path + "/model", trained.values)
+    trained = usable_model(spark, root)
+    return importance_table(spark, trained.path, trained.model.layout.values)
 
 
-def model_roundtrip(spark: SparkSession, root: str, tree_budget: int | None = None) -> DataFrame:
-    """Scores of test runners from the trained model and from its saved copy loaded back."""
-    trained = usable_model(spark, root, tree_budget)
-    path = new_version(store_path(spark, "roundtrip_model", trained.path))
-    loaded = load_model(spark, save_model(spark, trained.model, trained.values, path))
-    keys = ["race_id", "horse_number"]
-    before = mdl.score(trained.model, _test_rows(spark, root, trained.values), keys).withColumnRenamed("score", "score_saved")
-    after = mdl.score(loaded.model, _test_rows(spark, root, loaded.values), keys).withColumnRenamed("score", "score_loaded")
-    return before.join(after, keys)
+def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of test runners from the trained model and from its saved copy loaded back.
 
+    The copy becomes the current version, in place of any earlier one.
+    """
+    trained = usable_model(spark, root)
+    base = store_path(spark, "roundtrip_model", root)
+    trained.model.save(spark, new_version(base))
+    loaded = Model.load(spark, current_version(spark, base, marker="vocabulary/_SUCCESS"))
+    before = trained.model.score(_test_rows(spark, root), SCORE_KEYS[:2]).withColumnRenamed("score", "score_saved")
+    after = loaded.score(_test_rows(spark, root), SCORE_KEYS[:2]).withColumnRenamed("score", "score_loaded")
+    return before.join(after, SCORE_KEYS[:2])
 
-def evaluate_saved_model(
-    spark: SparkSession, root: str, k: int = 3, tree_budget: int | None = None
-) -> DataFrame:
+
+def evaluate_saved_model(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Pooled AUC, AP and top-three hits of the saved model on the test races."""
-    trained = usable_model(spark, root, tree_budget)
-    scored = mdl.score(trained.model, _test_rows(spark, root, trained.values), ["race_id", "horse_number", "label"])
+    scored = score_runners(spark, root).checkpoint(eager=True)
     ranked = metrics.ranking_metrics(scored).select("auc", "ap")
     counts = scored.agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("label"), F.lit(0)).cast("long").alias("positives"))
     hits = metrics.topk_hits(scored, k).select("hits", "total")
@@ -385,7 +419,7 @@ def evaluate_saved_model(
 def predict_race_cards(
     spark: SparkSession, root: str, form: str = "career", strategy: str = "top_k", k: int = 7,
     threshold: float | None = 0.5, pattern: str = hist_ops.DEFAULT_TARGET_PATTERN,
-    card_source: str = "entries", tree_budget: int | None = None,
+    card_source: str = "entries",
 ) -> DataFrame:
     """Ranked picks for every runner on upcoming cards, scored by the saved model.
 
@@ -396,24 +430,20 @@ def predict_race_cards(
     if form not in ("career", "prior"):
         raise ValueError(f"unknown form {form!r}; expected 'career' or 'prior'")
     ranking.pick_flag(strategy, k, threshold)
-    trained = usable_model(spark, root, tree_budget)
+    model = usable_model(spark, root).model
     if card_source == "entries":
         lines = card_ops.card_runners(read_table(spark, root, "card_entries"))
     elif card_source == "pages":
-        from furlong.plans.pages import card_rows_from_pages
-
         lines = card_rows_from_pages(read_table(spark, root, "card_pages"))
     else:
         raise ValueError(f"unknown card source {card_source!r}; expected 'entries' or 'pages'")
-    named = card_ops.fill_popularity(lines)
-    if named.isEmpty():
+    if lines.isEmpty():
         raise ValueError("the race card is empty")
-    prepared = card_ops.prepare_named_card(lines)
+    prepared = card_ops.prepare_named_card(lines, keep=["horse_name", "odds_raw"])
     history = hist_ops.form_for_runners(read_table(spark, root, "horse_history"), prepared)
     form_rows = hist_ops.career_form(history) if form == "career" else hist_ops.prior_form(history, pattern)
-    inputs = features.align_features(attach_by_key(prepared, form_rows, "horse_id", features.FORM_COLUMNS), trained.values)
-    scored = mdl.score(trained.model, inputs, ["race_id", "horse_number"])
-    lines = named.select("race_id", "horse_number", "horse_name", "odds_raw", "popularity")
-    ranked = ranking.rank_in_race(lines.join(scored, ["race_id", "horse_number"], "left"))
-    report = ranking.add_picks(ranked, strategy, k, threshold).select(*REPORT_COLUMNS)
+    inputs = attach_by_key(prepared, form_rows, "horse_id", features.FORM_COLUMNS)
+    # Each card line carries its own report columns through scoring.
+    scored = model.score(inputs, ["race_id", "horse_number", "horse_name", "odds_raw", "popularity"])
+    report = ranking.add_picks(ranking.rank_in_race(scored), strategy, k, threshold).select(*REPORT_COLUMNS)
     return write_report(report, store_path(spark, "card_reports", root))

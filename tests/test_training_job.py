@@ -1,11 +1,10 @@
-"""The training job end to end on the smallest tables, with a tiny tree budget."""
+"""The training job end to end on the smallest tables."""
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from furlong.operators import model as mdl
+from furlong.operators.model import Model, feature_names
 from furlong.plans import modeling
 from furlong.plans.training import training_table
 from furlong.sources.snapshots import current_version
@@ -14,23 +13,21 @@ from furlong.sources.snapshots import current_version
 @pytest.mark.parametrize("policy", ["val_auc", "cv_ap"])
 def test_train_saves_a_complete_model(spark, policy):
     root = data_root("sf0.001")
-    trained = modeling.train_top3(spark, root, policy, force=True, tree_budget=2)
+    trained = modeling.train_top3(spark, root, policy, force=True)
     summary = spark.read.parquet(trained.path + "/summary").first()
     assert summary.train_races > 0 and summary.test_races > 0
     assert 0.0 <= summary.test_auc <= 1.0 and 0.0 <= summary.train_auc <= 1.0
     assert (summary.cv_ap is None) == (policy == "val_auc")
     vocab = [r.horse_number for r in spark.read.parquet(trained.path + "/vocabulary").orderBy("position").collect()]
-    assert vocab == sorted(vocab) == trained.values
+    assert vocab == sorted(vocab) == trained.model.layout.values
     importance = spark.read.parquet(trained.path + "/importance").collect()
-    assert sorted(r.feature for r in importance) == sorted(mdl.feature_names(trained.values))
+    assert sorted(r.feature for r in importance) == sorted(feature_names(trained.model.layout.values))
     assert sorted(r.importance_rank for r in importance) == list(range(1, len(importance) + 1))
     evaluation = spark.read.parquet(trained.path + "/evaluation")
     assert evaluation.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-    loaded = PipelineModel.load(trained.path + "/model")
-    assert len(loaded.stages) == 3
-    again = modeling.train_top3(spark, root, policy, tree_budget=2)
-    assert again.path == trained.path
-    base = trained.path.rsplit("/", 1)[0]
+    assert Model.load(spark, trained.path).means == trained.model.means
+    assert modeling.train_top3(spark, root, policy).path == trained.path
+    base = modeling._search_base(spark, root)
     assert current_version(spark, base + "/enriched") is not None
     saved = modeling._training_stage(spark, root, base, force=False)
     assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, training_table(spark, root).collect()))
