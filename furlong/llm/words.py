@@ -67,8 +67,8 @@ class Words:
     rows: np.ndarray
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words between white space, ASCII letters lower-cased; no word crosses a row."""
+def split_words(data: np.ndarray, offsets: np.ndarray, fold: np.ndarray = LOWER) -> Words:
+    """Words between white space, bytes mapped by ``fold`` (ASCII letters lower-cased); no word crosses a row."""
     inside = ~WHITE_SPACE[data]
     bounds = np.zeros(len(data) + 1, bool)
     bounds[offsets] = True
@@ -79,7 +79,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     after[-1:], after[:-1] = False, inside[1:]
     ends = np.flatnonzero(inside & (~after | bounds[1:])) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[LOWER[data]] * _powers(_MULTIPLIER, len(data)), out=sums[1:])
+    np.cumsum(_BYTE_VALUES[fold[data]] * _powers(_MULTIPLIER, len(data)), out=sums[1:])
     inverse = _powers(pow(_MULTIPLIER, -1, 2**64), len(data) + 1)
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
