@@ -127,6 +127,8 @@ def candidate_topk_hits(spark: SparkSession, root: str, k: int = 3) -> DataFrame
 
 
 def _by_year(rows: DataFrame, k: int = 3) -> DataFrame:
+    """Counts, AUC, AP and top-k hits per year; rows of undated races belong to no year."""
+    rows = rows.filter(F.col("year").isNotNull())
     counts = rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("label").cast("long")).alias("positives")
     )

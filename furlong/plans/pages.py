@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from furlong.functions.parse import parse_finish
 from furlong.operators import features
@@ -14,8 +15,9 @@ from furlong.operators.joins import attach_by_key
 from furlong.operators.results import current_results
 from furlong.plans.training import save_training
 from furlong.sources import pages as src
-from furlong.sources.snapshots import merge_newer, publish_parquet, read_parts, store_path
-from furlong.session import read_table
+from furlong.sources.buckets import merge_newer
+from furlong.sources.snapshots import complete_versions, publish_parquet, read_parts, store_path
+from furlong.session import read_table, work_dir
 
 INGEST_COLUMNS = [
     "race_id", "horse_number", "horse_id", "jockey_id", "race_date",
@@ -81,18 +83,40 @@ def _quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("page_key", "fetched_at", "reason")
 
 
-def new_result_rows(pages: DataFrame, held: DataFrame, save_to: str | None = None) -> tuple[DataFrame, DataFrame]:
+def parsed_once(pages: DataFrame, kind: str) -> DataFrame:
+    """What each fetch (page_key, fetched_at, content) holds: its rows, or the reason why it can't be read.
+
+    Outcomes are kept by the digest of the page's bytes, for all jobs and folders, so no page is
+    parsed twice. Adds ``digest`` and ``content_bytes``.
+    """
+    spark, base = pages.sparkSession, work_dir(pages.sparkSession, "parsed_pages", kind)
+    parse, schema = PARSERS[kind]
+    schema = StructType([f for f in schema.fields if f.name != "fetched_at"])
+    digest = F.sha2("content", 256)
+    known = read_parts(spark, base, schema).select(F.col("page_key").alias("digest")).distinct()
+    fresh = pages.select(digest.alias("digest"), "fetched_at", "content").join(known, "digest", "left_anti").dropDuplicates(["digest"])
+    found = parse(fresh.withColumnRenamed("digest", "page_key")).select(*schema.fieldNames())
+    if not fresh.isEmpty():
+        publish_parquet(found, base)
+    outcomes = read_parts(spark, base, schema).withColumnRenamed("page_key", "digest")
+    # Two runs at once may both have parsed a page; their rows are equal.
+    outcomes = outcomes.distinct() if len(complete_versions(spark, base)) > 1 else outcomes
+    fetches = pages.select("page_key", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), digest.alias("digest"),
+                           F.octet_length("content").alias("content_bytes"))
+    return fetches.join(outcomes, "digest")
+
+
+PARSERS = {"result": (src.parse_result_pages, src.RESULT_ROW_SCHEMA), "history": (src.parse_history_pages, src.HISTORY_ROW_SCHEMA)}
+
+
+def new_result_rows(pages: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejections) for the latest fetch of each page key not held yet.
 
-    Held keys are removed with a left-anti join before any page is parsed. With
-    ``save_to`` the parsed outcome is written there and both results read from
-    it, so each page is parsed once.
+    Held keys are removed with a left-anti join before any page is parsed.
     """
     held_ids = held.select(F.col("race_id").alias("page_key")).filter(F.col("page_key").isNotNull()).distinct()
     fresh = pages.select("page_key", "fetched_at", "content").join(held_ids, "page_key", "left_anti")
-    parsed = src.parse_result_pages(src.latest_fetch(fresh).select("page_key", "fetched_at", "content"))
-    if save_to:
-        parsed = publish_parquet(parsed, save_to)
+    parsed = parsed_once(src.latest_fetch(fresh).select("page_key", "fetched_at", "content"), "result")
     return _runner_rows(parsed).select(*INGEST_COLUMNS), _quarantine(parsed)
 
 
@@ -105,7 +129,7 @@ def ingest_result_pages(spark: SparkSession, root: str) -> DataFrame:
     """
     held = read_table(spark, root, "race_results")
     base = store_path(spark, "ingested_results", root)
-    rows, rejected = new_result_rows(read_table(spark, root, "race_pages"), held, base + "/parsed")
+    rows, rejected = new_result_rows(read_table(spark, root, "race_pages"), held)
     append_new_races(spark, base + "/rows", rows)
     publish_parquet(rejected, base + "/quarantine")
     return rows
@@ -129,7 +153,7 @@ def rebuild_results_from_pages(spark: SparkSession, root: str) -> DataFrame:
     """Runner rows re-extracted from every stored result page (latest fetch per key),
     published as a new version of the rebuilt table; rejections are quarantined."""
     base = store_path(spark, "rebuilt_results", root)
-    parsed = publish_parquet(src.parse_result_pages(_latest_result_pages(spark, root)), base + "/parsed")
+    parsed = parsed_once(_latest_result_pages(spark, root), "result")
     rows = _runner_rows(parsed).select(
         "race_id", "horse_number", "horse_name", "horse_id", "jockey_id", "race_date",
         "finish_raw", "odds_raw", "popularity", "weight_raw", "prize_raw",
@@ -138,26 +162,18 @@ def rebuild_results_from_pages(spark: SparkSession, root: str) -> DataFrame:
     return publish_parquet(rows, base + "/rows")
 
 
-def history_rows_from_pages(
-    pages: DataFrame, latest_only: bool = True, save_to: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejections) of history pages, optionally the latest fetch per horse only.
+def history_rows_from_pages(pages: DataFrame, latest_only: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejections) of history pages: of each horse's latest fetch, or of one fetch per horse and time.
 
-    With ``save_to`` the parsed outcome is written there and both results read from it.
+    Of several fetches at one time, the largest that can be read counts.
     """
     pages = pages.select("page_key", "fetched_at", "content")
     if latest_only:
         pages = src.latest_fetch(pages).select("page_key", "fetched_at", "content")
-    else:
-        # One fetch per (key, time): a fetch stored twice must not double its rows.
-        once = pages.groupBy("page_key", "fetched_at").agg(
-            F.max(F.struct(F.octet_length("content").alias("_s"), F.col("content"))).alias("_p")
-        )
-        pages = once.select("page_key", "fetched_at", F.col("_p.content").alias("content"))
-    parsed = src.parse_history_pages(pages)
-    if save_to:
-        parsed = publish_parquet(parsed, save_to)
-    rows = parsed.filter(F.col("reason").isNull()).select(
+    parsed = parsed_once(pages.distinct(), "history")
+    rank = F.struct(F.col("reason").isNull(), "content_bytes", "digest")
+    chosen = parsed.groupBy("page_key", "fetched_at").agg(F.max(rank).getField("digest").alias("digest"))
+    rows = parsed.filter(F.col("reason").isNull()).join(chosen, ["page_key", "fetched_at", "digest"], "left_semi").select(
         F.col("page_key").alias("horse_id"), "fetched_at", "row_pos", "date_raw", "race_name",
         "finish_raw", "prize_raw",
     )
@@ -168,7 +184,7 @@ def ingest_history_pages(spark: SparkSession, root: str) -> DataFrame:
     """Ordered past-race rows per horse from the latest history page; unreadable
     pages are quarantined with a reason."""
     base = store_path(spark, "ingested_history", root)
-    rows, rejected = history_rows_from_pages(read_table(spark, root, "horse_pages"), save_to=base + "/parsed")
+    rows, rejected = history_rows_from_pages(read_table(spark, root, "horse_pages"))
     publish_parquet(rejected, base + "/quarantine")
     out = publish_parquet(rows, base + "/rows")
     return out.select("horse_id", "row_pos", "race_name", "finish_raw", "prize_raw")
@@ -220,13 +236,11 @@ def union_card_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def newest_history_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each horse's newest snapshot among extracted history and every
-    accepted history page fetch; a page wins a tie. Pages are parsed once, into
-    a saved table, and unreadable ones are quarantined with the reason."""
+    accepted history page fetch; a page wins a tie. Unreadable
+    pages are quarantined with the reason."""
     columns = ["horse_id", "fetched_at", "row_pos", "race_name", "finish_raw", "prize_raw"]
     held = read_table(spark, root, "horse_history").select(*columns).withColumn("source", F.lit("history"))
-    page_rows, rejected = history_rows_from_pages(
-        read_table(spark, root, "horse_pages"), latest_only=False, save_to=store_path(spark, "parsed_history", root)
-    )
+    page_rows, rejected = history_rows_from_pages(read_table(spark, root, "horse_pages"), latest_only=False)
     publish_parquet(rejected, store_path(spark, "rejected_history", root))
     rows = held.unionByName(page_rows.select(*columns).withColumn("source", F.lit("page")))
     # At equal time the page (source 'page' > 'history') wins.

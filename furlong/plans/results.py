@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from furlong.operators import results as ops
 from furlong.session import read_table
-from furlong.sources.snapshots import merge_newer, store_path
+from furlong.sources.buckets import merge_newer
+from furlong.sources.snapshots import store_path
 
 
 def upsert_result_corrections(spark: SparkSession, root: str) -> DataFrame:

@@ -12,11 +12,8 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from furlong.session import work_dir
@@ -88,39 +85,18 @@ def read_current(spark: SparkSession, base: str, schema: T.StructType | None = N
     return reader.parquet(path)
 
 
-def merge_newer(df: DataFrame, base: str, key: list[str], time_col: str) -> DataFrame:
-    """Merge ``df`` into the current table under ``base`` and return that table.
-
-    ``df`` holds the newest rows of each ``key``. They replace all rows of a key
-    that is not held yet or held from an earlier ``time_col``. When nothing is
-    newer, nothing is written.
-    """
-    held = read_current(df.sparkSession, base)
-    if held is None:
-        return publish_parquet(df, base)
-
-    def same(names: list[str]) -> Column:
-        return reduce(and_, [F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in names])
-
-    def keys_of(rows: DataFrame) -> DataFrame:
-        return rows.select(*[F.col(c).alias(f"other_{c}") for c in [*key, time_col]]).distinct()
-
-    as_new = F.coalesce(F.col(time_col) <= F.col(f"other_{time_col}"), F.col(time_col).isNull())
-    newer = df.join(keys_of(held), same(key) & as_new, "left_anti")
-    if newer.isEmpty():
-        return held
-    kept = held.join(keys_of(newer), same(key), "left_anti")
-    return publish_parquet(kept.unionByName(newer, allowMissingColumns=True), base)
+def folders(spark: SparkSession, base: str) -> list[str]:
+    """Names of the folders in ``base``, in order; none where it does not exist."""
+    if not exists(spark, base):
+        return []
+    fs, p = _fs(spark, base)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
 def complete_versions(spark: SparkSession, base: str) -> list[str]:
     """Every complete version folder under ``base``, oldest first."""
-    if not exists(spark, base):
-        return []
-    fs, p = _fs(spark, base)
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
     return [
-        f"{base.rstrip('/')}/{n}" for n in names
+        f"{base.rstrip('/')}/{n}" for n in folders(spark, base)
         if n.startswith("v=") and exists(spark, f"{base.rstrip('/')}/{n}/_SUCCESS")
     ]
 

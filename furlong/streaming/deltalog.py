@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from furlong.sources.buckets import BucketTable, numbered_version
 from furlong.sources.snapshots import _fs, exists
 
 
@@ -65,18 +66,20 @@ def read_log(spark: SparkSession, base: str, schema: T.StructType, after: int =
 
 
 def merged_log(
-    spark: SparkSession, base: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, base: str, schema: T.StructType, key: list[str], merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The table that the log under ``base`` adds up to.
 
-    The table is kept beside the log with the number of the last batch in it, so
-    each run merges only the batches logged since, and a run without new ones
-    writes nothing. ``merge`` must give the same rows whether it sees all
+    The table is kept beside the log, in buckets by ``key`` and with the number of
+    the last batch in it, so each run merges only the batches logged since into
+    the buckets that they touch, and a run without new ones writes nothing.
+    ``merge`` works key by key and must give the same rows whether it sees all
     batches at once or its own earlier result with the later ones.
     """
-    table, ids = base.rstrip("/") + "-merged", _batch_ids(spark, base)
-    done = next((i for i in reversed(_batch_ids(spark, table)) if _complete_attempt(spark, _batch_dir(table, i))), -1)
-    rows = read_log(spark, table, schema, after=done - 1)
+    table, ids = BucketTable(spark, base.rstrip("/") + "-merged", key), _batch_ids(spark, base)
+    done = int(table.last.removeprefix("v=").split("-")[0]) if table.last else -1
+    rows = read_log(spark, base, schema, after=done)
     if ids and ids[-1] > done:
-        rows = write_batch(merge(rows.unionByName(read_log(spark, base, schema, after=done))), table, ids[-1])
-    return rows.drop("batch_id")
+        last = F.lit(ids[-1]).cast("long")
+        table = table.merge(rows, lambda held, new: merge(held.unionByName(new)).withColumn("batch_id", last), numbered_version(ids[-1]))
+    return table.read(rows).drop("batch_id")

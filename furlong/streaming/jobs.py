@@ -69,7 +69,7 @@ def stream_upsert_results(spark: SparkSession, root: str) -> DataFrame:
         return latest_per_key(df.select(*UPSERT_COLUMNS), ["race_id", "horse_number"], "fetched_at")
 
     _run(rows, lambda batch, i: write_batch(newest(batch), base + "/log", i), base + "/checkpoint")
-    return merged_log(spark, base + "/log", rows.schema, newest)
+    return merged_log(spark, base + "/log", rows.schema, ["race_id", "horse_number"], newest)
 
 
 # ---------------------------------------------------------------- career form
@@ -110,7 +110,7 @@ def stream_career_form(spark: SparkSession, root: str) -> DataFrame:
         return latest_per_key(totals, ["horse_id"], "fetched_at")
 
     _run(rows, log_sums, base + "/checkpoint")
-    return merged_log(spark, base + "/log", FORM_SUMS, newest).select(
+    return merged_log(spark, base + "/log", FORM_SUMS, ["horse_id"], newest).select(
         "horse_id",
         (F.col("prize_sum") / F.col("n_rows")).alias("avg_prize"),
         (F.col("finish_sum") / F.col("n_rows")).alias("avg_finish"),
@@ -174,7 +174,7 @@ def stream_ingest_result_pages(spark: SparkSession, root: str) -> DataFrame:
         return latest_per_key(outcomes.select(*PAGE_OUTCOME.fieldNames()), ["page_key"], "fetched_at")
 
     _run(pages, handle, base + "/checkpoint")
-    accepted = merged_log(spark, base + "/log", PAGE_OUTCOME, newest).filter(F.col("reason").isNull())
+    accepted = merged_log(spark, base + "/log", PAGE_OUTCOME, ["page_key"], newest).filter(F.col("reason").isNull())
     return accepted.select(F.explode("rows").alias("r")).select("r.*").select(*INGEST_COLUMNS)
 
 
@@ -234,4 +234,4 @@ def stream_card_picks(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
         return picks.join(last, current, "left_semi")
 
     _run(lines.unionByName(scores), handle, base + "/checkpoint")
-    return merged_log(spark, base + "/picks", PICKS_SCHEMA, newest)
+    return merged_log(spark, base + "/picks", PICKS_SCHEMA, ["race_id"], newest)

@@ -102,3 +102,11 @@ def test_global_row_number_is_a_permutation(spark):
     df = spark.range(0, 500).select(((F.col("id") * 7919) % 500).alias("x")).repartition(4)
     out = global_row_number(df, [F.col("x").desc()]).collect()
     assert sorted((r.row_num, r.x) for r in out) == [(i + 1, 499 - i) for i in range(500)]
+
+
+def test_undated_races_belong_to_no_year(spark):
+    from furlong.plans.evaluation import _by_year
+
+    rows = [("r1", 1, 1, 0.9, 2020), ("r1", 2, 0, 0.1, 2020), ("r2", 1, 1, 0.5, None)]
+    out = _by_year(spark.createDataFrame(rows, "race_id string, horse_number int, label int, score double, year int")).collect()
+    assert [(r.year, r.n_rows, r.positives, r.auc, r.hits, r.total) for r in out] == [(2020, 2, 1, 1.0, 1, 1)]

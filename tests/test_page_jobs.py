@@ -1,6 +1,7 @@
 """Page jobs on the stored tables, checked against plain Python and against
 the held rows they should reproduce."""
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from conftest import data_root
 from furlong.plans import cards
 from furlong.plans import pages as page_jobs
 from furlong.session import read_table
+from furlong.sources import pages as src
 
 
 def test_decode_pages_matches_python_decoding(spark):
@@ -72,3 +74,32 @@ def test_ingest_appends_new_races_once(spark, tmp_path):
     assert first.count() == rows.count() == again.count()
     held = read_table(spark, root, "race_results").select("race_id").distinct()
     assert first.join(held, "race_id", "left_semi").count() == 0
+
+
+def test_no_page_is_parsed_twice(spark, monkeypatch):
+    root = data_root("odd")
+    first = sorted(page_jobs.card_runner_history_depth(spark, root).collect())
+    page_jobs.ingest_result_pages(spark, root).collect()
+
+    def unexpected(batches):
+        raise AssertionError("a page was parsed again")
+        yield
+
+    monkeypatch.setitem(page_jobs.PARSERS, "history", (lambda p: p.mapInArrow(unexpected, src.HISTORY_ROW_SCHEMA), src.HISTORY_ROW_SCHEMA))
+    monkeypatch.setitem(page_jobs.PARSERS, "result", (lambda p: p.mapInArrow(unexpected, src.RESULT_ROW_SCHEMA), src.RESULT_ROW_SCHEMA))
+    assert sorted(page_jobs.card_runner_history_depth(spark, root).collect()) == first
+    for job in (page_jobs.refresh_career_form, page_jobs.ingest_history_pages, page_jobs.ingest_result_pages):
+        job(spark, root).collect()
+
+
+def test_a_readable_fetch_beats_a_larger_unreadable_one(spark):
+    """Two fetches at one time, made up for the test; the larger has no table."""
+    cells = "".join(f"<td>{v}</td>" for v in ("2024/01/05", "Cup", "3", "12.0"))
+    head = "".join(f"<th>{v}</th>" for v in ("日付", "レース名", "着順", "賞金"))
+    page = f'<table class="db_h_race_results"><tr>{head}</tr><tr>{cells}</tr></table>'.encode("euc_jp")
+    pages = spark.createDataFrame(
+        [("h1", datetime.datetime(2024, 2, 1), page), ("h1", datetime.datetime(2024, 2, 1), b"<p>maintenance</p>" * 50)],
+        "page_key string, fetched_at timestamp_ntz, content binary",
+    )
+    rows, rejected = page_jobs.history_rows_from_pages(pages, latest_only=False)
+    assert [(r.horse_id, r.finish_raw) for r in rows.collect()] == [("h1", "3")] and rejected.count() == 1

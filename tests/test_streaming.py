@@ -5,6 +5,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from furlong.plans import cards, history, results
@@ -67,7 +68,7 @@ def test_stream_ingest_equals_batch_and_restart(spark):
 
 
 def test_newer_pages_replace_held_rows(spark, tmp_path):
-    from furlong.sources.snapshots import merge_newer
+    from furlong.sources.buckets import merge_newer
 
     def table(*values):
         return spark.createDataFrame(values, "horse_id string, row_pos int, fetched_at int")
@@ -77,6 +78,25 @@ def test_newer_pages_replace_held_rows(spark, tmp_path):
     newest = table(("a", 1, 2), ("b", 1, 4), (None, 1, 1))
     want = [(None, 1, 1), ("a", 1, 2), ("b", 1, 5)]
     assert rows(merge_newer(newest, base, ["horse_id"], "fetched_at")) == want
-    versions = os.listdir(base)
+    files = set(tmp_path.rglob("*.parquet"))
     assert rows(merge_newer(newest, base, ["horse_id"], "fetched_at")) == want
-    assert os.listdir(base) == versions
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_few_new_rows_rewrite_few_buckets(spark, tmp_path, monkeypatch):
+    from furlong.sources import buckets
+
+    base = str(tmp_path / "table")
+    many = spark.range(4000).selectExpr("cast(id as string) as horse_id", "1 as fetched_at", "id as value")
+    buckets.merge_newer(many, base, ["horse_id"], "fetched_at")
+    few = spark.createDataFrame([("7", 2, -1), ("new", 1, -2), ("8", 0, -3)], "horse_id string, fetched_at int, value long")
+    merged = buckets.merge_newer(few, base, ["horse_id"], "fetched_at")
+    want = {r.horse_id: r.value for r in many.collect()} | {"7": -1, "new": -2}
+    assert {r.horse_id: r.value for r in merged.collect()} == want and merged.count() == len(want)
+    newest = sorted((tmp_path / "table").glob("buckets=*/v=*"))[-1]
+    written = spark.read.parquet(str(newest)).count()
+    assert 2 <= written < 4001 / buckets.LEAST_BUCKETS * 4
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 10)
+    grown = buckets.merge_newer(few.withColumn("fetched_at", F.lit(9)), base, ["horse_id"], "fetched_at")
+    assert {r.horse_id: r.value for r in grown.collect()} == want | {"8": -3}
+    assert len(os.listdir(base)) == 2
