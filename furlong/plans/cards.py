@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furlong.operators import card as card_ops
 from furlong.operators import features
 from furlong.operators import history as hist_ops
 from furlong.operators import ranking
 from furlong.operators.joins import attach_by_key
+from furlong.operators.scores import evaluation_table as evaluation_rows
 from furlong.operators.scores import production_scores
 from furlong.session import read_table
 from furlong.sources.snapshots import publish_parquet, store_path
@@ -91,6 +94,24 @@ def pick_threshold(spark: SparkSession, root: str, t: float | None = 0.5) -> Dat
     return ranked.select("race_id", "horse_number", "score", "pred_rank", "pick")
 
 
+def calibrated_card_chances(spark: SparkSession, root: str) -> DataFrame:
+    """True chance of a top-three finish for every upcoming runner, from how often held runners with such scores made it.
+
+    Class-weighted training makes scores too high; an isotonic fit on held races corrects them and keeps their order.
+    """
+    held = evaluation_rows(read_table(spark, root, "runner_scores"), read_table(spark, root, "race_results"))
+    fitted = held.filter(F.col("score").isNotNull()).select(F.col("label").cast("double").alias("label"), "score")
+    runners = card_ops.card_runners(read_table(spark, root, "card_entries")).select("race_id", "row_pos", "horse_number")
+    scored = runners.join(production_scores(read_table(spark, root, "runner_scores")), ["race_id", "horse_number"], "left")
+    if fitted.isEmpty():
+        chance = scored.withColumn("chance", F.lit(None).cast("double"))
+    else:
+        model = IsotonicRegression(featuresCol="at", labelCol="label", predictionCol="fit").fit(fitted.withColumnRenamed("score", "at"))
+        known = model.transform(scored.withColumn("at", F.coalesce("score", F.lit(0.0))))
+        chance = known.withColumn("chance", F.when(F.col("score").isNotNull(), F.col("fit")))
+    return chance.select("race_id", "row_pos", "horse_number", "score", "chance")
+
+
 REPORT_COLUMNS = ["race_id", "pred_rank", "score", "horse_number", "horse_name", "pick", "odds_raw", "popularity"]
 
 

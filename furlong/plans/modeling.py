@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from furlong.functions.parse import parse_finish
 from furlong.operators import boosting, features, metrics, ranking, splits
 from furlong.operators import card as card_ops
 from furlong.operators import history as hist_ops
@@ -24,7 +25,7 @@ from furlong.operators.model import CANDIDATE_COLUMNS, FALLBACK_PARAMS, Model, d
 from furlong.operators.model import positive_weight, split_counts
 from furlong.plans.cards import REPORT_COLUMNS, write_report
 from furlong.plans.evaluation import SELECTION_POLICIES, choose_best, cv_summary_of
-from furlong.plans.pages import card_rows_from_pages, training_table_with_pages
+from furlong.plans.pages import card_rows_from_pages, newest_history_rows, training_table_with_pages
 from furlong.plans.training import training_table, vocabulary_values
 from furlong.session import checkpoint_dir, read_table
 from furlong.sources.snapshots import current_version, new_version, publish_csv, publish_parquet, read_current, read_parts
@@ -447,3 +448,26 @@ def predict_race_cards(
     scored = model.score(inputs, ["race_id", "horse_number", "horse_name", "odds_raw", "popularity"])
     report = ranking.add_picks(ranking.rank_in_race(scored), strategy, k, threshold).select(*REPORT_COLUMNS)
     return write_report(report, store_path(spark, "card_reports", root))
+
+
+def predict_from_pages(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
+    """Ranked picks for races known only from stored card pages, with form from each horse's newest history.
+
+    Every kept card line gets a row, also when horse numbers repeat or can't be read. Unreadable card and
+    history pages are quarantined; the report is written with each race's lines together, in rank order.
+    """
+    base = store_path(spark, "page_predictions", root)
+    named = card_rows_from_pages(read_table(spark, root, "card_pages"), base + "/cards").checkpoint(eager=True)
+    if named.isEmpty():
+        raise ValueError("no card line remains")
+    # A race's lines come from one page, so a window per race is bounded.
+    line = (F.row_number().over(Window.partitionBy("race_id").orderBy("row_pos")) - 1).alias("line")
+    named = named.select("*", line).withColumn("horse_number", parse_finish("horse_number_raw"))
+    prepared = card_ops.prepare_named_card(named, keep=["line", "horse_name"])
+    history = hist_ops.form_for_runners(newest_history_rows(spark, root), prepared)
+    inputs = attach_by_key(prepared, hist_ops.career_form(history), "horse_id", features.FORM_COLUMNS)
+    columns = ["race_id", "line", "horse_number", "horse_id", "horse_name", *features.NUMERIC_FEATURES]
+    scored = usable_model(spark, root).model.score(inputs, columns)
+    order = Window.partitionBy("race_id").orderBy(F.desc("score"), F.asc_nulls_last("horse_number"), "line")
+    ranked = scored.withColumn("pred_rank", F.row_number().over(order)).withColumn("pick", F.col("pred_rank") <= k)
+    return write_report(ranked, base + "/report")

@@ -3,11 +3,11 @@ result, history and card pages, and reporting pages that cannot be read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furlong.functions.parse import parse_finish
+from furlong.functions.parse import parse_finish, parse_past_finish, parse_prize, parse_slash_date
 from furlong.operators import features
 from furlong.operators import history as hist_ops
 from furlong.operators.card import CARD_FIELDS, filter_card_rows
@@ -17,7 +17,7 @@ from furlong.plans.training import save_training
 from furlong.sources import pages as src
 from furlong.sources.buckets import merge_newer
 from furlong.sources.snapshots import complete_versions, publish_parquet, read_parts, store_path
-from furlong.session import read_table, work_dir
+from furlong.session import checkpoint_dir, read_table, work_dir
 
 INGEST_COLUMNS = [
     "race_id", "horse_number", "horse_id", "jockey_id", "race_date",
@@ -196,13 +196,20 @@ CARD_PAGE_COLUMNS = [
 ]
 
 
-def card_rows_from_pages(card_pages: DataFrame) -> DataFrame:
-    """Named card lines from the latest capture of each race; values trimmed."""
+def card_rows_from_pages(card_pages: DataFrame, save_to: str | None = None) -> DataFrame:
+    """Named card lines from the latest capture of each race; values trimmed.
+
+    With ``save_to`` the parsed pages are kept there, and unreadable ones quarantined with the reason.
+    """
     latest = src.latest_fetch(
         card_pages.select("race_id", "captured_at", "html"), key="race_id", time_col="captured_at",
         size=F.octet_length(F.encode("html", "UTF-8")),
     ).select("race_id", "captured_at", "html")
-    lines = src.parse_card_pages(latest).filter(F.col("reason").isNull())
+    parsed = src.parse_card_pages(latest)
+    if save_to:
+        parsed = publish_parquet(parsed, save_to + "/parsed")
+        publish_parquet(parsed.filter("reason is not null").select("race_id", "captured_at", "reason"), save_to + "/quarantine")
+    lines = parsed.filter(F.col("reason").isNull())
     named = [
         F.trim(F.get(F.col("cells"), i)).alias("horse_number_raw" if name == "horse_number_raw" else name)
         for i, name in enumerate(CARD_FIELDS) if name is not None
@@ -238,7 +245,7 @@ def newest_history_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each horse's newest snapshot among extracted history and every
     accepted history page fetch; a page wins a tie. Unreadable
     pages are quarantined with the reason."""
-    columns = ["horse_id", "fetched_at", "row_pos", "race_name", "finish_raw", "prize_raw"]
+    columns = ["horse_id", "fetched_at", "row_pos", "date_raw", "race_name", "finish_raw", "prize_raw"]
     held = read_table(spark, root, "horse_history").select(*columns).withColumn("source", F.lit("history"))
     page_rows, rejected = history_rows_from_pages(read_table(spark, root, "horse_pages"), latest_only=False)
     publish_parquet(rejected, store_path(spark, "rejected_history", root))
@@ -262,6 +269,23 @@ def refresh_career_form(spark: SparkSession, root: str) -> DataFrame:
     return merge_newer(out, store_path(spark, "career_form", root), ["horse_id"], "as_of")
 
 
+def complete_careers(spark: SparkSession, root: str) -> DataFrame:
+    """Each horse's past races from its newest history, held or on a page, and from held results on days missing there."""
+    def typed(rows: DataFrame, day: Column, source: str) -> DataFrame:
+        return rows.select(
+            "horse_id", day.alias("race_date"), "race_name", parse_prize("prize_raw").alias("prize"),
+            parse_past_finish("finish_raw").alias("finish_num"), F.lit(source).alias("source"),
+        )
+
+    checkpoint_dir(spark)
+    history = typed(newest_history_rows(spark, root), parse_slash_date("date_raw"), "page").checkpoint(eager=True)
+    held = current_results(
+        read_table(spark, root, "race_results"), ["horse_id", "race_date", "race_name", "prize_raw", "finish_raw"]
+    ).filter(F.col("horse_id").isNotNull())
+    missing = typed(held, F.col("race_date"), "result").join(history, ["horse_id", "race_date"], "left_anti")
+    return history.unionByName(missing)
+
+
 def card_runner_history_depth(spark: SparkSession, root: str) -> DataFrame:
     """Past races on each upcoming runner's newest history page, to flag thin form."""
     runners = filter_card_rows(read_table(spark, root, "card_entries")).select(
