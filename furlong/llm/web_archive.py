@@ -9,6 +9,7 @@ of equal payloads is a ``response`` record, the others are ``revisit`` records.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from furlong.session import read_table
 
 BASE32_HEX = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+#: The WARC 1.1 profile of revisits whose payload equals that of an earlier record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 @dataclass
@@ -43,7 +46,8 @@ def write_archive(pages: DataFrame, smallest_revisit: int = 0) -> Archive:
     Of equal payloads of at least ``smallest_revisit`` bytes the record with the
     largest page_id is the response; smaller payloads are always responses. A
     null url is archived as an empty target. A repeated page_id gives a record
-    each time.
+    each time. A null page_id is archived without number: as a revisit of an equal
+    payload that has one, else as a response.
     """
     captured = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     digests = F.unhex(F.sha2("payload", 256)).alias("digest")
@@ -57,13 +61,14 @@ def write_archive(pages: DataFrame, smallest_revisit: int = 0) -> Archive:
     stored = payloads.select(
         "digest", "response_id", F.octet_length("payload").alias("size"), base32_sha1(F.col("payload")).alias("sha1")
     )
-    revisit = (F.col("page_id") != F.col("response_id")) & (F.col("size") >= smallest_revisit)
+    revisit = ~F.col("page_id").eqNullSafe(F.col("response_id")) & (F.col("size") >= smallest_revisit)
+    written = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     header = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"),
+        F.lit(f"\r\nWARC-Date: {written}\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]", ""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("sha1"),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("response_id").cast("string"), F.lit(">")))
+        F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:page:"), F.col("response_id").cast("string"), F.lit(">")))
         .otherwise(""),
         F.lit("\r\nContent-Length: "), F.when(revisit, 0).otherwise(F.col("size")).cast("string"),
         F.lit("\r\n\r\n"),
@@ -76,7 +81,7 @@ def read_headers(archive: Archive) -> DataFrame:
     """One row per record, parsed from its stored header, with its payload digest."""
     target = F.regexp_extract(_field("WARC-Refers-To"), "<urn:page:(.*)>", 1)
     return archive.headers.select(
-        F.regexp_extract(_field("WARC-Record-ID"), "<urn:page:(.*)>", 1).cast("long").alias("page_id"),
+        F.regexp_extract(_field("WARC-Record-ID"), "<urn:page:(.*)>", 1).try_cast("long").alias("page_id"),
         _field("WARC-Type").alias("record_type"),
         target.try_cast("long").alias("refers_to"),
         F.substring_index(_field("WARC-Payload-Digest"), ":", -1).alias("payload_digest"),

@@ -88,6 +88,14 @@ def test_archive_gives_back_every_record(spark):
     assert records[2].endswith("\r\n\r\n<p>é</p>\r\n\r\n".encode()) and b"WARC-Type: revisit\r\n" in records[1]
 
 
+def test_archive_of_pages_without_id(spark):
+    rows = [(None, "u", "same"), (7, "u", "same"), (None, "u", "alone"), (None, "v", "alone")]
+    archive = web_archive.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in web_archive.verified_records(archive).collect()]
+    assert sorted(got, key=str) == sorted([(None, 4, "revisit", 7), (7, 4, "response", None)] + 2 * [(None, 5, "response", None)], key=str)
+    assert web_archive.verified_records(web_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"))).count() == 0
+
+
 def test_contamination(spark, docs, texts):
     passage = texts[60].split(" ")[-30:]
     items = [(7, " ".join(passage)), (8, "one two"), (9, None), (10, "..."), (7, " ".join(passage)), (11, texts[3])]
