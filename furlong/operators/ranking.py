@@ -1,8 +1,8 @@
 """Per-race ranking, top-k selection and picks.
 
-A full ranking numbers rows over range partitions of (race, score), so a race
-key that holds a large share of all rows (a bad import, a placeholder id, NULL)
-is spread over many tasks like any other.
+A full ranking is a window per race. Only race keys with very many rows (a bad
+import, a placeholder id, NULL) are numbered over range partitions of (race,
+score) instead, which spreads them over many tasks; the ranks are the same.
 Where only the first k ranks are needed (top-k, hits), the filter on
 ``row_number() <= k`` lets Spark keep at most k rows per race in every task
 before the shuffle, so a hot race needs no special path.
@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.operators.ordering import global_row_number
+from furlong.session import checkpoint_dir
 
 PICK_STRATEGIES = ("top_k", "threshold")
+#: Rows of one race that a single task still ranks.
+WINDOW_ROWS = 100_000
 
 
 def race_order(score_col: str = "score", tie_col: str = "horse_number", race_col: str = "race_id"):
@@ -32,9 +35,16 @@ def rank_in_race(
     df: DataFrame, score_col: str = "score", rank_col: str = "pred_rank", race_col: str = "race_id"
 ) -> DataFrame:
     """Ranks 1..n per race by descending score with no shared ranks."""
+    sizes = df.groupBy(F.col(race_col).alias("_race")).agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_dir(df.sparkSession)
+    oversized = sizes.filter(F.col("_n") > WINDOW_ROWS).select("_race").checkpoint(eager=True)
+    if oversized.isEmpty():
+        return _window_rank(df, score_col, rank_col, race_col)
+    same = F.col(race_col).eqNullSafe(F.col("_race"))
     order = [F.col(score_col).desc_nulls_last(), F.col("horse_number").asc_nulls_first()]
-    ranked = global_row_number(df, order, by=[race_col], name=rank_col)
-    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
+    spread = global_row_number(df.join(oversized, same, "left_semi"), order, by=[race_col], name=rank_col)
+    rest = _window_rank(df.join(oversized, same, "left_anti"), score_col, rank_col, race_col)
+    return rest.unionByName(spread.withColumn(rank_col, F.col(rank_col).cast("int")))
 
 
 def top_k_per_race(df: DataFrame, k: int = 3, score_col: str = "score", rank_col: str = "pred_rank") -> DataFrame:

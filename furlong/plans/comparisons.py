@@ -10,10 +10,10 @@ from furlong.operators import features, ranking
 from furlong.operators.results import current_results
 from furlong.operators.scores import production_scores
 from furlong.plans.cards import align_features
+from furlong.plans.pages import parsed_once
 from furlong.plans.training import training_table
 from furlong.session import read_table
 from furlong.sources import pages as src
-from furlong.sources.snapshots import publish_parquet, store_path
 
 SCRATCHED = ("取", "除")
 COMPARED_FIELDS = ["finish_raw", "odds_raw", "popularity", "weight_raw", "horse_id", "jockey_id"]
@@ -91,8 +91,7 @@ def held_result_changes(spark: SparkSession, root: str) -> DataFrame:
     races = results.groupBy("race_id").agg(F.max("fetched_at").alias("held_at"))
     pages = read_table(spark, root, "race_pages").select("page_key", "fetched_at", "content")
     pages = pages.join(races.select(F.col("race_id").alias("page_key")), "page_key", "left_semi")
-    parsed = src.parse_result_pages(src.latest_fetch(pages).select("page_key", "fetched_at", "content"))
-    parsed = publish_parquet(parsed, store_path(spark, "refetched_results", root)).filter("reason is null")
+    parsed = parsed_once(src.latest_fetch(pages).select("page_key", "fetched_at", "content"), "result").filter("reason is null")
 
     def values(rows: DataFrame, race: str, name: str) -> DataFrame:
         texts = [parse.strip_space(F.col(c).cast("string")).alias(c) for c in COMPARED_FIELDS]

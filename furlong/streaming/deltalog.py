@@ -45,13 +45,16 @@ def _batch_dir(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> DataFrame:
-    """Write one micro-batch's rows unless this batch is already in the log; returns the logged rows."""
+def write_batch(df: DataFrame, base: str, batch_id: int, by: list[str] | None = None) -> DataFrame:
+    """Write one micro-batch's rows unless this batch is already in the log; returns the logged rows.
+
+    ``by`` names columns of few values that get a folder each, so readers can skip the others.
+    """
     spark = df.sparkSession
     path = _complete_attempt(spark, _batch_dir(base, batch_id))
     if path is None:
         path = f"{_batch_dir(base, batch_id)}/attempt={uuid.uuid4().hex}"
-        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
+        df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.partitionBy(*(by or [])).mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -62,7 +65,8 @@ def read_log(spark: SparkSession, base: str, schema: T.StructType, after: int =
     full = T.StructType([f for f in schema.fields if f.name != "batch_id"]).add("batch_id", "long")
     if not paths:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(*paths)
+    # The log's own folders are named like partitions too; only the columns of ``schema`` are kept.
+    return spark.read.schema(full).option("basePath", base).parquet(*paths).select(*full.fieldNames())
 
 
 def merged_log(

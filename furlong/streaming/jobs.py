@@ -197,16 +197,18 @@ CARD_EVENT = T.StructType(
         T.StructField("race_id", T.StringType()),
         T.StructField("horse_number", T.IntegerType()),
         T.StructField("score", T.DoubleType()),
+        T.StructField("part", T.IntegerType()),
     ]
 )
+EVENT_PARTS = 64  # folders that each batch of card events is dealt to by race
 
 
 def stream_card_picks(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
     """Ranked picks kept current as card lines and production scores arrive.
 
-    Lines and scores share one stream and one log. Each micro-batch ranks the
-    races it touches again, from every line and score logged for them, and logs
-    their picks. The current picks take each race's most recent ranking. A line
+    Lines and scores share one stream and one log, dealt to folders by race. Each
+    micro-batch ranks the races it touches again, from every line and score logged
+    for them, reading only their folders, and logs their picks. The current picks take each race's most recent ranking. A line
     whose horse number cannot be read stays on the card, without a score.
     """
     base = store_path(spark, "pick_stream", root)
@@ -219,8 +221,11 @@ def stream_card_picks(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = write_batch(batch, base + "/events", batch_id).select(F.col("race_id").alias("race")).distinct()
-        known = read_log(spark, base + "/events", CARD_EVENT).join(
+        dealt = batch.withColumn("part", F.pmod(F.xxhash64("race_id"), F.lit(EVENT_PARTS)).cast("int"))
+        logged = write_batch(dealt, base + "/events", batch_id, by=["part"])
+        touched = logged.select(F.col("race_id").alias("race")).distinct()
+        parts = [r["part"] for r in logged.select("part").distinct().collect()]
+        known = read_log(spark, base + "/events", CARD_EVENT).filter(F.col("part").isin(parts)).join(
             touched, F.col("race_id").eqNullSafe(F.col("race")), "left_semi"
         )
         card = known.filter("is_line").select("race_id", "horse_number")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import types as T
 
 from furlong.operators import card, ranking
@@ -50,7 +51,9 @@ def ranked_rows(df) -> set[tuple]:
     return {(r["race_id"], r["horse_number"], r["score"], r["pred_rank"]) for r in df.collect()}
 
 
-def test_ranks_agree_with_python(spark):
+@pytest.mark.parametrize("window_rows", [50, 100_000])
+def test_ranks_agree_with_python(spark, monkeypatch, window_rows):
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", window_rows)
     rows = scored_rows()
     df = spark.createDataFrame(rows, SCORED)
     want = expected_ranks(rows)
