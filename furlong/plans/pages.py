@@ -94,13 +94,13 @@ def parsed_once(pages: DataFrame, kind: str) -> DataFrame:
     schema = StructType([f for f in schema.fields if f.name != "fetched_at"])
     digest = F.sha2("content", 256)
     known = read_parts(spark, base, schema).select(F.col("page_key").alias("digest")).distinct()
-    fresh = pages.select(digest.alias("digest"), "fetched_at", "content").join(known, "digest", "left_anti").dropDuplicates(["digest"])
-    found = parse(fresh.withColumnRenamed("digest", "page_key")).select(*schema.fieldNames())
-    if not fresh.isEmpty():
-        publish_parquet(found, base)
-    outcomes = read_parts(spark, base, schema).withColumnRenamed("page_key", "digest")
-    # Two runs at once may both have parsed a page; their rows are equal.
-    outcomes = outcomes.distinct() if len(complete_versions(spark, base)) > 1 else outcomes
+    fresh = pages.select(digest.alias("digest"), "fetched_at", "content")
+    first = not complete_versions(spark, base)
+    fresh = fresh if first else fresh.join(known, "digest", "left_anti")
+    if first or not fresh.isEmpty():
+        publish_parquet(parse(fresh.withColumnRenamed("digest", "page_key")).select(*schema.fieldNames()), base)
+    # Equal pages, in one run or in two at once, give equal rows; they count once.
+    outcomes = read_parts(spark, base, schema).withColumnRenamed("page_key", "digest").distinct()
     fetches = pages.select("page_key", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), digest.alias("digest"),
                            F.octet_length("content").alias("content_bytes"))
     return fetches.join(outcomes, "digest")
