@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding with a given rank file.
 
 A long document is cut into overlapping chunks that are encoded in parallel.
-Wherever tokenising starts, a letter followed by a blank or line feed ends a
-pre-token, so the boundaries found by two neighbouring chunks agree from the
+Wherever tokenising starts, a letter followed by white space or punctuation ends
+a pre-token, so the boundaries found by two neighbouring chunks agree from the
 first such place in their overlap; the chunks are stitched there.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +26,9 @@ from furlong.session import read_table, ship_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 4_096
+#: Where chunks can be stitched, for Spark and Python alike: a letter (Latin, Greek, Cyrillic, Hebrew,
+#: Arabic, Devanagari, Thai, kana, Han or Hangul), then ASCII white space or punctuation, or a CJK stop or comma.
+SEAM = "[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώА-ҁҊ-ԣא-תء-يक-हก-ะぁ-ゖァ-ヺ一-龥가-힣][ \\t\\n\\r!-/:-@、。，．]"
 
 
 @lru_cache(maxsize=2)
@@ -40,11 +44,9 @@ def default_rank_file() -> str:
 
 
 def resync(text: str, start: int, end: int) -> int:
-    """First place in text[start:end] after a letter and before a blank or line feed, or -1."""
-    for at in range(start + 1, min(end, len(text))):
-        if text[at] in " \n" and text[at - 1].isalpha():
-            return at
-    return -1
+    """First place in text[start:end] where chunks can be stitched, or -1."""
+    seam = re.compile(SEAM).search(text, start, end)
+    return seam.start() + 1 if seam else -1
 
 
 def own_piece(text: str, first: bool, last: bool, chunk: int, overlap: int) -> str:
@@ -55,17 +57,20 @@ def own_piece(text: str, first: bool, last: bool, chunk: int, overlap: int) -> s
 
 
 def chunks(docs: DataFrame, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> DataFrame:
-    """Rows doc_id, part, parts, text: each document whole, or as overlapping chunks.
+    """Rows doc_id, digest, parts, part, text: each document whole, or as overlapping chunks.
 
-    A document without a place to stitch in one of its overlaps stays whole.
+    A document without a place to stitch in one of its overlaps stays whole. The
+    digest tells apart long texts that share a doc_id; short texts have none.
     """
     text = F.coalesce("text", F.lit(""))
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor((F.length("text") - 1) / chunk).cast("int")))
-    stitched = F.forall(starts, lambda i: F.substring("text", i * chunk + 1, F.lit(overlap)).rlike(r"[A-Za-zÀ-ÖØ-öø-ÿ][ \n]"))
-    docs = docs.select("doc_id", text.alias("text"))
-    parts = F.when((F.length("text") > chunk + overlap) & stitched, F.floor((F.length("text") - 1) / chunk).cast("int") + 1)
+    stitched = F.forall(starts, lambda i: F.substring("text", i * chunk + 1, F.lit(overlap)).rlike(SEAM))
+    long = F.length("text") > chunk + overlap
+    docs = docs.select("doc_id", text.alias("text")).withColumn("digest", F.when(long, F.sha2("text", 256)))
+    parts = F.when(long & stitched, F.floor((F.length("text") - 1) / chunk).cast("int") + 1)
     return docs.withColumn("parts", F.coalesce(parts, F.lit(1))).select(
         "doc_id",
+        "digest",
         "parts",
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         "text",
@@ -118,7 +123,8 @@ def round_trip(docs: DataFrame, rank_file: str, chunk: int = CHUNK_CHARS, overla
 
     Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas)
     and decoded_sha256 (of the decoded bytes). Only the parts of documents cut
-    into chunks are moved; all other documents are finished where they are read.
+    into chunks are moved; all other documents are finished where they are read. A repeated row
+    is returned each time it occurs.
     """
     ship_package(docs.sparkSession)
 
@@ -136,12 +142,12 @@ def round_trip(docs: DataFrame, rank_file: str, chunk: int = CHUNK_CHARS, overla
                 joined.append(listed)
                 decoded.append(content)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["part"], pa.array(counts, pa.int64()), pa.array(joined, pa.binary()), pa.array(decoded, pa.binary())],
-                ["doc_id", "part", "n_tokens", "ids", "bytes"],
+                [batch["doc_id"], batch["digest"], batch["parts"], batch["part"], pa.array(counts, pa.int64()), pa.array(joined, pa.binary()), pa.array(decoded, pa.binary())],
+                ["doc_id", "digest", "parts", "part", "n_tokens", "ids", "bytes"],
             )
 
     def encoded(rows: DataFrame) -> DataFrame:
-        return chunks(rows, chunk, overlap).mapInArrow(run, "doc_id long, part int, n_tokens long, ids binary, bytes binary")
+        return chunks(rows, chunk, overlap).mapInArrow(run, "doc_id long, digest string, parts int, part int, n_tokens long, ids binary, bytes binary")
 
     def hexed(digest: Column) -> Column:
         return F.lower(F.hex(digest))
@@ -151,8 +157,11 @@ def round_trip(docs: DataFrame, rank_file: str, chunk: int = CHUNK_CHARS, overla
     short = encoded(docs.filter(size <= chunk + overlap)).select(
         "doc_id", "n_tokens", hexed(F.col("ids")).alias("ids_sha256"), hexed(F.col("bytes")).alias("decoded_sha256")
     )
-    parts = F.array_sort(F.collect_list(F.struct("part", "ids", "bytes", "n_tokens")))
-    long = encoded(docs.filter(size > chunk + overlap)).groupBy("doc_id").agg(parts.alias("p"), F.sum("n_tokens").alias("n_tokens"))
+    # Equal rows give equal parts, which the set holds once; their number says how often to return the row.
+    parts = F.array_sort(F.collect_set(F.struct("part", "ids", "bytes", "n_tokens"))).alias("p")
+    long = encoded(docs.filter(size > chunk + overlap)).groupBy("doc_id", "digest").agg(parts, (F.count("*") / F.first("parts")).cast("int").alias("copies"))
+    long = long.withColumn("n_tokens", F.aggregate("p", F.lit(0).cast("long"), lambda done, x: done + x.n_tokens))
+    long = long.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     whole = F.size("p") == 1
     listed = F.array_join(F.transform(F.filter("p", lambda x: x.n_tokens > 0), lambda x: x.ids.cast("string")), ",")
     content = F.aggregate("p", F.lit(b""), lambda done, x: F.concat(done, x.bytes))

@@ -169,6 +169,20 @@ def test_chunks_encode_like_whole_texts(docs, texts):
     assert {i: b"".join(p[k] for k in sorted(p)).decode() for i, p in parts.items()} == {i: t or "" for i, t in texts.items()}
 
 
+@pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the rank file in TOKENIZER_DIR")
+def test_repeated_long_rows_and_other_scripts_are_cut(spark):
+    """Made up: long texts in Latin, Cyrillic and Han letters; two rows repeat, and two texts share an id."""
+    latin, cyrillic, han = "one two, three " * 200, "раз два, три " * 200, "一二三，四五。" * 300
+    rows = [(1, latin), (1, latin), (1, cyrillic), (2, han), (3, "x" * 3000), (3, "x" * 3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    pieces = tokenise.chunks(docs, 700, 60)
+    assert {r.doc_id for r in pieces.filter("parts = 1").collect()} == {3}
+    bpe = tokenise.encoder(RANKS)
+    want = [(i, len(bpe.encode_ordinary(t)), hashlib.sha256(t.encode()).hexdigest()) for i, t in rows]
+    got = tokenise.round_trip(docs, RANKS, chunk=700, overlap=60).select("doc_id", "n_tokens", "decoded_sha256")
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_repeated_strings(docs, texts):
     for length in (20, 100):
         seen, want = set(), {}
