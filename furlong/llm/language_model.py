@@ -1,12 +1,15 @@
 """Document likelihood under a log-bilinear neural language model.
 
-The model predicts the class of the next token from the classes of the two
-tokens before it. Frequent words are classes of their own; other words share a
-class by their ending and are drawn from it in proportion to their counts, so
-the probabilities of all tokens sum to one. Each task fits the embeddings by
-noise-contrastive estimation over its own training documents, and the fits are
-averaged, weighted by their tokens. One batched matrix product then gives the
-normalised log-probabilities of every class after every pair of classes.
+The model predicts the next token from embeddings of the two tokens before it.
+Every word above a count threshold has embeddings of its own; rarer words share
+a unit by their ending and are drawn from it in proportion to their counts. The
+threshold grows with the square root of the corpus, so the vocabulary does too.
+Probabilities are normalised in two steps, over classes of units and over the
+units of a class, so a token costs the root of the vocabulary and all
+probabilities sum to one. Each task fits the embeddings by noise-contrastive
+estimation over its own training documents; the fits are averaged, each row
+weighted by how often its task saw the unit, so scores vary a little with how
+the documents are spread over tasks.
 """
 
 from __future__ import annotations
@@ -17,38 +20,40 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.llm.tables import save
 from furlong.llm.words import LOWER, byte_slices, mix, split_words
 from furlong.session import read_table, ship_package
 
-CLASSES = 256
-#: Classes of their own for the most frequent words; the other classes go by word ending.
-FREQUENT = 160
+#: A word has embeddings of its own from this many times the root of the number of training tokens.
+OWN_UNIT = 0.2
+#: Units shared by rarer words, by word ending.
+ENDINGS = 96
 WIDTH = 24
-#: Most frequent words whose counts every task holds; other counts are joined.
+#: Most frequent words whose counts every task holds, besides those with a unit; other counts are joined.
 KNOWN_WORDS = 1 << 18
-NOISE = 64
-BATCH = 4096
-STEP = 0.15
+#: Noise samples expected for each true token.
+NOISE = 32
+BATCH = 16_384
+STEP = 0.1
 #: The end of a text, a token like any word.
 END = np.uint64(1)
 
 
 def text_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token hashes and ending classes of consecutive texts, and where each text starts."""
+    """Token hashes and endings of consecutive texts, and where each text starts."""
     words = split_words(data, offsets)
     last = LOWER[data[words.ends - 1]].astype(np.uint64)
     before = np.where(words.ends - words.starts > 1, LOWER[data[words.ends - 2]], 0).astype(np.uint64)
-    endings = FREQUENT + (mix(last * np.uint64(256) + before) % np.uint64(CLASSES - FREQUENT)).astype(np.int64)
+    endings = (mix(last * np.uint64(256) + before) % np.uint64(ENDINGS)).astype(np.int64)
     at = words.rows[1:]
-    return np.insert(words.hashes, at, END), np.insert(endings, at, FREQUENT), words.rows + np.arange(len(words.rows))
+    return np.insert(words.hashes, at, END), np.insert(endings, at, 0), words.rows + np.arange(len(words.rows))
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
-    """Counts of all tokens of ``texts`` (text): token (as a signed hash), ending class, n."""
+    """Counts of all tokens of ``texts`` (text): token (as a signed hash), ending, n."""
     ship_package(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,22 +72,25 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Sorted hashes of the known words, their counts and, for frequent ones, their class."""
+    """Sorted hashes of the known words, their counts and units (-1: shared), and each ending's shared unit."""
 
     tokens: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
+    units: np.ndarray
+    shared: np.ndarray
 
     def find(self, tokens: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class and count of each token; the count is -1 for words not held here."""
+        """Unit and count of each token; the count is -1 for words not held here."""
         at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
         held = self.tokens[at] == tokens
-        classes = np.where(held & (self.classes[at] >= 0), self.classes[at], endings)
-        return classes, np.where(held, self.counts[at], -1)
+        return np.where(held & (self.units[at] >= 0), self.units[at], self.shared[endings]), np.where(held, self.counts[at], -1)
 
 
-def known_words(counts: DataFrame) -> Vocabulary:
-    """The most frequent tokens of ``counts``, at most KNOWN_WORDS and the FREQUENT first."""
+def known_words(counts: DataFrame, own: Column) -> Vocabulary:
+    """The tokens of ``counts`` with a unit of their own and the most frequent others, KNOWN_WORDS at most.
+
+    Units are numbered by ending, so the units of a class resemble one another.
+    """
     size = F.floor(8 * F.log2("n")).alias("size")
     sizes = counts.groupBy(size).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect()  # at most 512 rows
     held, least = 0, 0
@@ -91,80 +99,131 @@ def known_words(counts: DataFrame) -> Vocabulary:
         if held > KNOWN_WORDS:
             least += 1
             break
-    frequent = counts.orderBy(F.desc("n"), "token").limit(FREQUENT)
-    rows = counts.filter(size >= least).union(frequent).distinct().toPandas().sort_values(["n", "token"], ascending=[False, True])
-    tokens = np.append(rows["token"].to_numpy(np.int64).view(np.uint64), np.uint64(0))
-    classes = np.append(np.where(np.arange(len(rows)) < FREQUENT, np.arange(len(rows)), -1), -1)
+    rows = counts.filter((size >= least) | own).select("token", "ending", "n", own.alias("own")).toArrow()
+    tokens, endings, n, own_unit = (rows[c].to_numpy() for c in ("token", "ending", "n", "own"))
+    own_unit = own_unit.astype(bool)
+    # Words with a unit by ending, count and hash, each ending's shared unit last.
+    keys = np.concatenate([endings[own_unit], np.arange(ENDINGS)]), np.append(-n[own_unit], np.ones(ENDINGS, np.int64)), np.append(tokens[own_unit], np.zeros(ENDINGS, np.int64))
+    number = np.empty(len(keys[0]), np.int64)
+    number[np.lexsort(keys[::-1])] = np.arange(len(number))
+    units = np.full(len(tokens) + 1, -1)
+    units[:-1][own_unit] = number[:-ENDINGS]
+    tokens = np.append(tokens.view(np.uint64), np.uint64(0))
     order = np.argsort(tokens)
-    return Vocabulary(tokens[order], np.append(rows["n"].to_numpy(np.int64), -1)[order], classes[order])
+    return Vocabulary(tokens[order], np.append(n, -1)[order], units[order], number[-ENDINGS:])
+
+
+def log_sums(scores: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the sum of exponentials of each row; ``scores`` is overwritten."""
+    most = scores.max(axis=1)
+    scores -= most[:, None]
+    return np.log(np.exp(scores, out=scores).sum(axis=1)) + most
 
 
 @dataclass
 class LogBilinear:
-    """Class embeddings: one table for each of the two context places, targets and biases."""
+    """Embeddings of units at the two context places, and of units and classes as targets, their biases last.
+
+    A class is a run of ``size`` consecutive units.
+    """
 
     near: np.ndarray
     far: np.ndarray
     target: np.ndarray
-    bias: np.ndarray
+    group: np.ndarray
+    size: int
 
     @classmethod
     def start(cls, noise: np.ndarray) -> LogBilinear:
-        draw = np.random.default_rng(5).normal(0, 0.1, (3, CLASSES, WIDTH)).astype(np.float32)
-        return cls(*draw, np.log(noise).astype(np.float32))
+        """Small random embeddings; ``noise`` holds the share of each unit."""
+        units, size = len(noise), int(np.ceil(np.sqrt(len(noise))))
+        groups = np.add.reduceat(noise, np.arange(0, units, size))
+        draw = np.random.default_rng(5)
+        near, far, target, group = (draw.normal(0, 0.1, (rows, WIDTH)).astype(np.float32) for rows in (units, units, units, len(groups)))
+        within = noise / np.repeat(groups, size)[:units]
+        biased = [np.column_stack([table, np.log(share)]).astype(np.float32) for table, share in ((target, within), (group, groups))]
+        return cls(near, far, *biased, size)
+
+    def context(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """The sum of both places' embeddings, and a one for the bias."""
+        context = np.ones((len(near), WIDTH + 1), np.float32)
+        np.add(self.near.take(near, axis=0), self.far.take(far, axis=0), out=context[:, :WIDTH])
+        return context
+
+    def log_probabilities(self, far: np.ndarray, near: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """log10 P(following | far, near) of units: the class's probability times the unit's within it."""
+        groups = following // self.size
+        order = np.argsort(groups, kind="stable")
+        context, following, groups = self.context(far[order], near[order]), following[order], groups[order]
+        result = np.einsum("ij,ij->i", context, self.group[groups] + self.target[following]) - log_sums(context @ self.group.T)
+        bounds = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
+        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+            first = groups[low] * self.size
+            result[low:high] -= log_sums(context[low:high] @ self.target[first : first + self.size].T)
+        back = np.empty(len(order))
+        back[order] = result / np.log(10)
+        return back
+
+
+def climb(table: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, slopes: np.ndarray) -> None:
+    """Move different rows of ``table`` along their slopes, in steps that shrink with past slopes."""
+    squares[rows] += slopes * slopes
+    table[rows] += STEP * slopes / np.sqrt(squares[rows])
+
+
+def summed(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and the sum of each one's slopes."""
+    order = np.argsort(rows)
+    rows = rows.take(order)
+    firsts = np.flatnonzero(np.diff(rows, prepend=-1))
+    return rows[firsts], np.add.reduceat(slopes.take(order, axis=0), firsts)
+
+
+def contrast(context: np.ndarray, table: np.ndarray, truth: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """How far each context should pull each row of ``table``: towards its true row, away from expected noise.
+
+    ``noise`` holds how many noise samples of each row come with every true one.
+    """
+    real = 1 / (1 + np.exp(np.clip(np.log(noise) - context @ table.T, -30, 30)))
+    pull, at = -noise * real, np.arange(len(truth))
+    pull[at, truth] += 1 - real[at, truth]
+    return pull
 
-    @classmethod
-    def unpack(cls, values: np.ndarray) -> LogBilinear:
-        size = CLASSES * WIDTH
-        tables = values[: 3 * size].astype(np.float32).reshape(3, CLASSES, WIDTH)
-        return cls(*tables, values[3 * size :].astype(np.float32))
-
-    def pack(self) -> np.ndarray:
-        return np.concatenate([self.near.ravel(), self.far.ravel(), self.target.ravel(), self.bias])
-
-    def log_probabilities(self) -> np.ndarray:
-        """log10 P(class | far, near) for all pairs of context classes."""
-        result = np.empty((CLASSES, CLASSES, CLASSES), np.float32)
-        for far in range(CLASSES):
-            scores = (self.far[far] + self.near) @ self.target.T + self.bias
-            scores -= scores.max(axis=1, keepdims=True)
-            result[far] = (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
-        return result
-
-
-def fit(model: LogBilinear, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], noise: np.ndarray) -> int:
-    """Fit ``model`` in place to (far, near, next) classes, telling them from noise; returns their number."""
-    random, seen = np.random.default_rng(7), 0
-    log_noise = np.log(NOISE * noise).astype(np.float32)
-    squares = [np.full_like(table, 1e-3) for table in (model.near, model.far, model.target, model.bias)]
-    one_hot = np.eye(CLASSES, dtype=np.float32)
+
+def fit(model: LogBilinear, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], noise: np.ndarray) -> np.ndarray:
+    """Fit ``model`` in place to (far, near, next) units, telling them from noise; returns how often each unit was next.
+
+    A class is told from all classes, and a unit from all units of its class.
+    """
+    seen, starts = np.zeros(len(noise), np.int64), np.arange(0, len(noise), model.size)
+    shares = np.add.reduceat(noise, starts)
+    within = (NOISE * noise / np.repeat(shares, model.size)[: len(noise)]).astype(np.float32)
+    between = (NOISE * shares).astype(np.float32)
+    squares = [np.ones_like(table) for table in (model.near, model.far, model.target, model.group)]
     for far, near, following in batches:
-        size = len(following)
-        seen += size
-        drawn = random.choice(CLASSES, NOISE, p=noise)
-        context = model.near[near] + model.far[far]
-        true = np.einsum("ij,ij->i", context, model.target[following]) + model.bias[following] - log_noise[following]
-        false = context @ model.target[drawn].T + model.bias[drawn] - log_noise[drawn]
-        up = (1 / (1 + np.exp(np.clip(true, -30, 30)))).astype(np.float32)
-        down = (-1 / (1 + np.exp(-np.clip(false, -30, 30)))).astype(np.float32)
-        to_context = up[:, None] * model.target[following] + down @ model.target[drawn]
-        next_hot, drawn_hot = one_hot[following], one_hot[drawn]
-        slopes = (
-            one_hot[near].T @ to_context,
-            one_hot[far].T @ to_context,
-            next_hot.T @ (up[:, None] * context) + drawn_hot.T @ (down.T @ context),
-            up @ next_hot + down.sum(axis=0) @ drawn_hot,
-        )
-        for table, slope, square in zip((model.near, model.far, model.target, model.bias), slopes, squares, strict=True):
-            slope = slope / size
-            square += slope * slope
-            table += STEP * slope / np.sqrt(square)
+        seen += np.bincount(following, minlength=len(seen))
+        order = np.argsort(following)
+        far, near, following = far[order], near[order], following[order]
+        context, groups = model.context(far, near), following // model.size
+        pull = contrast(context, model.group, groups, between)
+        to_context = pull @ model.group
+        climb(model.group, squares[3], slice(None), pull.T @ context)
+        bounds = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
+        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+            first = groups[low] * model.size
+            units = slice(first, first + model.size)
+            pull = contrast(context[low:high], model.target[units], following[low:high] - first, within[units])
+            to_context[low:high] += pull @ model.target[units]
+            climb(model.target, squares[2], units, pull.T @ context[low:high])
+        climb(model.near, squares[0], *summed(near, to_context[:, :WIDTH]))
+        climb(model.far, squares[1], *summed(far, to_context[:, :WIDTH]))
     return seen
 
 
 def train(texts: DataFrame, words: Broadcast, noise: np.ndarray) -> LogBilinear:
-    """Fit the model to ``texts`` (text) in parallel; ``noise`` holds the share of each class."""
+    """Fit the model to ``texts`` (text) in parallel; ``noise`` holds the share of each unit."""
     ship_package(texts.sparkSession)
+    names = [f"p{i}" for i in range(3 * WIDTH + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def examples() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -172,27 +231,34 @@ def train(texts: DataFrame, words: Broadcast, noise: np.ndarray) -> LogBilinear:
                 for _, data, offsets in byte_slices(batch["text"]):
                     tokens, endings, starts = text_tokens(data, offsets)
                     following, _ = words.value.find(tokens, endings)
-                    far, near = context_classes(following, starts, words.value)
+                    far, near = context_units(following, starts, words.value)
                     for at in range(0, len(tokens), BATCH):
                         yield far[at : at + BATCH], near[at : at + BATCH], following[at : at + BATCH]
 
         model = LogBilinear.start(noise)
         seen = fit(model, examples(), noise)
-        values = model.pack().astype(np.float64) * seen
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values), pa.array(np.full(len(values), seen))], ["i", "value", "seen"]
-        )
-
-    fits = texts.select("text").mapInArrow(run, "i int, value double, seen long")
-    means = fits.groupBy("i").agg((F.sum("value") / F.greatest(F.sum("seen"), F.lit(1))).alias("value"))
-    rows = means.toPandas().sort_values("i")  # as many rows as the model has parameters
-    return LogBilinear.unpack(rows["value"].to_numpy()) if rows["value"].any() else LogBilinear.start(noise)
-
-
-def context_classes(classes: np.ndarray, starts: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Classes two and one places before each token; before a text stand two ends."""
-    end = words.find(np.array([END]), np.array([FREQUENT]))[0][0]
-    near = np.roll(classes, 1)
+        groups = np.add.reduceat(seen, np.arange(0, len(seen), model.size))
+        rows = np.concatenate([np.hstack([model.near, model.far, model.target]), np.pad(model.group, ((0, 0), (2 * WIDTH, 0)))])
+        seen = np.concatenate([seen, groups])
+        met = np.flatnonzero(seen)
+        values = rows[met] * seen[met, None].astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(seen[met]), *(pa.array(column) for column in values.T.copy())], ["row", "seen", *names])
+
+    fits = texts.select("text").mapInArrow(run, "row long, seen long, " + ", ".join(f"{name} double" for name in names))
+    means = fits.groupBy("row").agg(*((F.sum(name) / F.sum("seen")).cast("float").alias(name) for name in names)).toArrow()  # a row for each unit and class
+    model, at = LogBilinear.start(noise), means["row"].to_numpy()
+    values = np.column_stack([means[name].to_numpy() for name in names])
+    units = at < len(noise)
+    for table, first in ((model.near, 0), (model.far, WIDTH), (model.target, 2 * WIDTH)):
+        table[at[units]] = values[units, first : first + table.shape[1]]
+    model.group[at[~units] - len(noise)] = values[~units, 2 * WIDTH :]
+    return model
+
+
+def context_units(units: np.ndarray, starts: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Units two and one places before each token; before a text stand two ends."""
+    end = words.find(np.array([END]), np.array([0]))[0][0]
+    near = np.roll(units, 1)
     near[starts[:-1]] = end
     far = np.roll(near, 1)
     far[starts[:-1]] = end
@@ -211,37 +277,38 @@ def score_texts(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     ship_package(spark)
     counts = save(count_tokens(learn_from), "token_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = known_words(counts)
+    own = (F.col("n") >= OWN_UNIT * total**0.5) | (F.col("token") == int(END))
+    known = known_words(counts, own)
     words = spark.sparkContext.broadcast(known)
 
-    # Mass of each ending's class: its words' counts, and a half for each and for unknown ones.
-    frequent = known.tokens[known.classes >= 0].view(np.int64).tolist()
-    shared = {r.ending: r.mass for r in counts.filter(~F.col("token").isin(frequent)).groupBy("ending").agg(F.sum(F.col("n") + 0.5).alias("mass")).collect()}
-    mass = np.array([shared.get(c, 0.0) + 0.5 for c in range(CLASSES)])
-    held = known.classes >= 0
-    mass[known.classes[held]] = known.counts[held]
+    # Mass of each shared unit: its words' counts, and a half for each and for unknown ones.
+    shared = {r.ending: r.mass for r in counts.filter(~own).groupBy("ending").agg(F.sum(F.col("n") + 0.5).alias("mass")).collect()}
+    has_unit = known.units >= 0
+    mass = np.zeros(has_unit.sum() + ENDINGS)
+    mass[known.units[has_unit]] = known.counts[has_unit]
+    mass[known.shared] = [shared.get(ending, 0.0) + 0.5 for ending in range(ENDINGS)]
     noise = mass / mass.sum()
-    model = train(learn_from, words, noise)
-    parameters = spark.sparkContext.broadcast((model, np.log10(mass)))
+    parameters = spark.sparkContext.broadcast((train(learn_from, words, noise), np.log10(mass)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None
+        model, log_mass = parameters.value
+        is_shared = np.isin(np.arange(len(log_mass)), words.value.shared)
         for batch in batches:
-            predictor, log_mass = parameters.value
-            table = predictor.log_probabilities() if table is None else table
             for first, data, offsets in byte_slices(batch["text"]):
                 tokens, endings, starts = text_tokens(data, offsets)
-                classes, n = words.value.find(tokens, endings)
-                far, near = context_classes(classes, starts, words.value)
+                units, n = words.value.find(tokens, endings)
+                far, near = context_units(units, starts, words.value)
                 weight = np.where(n > 0, np.log10(np.maximum(n, 0) + 0.5), 0.0)
-                chosen = table[far, near, classes] + np.where(classes >= FREQUENT, weight - log_mass[classes], 0.0)
+                blocks = [slice(at, at + BATCH) for at in range(0, len(units), BATCH)]
+                chosen = np.concatenate([model.log_probabilities(far[b], near[b], units[b]) for b in blocks])
+                chosen += np.where(is_shared[units], weight - log_mass[units], 0.0)
                 sums = [np.add.reduceat(x, starts[:-1]) for x in (weight, chosen, (n > 0).astype(np.int64))]
                 other = np.flatnonzero(n < 0)
                 rare = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(other, starts), pa.int32()), pa.array(tokens[other].view(np.int64))
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, len(starts) - 1), pa.array(np.diff(starts), pa.int64()), pa.array(sums[2]), pa.array(sums[0]), pa.array(sums[1].astype(float)), rare],
+                    [batch["doc_id"].slice(first, len(starts) - 1), pa.array(np.diff(starts), pa.int64()), pa.array(sums[2]), pa.array(sums[0]), pa.array(sums[1]), rare],
                     ["doc_id", "n_tokens", "n_known", "weight", "score", "rare"],
                 )
 

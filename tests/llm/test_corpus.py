@@ -2,10 +2,11 @@
 
 import base64
 import hashlib
+import math
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -207,10 +208,26 @@ def test_repeated_rows_keep_their_text(spark, texts, partitions):
     assert sorted(map(tuple, repeated_strings.remove_repeats(twice, 20).collect())) == sorted(want + want)
 
 
-def test_class_probabilities_sum_to_one():
-    noise = np.full(language_model.CLASSES, 1 / language_model.CLASSES)
-    table = language_model.LogBilinear.start(noise).log_probabilities()
-    assert np.allclose((10.0 ** table[:3]).sum(axis=2), 1, atol=1e-4)
+def test_unit_probabilities_sum_to_one():
+    model = language_model.LogBilinear.start(np.arange(1, 131) / np.arange(1, 131).sum())
+    for far, near in ((0, 5), (129, 64)):
+        chances = model.log_probabilities(np.full(130, far), np.full(130, near), np.arange(130))
+        assert np.isclose((10.0**chances).sum(), 1, atol=1e-4)
+
+
+def test_base_score_and_counts(spark, docs, texts):
+    def tokens(text):
+        return [*re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
+
+    counts = Counter(t for i in texts if i % 3 for t in tokens(texts[i]))
+    total = sum(counts.values())
+    got = by_id(language_model.score_texts(docs, docs.filter("doc_id % 3 <> 0")), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    assert len(got) == len(texts)
+    for i, text in texts.items():
+        n = [counts[t] for t in tokens(text)]
+        base = sum(math.log10((k + 0.5) / (total + 0.5 * (len(counts) + 1))) for k in n)
+        assert got[i][:3] == (len(n), sum(k > 0 for k in n), total)
+        assert math.isclose(got[i][3], base, rel_tol=1e-9) and -math.inf < got[i][4] < 0
 
 
 def test_model_learns_which_words_follow(spark):
