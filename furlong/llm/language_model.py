@@ -85,6 +85,11 @@ class Vocabulary:
         held = self.tokens[at] == tokens
         return np.where(held & (self.units[at] >= 0), self.units[at], self.shared[endings]), np.where(held, self.counts[at], -1)
 
+    def with_units(self) -> Vocabulary:
+        """Only the words that have a unit of their own: the same units, found faster."""
+        own = self.units >= 0
+        return Vocabulary(self.tokens[own], self.counts[own], self.units[own], self.shared)
+
 
 def known_words(counts: DataFrame, own: Column) -> Vocabulary:
     """The tokens of ``counts`` with a unit of their own and the most frequent others, KNOWN_WORDS at most.
@@ -150,12 +155,22 @@ class LogBilinear:
         np.add(self.near.take(near, axis=0), self.far.take(far, axis=0), out=context[:, :WIDTH])
         return context
 
+    def class_sums(self, far: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """Logarithm of the summed exponentials of all class scores, each taken once for a unit at a place."""
+        parts, total = [], self.group[:, WIDTH]
+        for table, units in ((self.near, near), (self.far, far)):
+            units, at = np.unique(units, return_inverse=True)
+            scores = table[units] @ self.group[:, :WIDTH].T + total
+            most, total = scores.max(axis=1), np.float32(0)
+            parts.append((np.exp(scores - most[:, None]).take(at, axis=0), most[at]))
+        return np.log(np.einsum("ij,ij->i", parts[0][0], parts[1][0])) + parts[0][1] + parts[1][1]
+
     def log_probabilities(self, far: np.ndarray, near: np.ndarray, following: np.ndarray) -> np.ndarray:
         """log10 P(following | far, near) of units: the class's probability times the unit's within it."""
         groups = following // self.size
         order = np.argsort(groups, kind="stable")
         context, following, groups = self.context(far[order], near[order]), following[order], groups[order]
-        result = np.einsum("ij,ij->i", context, self.group[groups] + self.target[following]) - log_sums(context @ self.group.T)
+        result = np.einsum("ij,ij->i", context, self.group[groups] + self.target[following]) - self.class_sums(far[order], near[order])
         bounds = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
         for low, high in zip(bounds[:-1], bounds[1:], strict=True):
             first = groups[low] * self.size
@@ -184,10 +199,17 @@ def contrast(context: np.ndarray, table: np.ndarray, truth: np.ndarray, noise: n
 
     ``noise`` holds how many noise samples of each row come with every true one.
     """
-    real = 1 / (1 + np.exp(np.clip(np.log(noise) - context @ table.T, -30, 30)))
-    pull, at = -noise * real, np.arange(len(truth))
-    pull[at, truth] += 1 - real[at, truth]
-    return pull
+    real = context @ table.T
+    real -= np.log(noise)
+    real *= np.float32(0.5)
+    np.tanh(real, out=real)
+    real += 1
+    real *= np.float32(0.5)  # the logistic function of the margin over noise
+    at = np.arange(len(truth))
+    towards = 1 - real[at, truth]
+    real *= -noise
+    real[at, truth] += towards
+    return real
 
 
 def fit(model: LogBilinear, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], noise: np.ndarray) -> np.ndarray:
@@ -226,12 +248,14 @@ def train(texts: DataFrame, words: Broadcast, noise: np.ndarray) -> LogBilinear:
     names = [f"p{i}" for i in range(3 * WIDTH + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = words.value.with_units()
+
         def examples() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             for batch in batches:
                 for _, data, offsets in byte_slices(batch["text"]):
                     tokens, endings, starts = text_tokens(data, offsets)
-                    following, _ = words.value.find(tokens, endings)
-                    far, near = context_units(following, starts, words.value)
+                    following, _ = own.find(tokens, endings)
+                    far, near = context_units(following, starts, own)
                     for at in range(0, len(tokens), BATCH):
                         yield far[at : at + BATCH], near[at : at + BATCH], following[at : at + BATCH]
 
@@ -299,7 +323,7 @@ def score_texts(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
                 units, n = words.value.find(tokens, endings)
                 far, near = context_units(units, starts, words.value)
                 weight = np.where(n > 0, np.log10(np.maximum(n, 0) + 0.5), 0.0)
-                blocks = [slice(at, at + BATCH) for at in range(0, len(units), BATCH)]
+                blocks = [slice(at, at + 4 * BATCH) for at in range(0, len(units), 4 * BATCH)]
                 chosen = np.concatenate([model.log_probabilities(far[b], near[b], units[b]) for b in blocks])
                 chosen += np.where(is_shared[units], weight - log_mass[units], 0.0)
                 sums = [np.add.reduceat(x, starts[:-1]) for x in (weight, chosen, (n > 0).astype(np.int64))]
