@@ -122,7 +122,7 @@ def log_sums(scores: np.ndarray) -> np.ndarray:
     """Natural logarithm of the sum of exponentials of each row; ``scores`` is overwritten."""
     most = scores.max(axis=1)
     scores -= most[:, None]
-    return np.log(np.exp(scores, out=scores).sum(axis=1)) + most
+    return np.log(np.exp(scores, out=scores) @ np.ones(scores.shape[1], np.float32)) + most
 
 
 @dataclass
@@ -159,8 +159,9 @@ class LogBilinear:
         """Logarithm of the summed exponentials of all class scores, each taken once for a unit at a place."""
         parts, total = [], self.group[:, WIDTH]
         for table, units in ((self.near, near), (self.far, far)):
-            units, at = np.unique(units, return_inverse=True)
-            scores = table[units] @ self.group[:, :WIDTH].T + total
+            met = np.bincount(units, minlength=len(table)) > 0
+            at = (np.cumsum(met) - 1)[units]
+            scores = table[met] @ self.group[:, :WIDTH].T + total
             most, total = scores.max(axis=1), np.float32(0)
             parts.append((np.exp(scores - most[:, None]).take(at, axis=0), most[at]))
         return np.log(np.einsum("ij,ij->i", parts[0][0], parts[1][0])) + parts[0][1] + parts[1][1]
