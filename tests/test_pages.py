@@ -3,6 +3,7 @@ rejection reasons and charset handling."""
 
 import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from furlong.plans import pages as page_jobs
@@ -122,3 +123,10 @@ def test_card_page_lines(spark):
         (1, "2019000001", "01126", "480(−2)", "**"),
         (2, "2019000002", "01126", "480(−2)", "**"),
     ]
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    pages = pa.RecordBatch.from_pydict({"n": list(range(3 * src.SLICE_PAGES + 1))})
+    slices = list(src.in_slices([pages, pages.slice(0, 0)]))
+    assert max(s.num_rows for s in slices) == src.SLICE_PAGES
+    assert [n for s in slices for n in s.column("n").to_pylist()] == pages.column("n").to_pylist()
