@@ -25,6 +25,8 @@ ORDER = 4
 TAIL = 0.0005
 #: Length at which chance and style move a text's log-perplexity equally far.
 STYLE_BYTES = 1024
+#: Trusted documents from which a language's own centre and spread are known well enough.
+OWN_ROWS = 100
 
 
 def _classes() -> np.ndarray:
@@ -133,16 +135,25 @@ def thresholds(trusted: DataFrame, tail: float) -> DataFrame:
 
     Rows lang, n, centre, low, high, where lang null stands for all languages
     together. Distances from the centre count in units of ``deviation_unit``.
+    A language of fewer than 1 / ``tail`` rows has no such quantiles; it takes those of
+    all languages, each measured by its own spread, and scales them by its spread.
+    Languages of fewer than ``OWN_ROWS`` rows are left out.
     """
     known = trusted.filter("perplexity is not null").select("lang", "n_bytes", F.log("perplexity").alias("x"))
     known = known.filter("lang is not null").union(known.withColumn("lang", F.lit(None).cast("string")))
     centres = known.groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("x", 0.5, 100_000).alias("centre"))
     distance = (F.col("x") - F.col("centre")) / deviation_unit(F.col("n_bytes"))
-    return (
-        known.join(F.broadcast(centres), F.col("lang").eqNullSafe(F.col("of"))).groupBy("lang")  # a row for each language
-        .agg(F.count("*").alias("n"), F.first("centre").alias("centre"), F.percentile_approx(distance, [tail, 1 - tail], 100_000).alias("q"))
-        .select("lang", "n", "centre", F.col("q")[0].alias("low"), F.col("q")[1].alias("high"))
-    )
+    placed = known.join(F.broadcast(centres), F.col("lang").eqNullSafe(F.col("of"))).select("lang", "centre", distance.alias("d"))
+    ends = [tail, 1 - tail]
+    found = placed.groupBy("lang").agg(
+        F.count("*").alias("n"), F.first("centre").alias("centre"), F.percentile_approx(F.abs("d"), 0.5, 100_000).alias("spread"),
+        F.percentile_approx("d", ends, 100_000).alias("q"),
+    ).filter((F.col("n") >= OWN_ROWS) & (F.col("spread") > 0) | F.col("lang").isNull())
+    spreads = F.broadcast(found.select("lang", "spread"))  # a row for each language
+    shape = placed.join(spreads, "lang").agg(F.percentile_approx(F.col("d") / F.col("spread"), ends, 100_000).alias("shape"))
+    scaled = F.transform("shape", lambda end: end * F.col("spread"))
+    q = F.when((F.col("n") * tail >= 1) | F.col("lang").isNull(), F.col("q")).otherwise(scaled)
+    return found.join(F.broadcast(shape)).select("lang", "n", "centre", q[0].alias("low"), q[1].alias("high"))
 
 
 def deviation_unit(n_bytes: Column) -> Column:
@@ -164,16 +175,16 @@ def rate_quality(docs: DataFrame, labels: DataFrame, tail: float = TAIL) -> Data
     ``labels`` (doc_id, quality and optionally toxic) names the trusted
     documents, see ``trusted_ids``. A document is accepted when its perplexity,
     adjusted for its length, lies between the ``tail`` and 1 - ``tail``
-    quantiles of trusted documents of its language. A language with too few of
-    them to tell these quantiles (1 / ``tail``), and language null, are held
-    against trusted documents of all languages. Empty texts, and all texts when
+    quantiles of trusted documents of its language, see ``thresholds``. A language
+    with fewer than ``OWN_ROWS`` of them, and language null, are held against
+    trusted documents of all languages. Empty texts, and all texts when
     nothing is trusted, are accepted.
     """
     trusted = broadcast_if_small(trusted_ids(labels))
     counts = save(count_grams(docs.join(trusted, "doc_id", "left_semi")), "gram_counts")
     rated = save(perplexities(docs, counts), "perplexities")
     found = save(thresholds(rated.join(trusted, "doc_id", "left_semi"), tail), "thresholds")
-    own = found.filter((F.col("n") * tail >= 1) & F.col("lang").isNotNull()).select("lang", F.struct("centre", "low", "high").alias("own"))
+    own = found.filter("lang is not null").select("lang", F.struct("centre", "low", "high").alias("own"))
     shared = found.filter("lang is null").select(F.struct("centre", "low", "high").alias("shared"))
     bounds = F.coalesce("own", "shared")
     unit = deviation_unit(F.greatest("n_bytes", F.lit(1)))

@@ -265,6 +265,18 @@ def test_quality_of_rare_languages_and_lengths(spark):
     assert sum(rated[i][0] for i in range(300, 340)) >= 38 and not rated[340][0]
 
 
+def test_quality_bounds_follow_each_language(spark):
+    """Made up: a plain and a rich language; a rich text that claims to be in the plain one is out of place there."""
+    draw = random.Random(8)
+    plain = ["".join(draw.choices("aeinrst", k=4)) for _ in range(20)]
+    rich = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(3000)]
+    rows = [(i, "xx" if i % 2 else "en", " ".join(draw.choices(plain if i % 2 else rich, k=120))) for i in range(400)]
+    rows += [(400, "xx", " ".join(draw.choices(rich, k=120))), (401, "en", " ".join(draw.choices(plain, k=120)))]
+    labels = spark.createDataFrame([(i, 1) for i in range(400)], "doc_id long, quality int")
+    rated = by_id(quality.rate_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string"), labels), "accepted")
+    assert not rated[400][0] and not rated[401][0] and sum(rated[i][0] for i in range(400)) >= 396
+
+
 def test_toxic_text_is_not_trusted(spark):
     """Made up: texts of marks stand for toxic ones that are otherwise well written."""
     draw = random.Random(6)
