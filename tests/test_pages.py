@@ -125,6 +125,15 @@ def test_card_page_lines(spark):
     ]
 
 
+def test_pages_are_handed_to_python_in_small_numbers(spark):
+    """However many pages a task has, its Python process must not hold them all."""
+    row = [("A", T0, b"<p>")]
+    pages = spark.createDataFrame(row, "page_key string, fetched_at timestamp, content binary")
+    parsed = src.parse_result_pages(pages)
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "InArrow" not in plan and parsed.first().reason == "no_table"
+
+
 def test_pages_are_parsed_a_few_at_a_time():
     pages = pa.RecordBatch.from_pydict({"n": list(range(3 * src.SLICE_PAGES + 1))})
     slices = list(src.in_slices([pages, pages.slice(0, 0)]))
