@@ -1,11 +1,13 @@
 """The training job end to end on the smallest tables."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
 from furlong.operators.model import Model, feature_names
-from furlong.plans import modeling
+from furlong.plans import modeling, retraining
 from furlong.plans.training import training_table
 from furlong.sources.snapshots import current_version
 
@@ -36,3 +38,17 @@ def test_train_saves_a_complete_model(spark, policy):
 def test_unknown_policy_is_rejected(spark):
     with pytest.raises(ValueError, match="policy"):
         modeling.train_top3(spark, data_root("sf0.001"), "best_guess")
+
+
+def test_later_years_are_fitted_first_and_side_by_side(monkeypatch):
+    together, begun = threading.Barrier(5, timeout=20), []
+
+    def fitted(rows, judged, year, store):
+        begun.append(year)
+        together.wait()  # fails unless five years run at once
+        return year, None
+
+    monkeypatch.setattr(retraining, "scores_of_year", fitted)
+    years = [2011, 2012, 2013, 2014, 2015]
+    assert retraining.scores_of_years(None, None, years, "") == [(y, None) for y in years]
+    assert begun[0] == 2015
