@@ -277,6 +277,31 @@ def test_quality_bounds_follow_each_language(spark):
     assert not rated[400][0] and not rated[401][0] and sum(rated[i][0] for i in range(400)) >= 396
 
 
+def test_quality_model_tells_all_characters_apart(spark):
+    """Made up: a text all in capitals, which trusted text never has; each letter is read as itself, whatever its script."""
+    draw = random.Random(12)
+    words = ["".join(draw.choices("абвгдежз", k=4)) for _ in range(200)]
+    rows = [(i, "ru", " ".join(draw.choices(words, k=120))) for i in range(300)] + [(300, "ru", " ".join(draw.choices(words, k=120)).upper())]
+    labels = spark.createDataFrame([(i, 1) for i in range(300)], "doc_id long, quality int")
+    rated = by_id(quality.rate_quality(spark.createDataFrame(rows, "doc_id long, lang string, text string"), labels), "accepted")
+    assert all(rated[i][0] for i in range(300)) and not rated[300][0]
+
+
+def test_quality_probabilities(spark, docs, texts):
+    """Each context's probabilities sum to one over all characters, and joined grams score as held ones do."""
+    data = "".join(t or "" for t in texts.values())
+    trusted = docs.filter("doc_id < 60").select("doc_id")
+    model = quality.probabilities(quality.count_grams(docs, trusted)).cache()
+    assert model.agg({"seen": "sum"}).first()[0] == len(data)
+    whole = by_id(quality.perplexities(docs, model), "perplexity")
+    split = by_id(quality.perplexities(docs, model, held=500), "perplexity")
+    assert {i: p for i, (p,) in split.items() if p} == pytest.approx({i: p for i, (p,) in whole.items() if p}, rel=1e-5)
+    rows = [(i, "en", "abc" + chr(97 + i % 5)) for i in range(40)]
+    few = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    after = quality.probabilities(quality.count_grams(few, few)).filter("head = 98").agg({"p": "sum"}).first()[0]
+    assert 0.9 < after <= 1 + 1e-9
+
+
 def test_toxic_text_is_not_trusted(spark):
     """Made up: texts of marks stand for toxic ones that are otherwise well written."""
     draw = random.Random(6)
